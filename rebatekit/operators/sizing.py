@@ -1,0 +1,27 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after its row count is proven to be under a bound.
+Past the bound the hint is simply not given, and Spark plans a shuffled join
+(with adaptive execution splitting skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables of fixed size (tiers, wholesalers, rules, companies).
+SMALL_DIMENSION_ROWS = 100_000
+# Name maps derived from the customer tables, which grow with the business.
+NAME_MAP_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count stops after ``max_rows + 1`` rows, so the check is cheap even
+    when the side turns out to be large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
