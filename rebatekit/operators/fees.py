@@ -34,7 +34,9 @@ from ..functions.money import FEE_TYPE, SALES_TYPE, percent_of
 from ..functions.names import is_true, match_key
 from .sizing import NAME_MAP_ROWS, broadcast_if_small
 
-ZERO_FEE = F.lit(0).cast(FEE_TYPE)
+def zero_fee() -> Column:
+    return F.lit(0).cast(FEE_TYPE)
+
 EXCLUDED_STATUS = "not activated"
 
 
@@ -242,7 +244,7 @@ class FeeModel:
                                 "target", "data_fee").agg(
             F.sum("total_sales").cast(SALES_TYPE).alias("total_sales"))
         fee = F.when(is_true("target_based") & (F.col("total_sales") >= F.col("target")),
-                     percent_of(F.col("total_sales"), F.col("data_fee"))).otherwise(ZERO_FEE)
+                     percent_of(F.col("total_sales"), F.col("data_fee"))).otherwise(zero_fee())
         return grouped.withColumn("target_fee", fee.cast(FEE_TYPE))
 
     def tier_fees(self) -> DataFrame:
@@ -257,7 +259,7 @@ class FeeModel:
             F.max("tier_percentage").alias("highest_tier_percentage"))
         fee = F.when(is_true("tier_based"),
                      percent_of(F.col("total_sales"), F.col("highest_tier_percentage"))
-                     ).otherwise(ZERO_FEE)
+                     ).otherwise(zero_fee())
         return best.withColumn("tier_fee", fee.cast(FEE_TYPE))
 
     def adhoc_fee_pools(self) -> DataFrame:
@@ -279,7 +281,7 @@ class FeeModel:
             F.sum("value").cast(SALES_TYPE).alias("total_value"))
         fee = F.when(is_true("adhoc_based")
                      & (F.col("total_quantity") >= F.col("quantity_to_qualify")),
-                     percent_of(F.col("total_value"), F.col("data_fee"))).otherwise(ZERO_FEE)
+                     percent_of(F.col("total_value"), F.col("data_fee"))).otherwise(zero_fee())
         return pools.withColumn("adhoc_fee", fee.cast(FEE_TYPE))
 
     def adhoc_fees(self) -> DataFrame:
@@ -297,7 +299,7 @@ class FeeModel:
         rows = target.join(tier, keys, "left").join(adhoc, keys, "left")
         if self.options.null_fee_as_zero:
             rows = rows.select(*keys, "customer_name", "total_sales",
-                               *[F.coalesce(c, ZERO_FEE).alias(c)
+                               *[F.coalesce(c, zero_fee()).alias(c)
                                  for c in ("target_fee", "tier_fee", "adhoc_fee")])
         total = F.col("target_fee") + F.col("tier_fee") + F.col("adhoc_fee")
         return rows.withColumn("total_fees", total.cast(FEE_TYPE))
@@ -316,8 +318,8 @@ def dropped_fee_rows(rows: DataFrame) -> DataFrame:
     reason = (F.when(F.col("tier_fee").isNull(), "no tier reached")
               .when(F.col("target_fee").isNull(), "missing target rate")
               .otherwise("missing ad-hoc rate"))
-    lost = (F.coalesce("target_fee", ZERO_FEE) + F.coalesce("tier_fee", ZERO_FEE)
-            + F.coalesce("adhoc_fee", ZERO_FEE))
+    lost = (F.coalesce("target_fee", zero_fee()) + F.coalesce("tier_fee", zero_fee())
+            + F.coalesce("adhoc_fee", zero_fee()))
     return (rows.filter(F.col("total_fees").isNull())
             .withColumn("reason", reason)
             .withColumn("lost_fees", lost.cast(FEE_TYPE)))
