@@ -165,3 +165,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def read_table_columns(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
+    """Scan ``columns`` of a stored table, creating it empty with its schema if missing.
+
+    An existing table is never altered. Only the declared tables can be created.
+    """
+    path = table_path(root, name)
+    if not table_exists(spark, path):
+        if name not in SCHEMAS:
+            raise ValueError(f"no schema is declared for table {name!r}")
+        ensure_table(spark, path, SCHEMAS[name])
+    return read_table(spark, root, name, columns)
