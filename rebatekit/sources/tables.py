@@ -178,3 +178,18 @@ def read_table_columns(spark: SparkSession, root: str, name: str, columns: list[
             raise ValueError(f"no schema is declared for table {name!r}")
         ensure_table(spark, path, SCHEMAS[name])
     return read_table(spark, root, name, columns)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path`` (created on first append)."""
+    df.write.mode("append").parquet(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return the stored copy.
+
+    Later steps read the stored copy, so nothing upstream is recomputed and the
+    lineage is cut at a shared, durable location.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
