@@ -46,30 +46,42 @@ def _with_key(df: DataFrame) -> DataFrame:
     return df.withColumn("customer_key", match_key("customer_name"))
 
 
-def attach_parties(fees: DataFrame, accounts: DataFrame, companies: DataFrame,
-                   company_id: int | None = 1) -> DataFrame:
-    """Add the billing company's seven fields and each matching customer's seven fields.
+def with_company(fees: DataFrame, companies: DataFrame, company_id: int | None = 1) -> DataFrame:
+    """Add the billing company's seven fields ("invoiced from").
 
     With ``company_id`` the company is looked up as a scalar subquery (NULL
     fields when absent, so no fee row is lost). With ``None`` every fee row is
     paired with every stored company, as the portal's unrestricted company join
     did; the company table is small and is broadcast behind a size check.
     """
-    fees = _with_key(fees)
     if company_id is not None:
         one = companies.filter(F.col("company_id") == F.lit(company_id))
         company_cols = [one.select(F.col(src)).scalar().alias(dst)
                         for src, dst in COMPANY_FIELDS.items()]
-        with_company = fees.select("*", F.lit(company_id).cast("bigint").alias("company_id"),
-                                   *company_cols)
-    else:
-        comp = broadcast_if_small(companies.select(
-            "company_id", *[F.col(s).alias(d) for s, d in COMPANY_FIELDS.items()]))
-        with_company = fees.join(comp, F.lit(True), "left")
-    customers = accounts.select(
-        match_key("customer_name").alias("customer_key"), "customer_id", "rep_name",
-        *[F.col(s).alias(d) for s, d in CUSTOMER_FIELDS.items()])
-    return with_company.join(customers, "customer_key", "left")
+        return fees.select("*", F.lit(company_id).cast("bigint").alias("company_id"),
+                           *company_cols)
+    comp = broadcast_if_small(companies.select(
+        "company_id", *[F.col(s).alias(d) for s, d in COMPANY_FIELDS.items()]))
+    return fees.join(comp, F.lit(True), "left")
+
+
+def customer_fields(accounts: DataFrame) -> DataFrame:
+    """Each account's id, rep and seven "invoiced to" fields."""
+    return accounts.select("customer_id", "rep_name",
+                           *[F.col(s).alias(d) for s, d in CUSTOMER_FIELDS.items()])
+
+
+def attach_parties(fees: DataFrame, accounts: DataFrame, companies: DataFrame,
+                   company_id: int | None = 1) -> DataFrame:
+    """Add the company's fields and, for each account with the fee row's name, its fields.
+
+    Names match ignoring case and trailing spaces; a repeated customer name
+    repeats the fee row and no match leaves the customer fields NULL.
+    """
+    customers = customer_fields(accounts).withColumn(
+        "customer_key", match_key(F.col("customer_name_invoiced_to")))
+    return with_company(_with_key(fees), companies, company_id).join(
+        customers, "customer_key", "left")
 
 
 def add_vat(fees: DataFrame, rate: Decimal = VAT_RATE) -> DataFrame:
