@@ -66,6 +66,9 @@ class FeeInputs:
     tiers: DataFrame | None = None
     rules: DataFrame | None = None
     active: DataFrame | None = None
+    # An already eligible purchase summary (buyer_key, product_key, quantity,
+    # value), as the streaming form maintains it; replaces the ledger scan.
+    summary: DataFrame | None = None
 
     def active_accounts(self) -> DataFrame:
         return active_customers(self.accounts) if self.active is None else self.active
@@ -177,6 +180,7 @@ def _dedupe(inputs: FeeInputs) -> FeeInputs:
         tiers=inputs.tiers,
         rules=None if inputs.rules is None else
         inputs.rules.select("product", "quantity_to_qualify", "data_fee").distinct(),
+        summary=inputs.summary,
     )
 
 
@@ -205,6 +209,8 @@ class FeeModel:
 
     def purchase_summary(self) -> DataFrame:
         """Eligible ledger lines summed by (period, buyer key, product key)."""
+        if self.inputs.summary is not None:
+            return self.inputs.summary
         ledger = self.inputs.ledger
         if self.start is not None:
             ledger = ledger.filter(F.col("transaction_date") >= F.lit(self.start).cast("date"))
