@@ -200,15 +200,26 @@ class FeeModel:
         self.end = end
         self.period_columns = dict(period_columns or {})
         self.period = list(self.period_columns)
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        """Build a shared sub-plan once per model, so that every fee reuses the same
+        plan (Spark then reuses its exchanges) and size checks run once."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     # -- shared building blocks ------------------------------------------
 
     def _active(self) -> DataFrame:
-        return self.inputs.active_accounts().withColumn(
-            "customer_key", match_key("customer_name"))
+        return self._once("active", lambda: self.inputs.active_accounts().withColumn(
+            "customer_key", match_key("customer_name")))
 
     def purchase_summary(self) -> DataFrame:
         """Eligible ledger lines summed by (period, buyer key, product key)."""
+        return self._once("summary", self._purchase_summary)
+
+    def _purchase_summary(self) -> DataFrame:
         if self.inputs.summary is not None:
             return self.inputs.summary
         ledger = self.inputs.ledger
@@ -225,6 +236,9 @@ class FeeModel:
 
     def attributed_summary(self) -> DataFrame:
         """The summary relabelled with each customer it counts for."""
+        return self._once("attributed", self._attributed_summary)
+
+    def _attributed_summary(self) -> DataFrame:
         amap = broadcast_if_small(
             attribution_map(self.inputs.accounts, self.inputs.links,
                             self.inputs.active_accounts())
@@ -233,7 +247,7 @@ class FeeModel:
 
     def customer_sales(self) -> DataFrame:
         """Eligible sales per attributed customer (period, customer_key, customer_name, total_sales)."""
-        return (self.attributed_summary()
+        return self._once("sales", lambda: self.attributed_summary()
                 .groupBy(*self.period, "customer_key", "customer_name")
                 .agg(F.sum("value").cast(SALES_TYPE).alias("total_sales")))
 

@@ -9,7 +9,7 @@ import pytest
 
 from rebatekit.session import build_session
 
-from .compare import assert_same_rows, duckdb_rows, spark_rows  # noqa: F401
+
 
 
 @pytest.fixture(scope="session")
