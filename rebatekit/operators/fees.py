@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import FEE_TYPE, SALES_TYPE, percent_of
 from ..functions.names import is_true, match_key
+from ..sources.tables import durable_checkpoint
 from .sizing import NAME_MAP_ROWS, broadcast_if_small
 
 def zero_fee() -> Column:
@@ -216,12 +217,18 @@ class FeeModel:
             "customer_key", match_key("customer_name")))
 
     def purchase_summary(self) -> DataFrame:
-        """Eligible ledger lines summed by (period, buyer key, product key)."""
-        return self._once("summary", self._purchase_summary)
+        """Eligible ledger lines summed by (period, buyer key, product key).
+
+        Computed once and checkpointed: every fee reads the stored summary, so
+        the ledger is scanned exactly once however many fees use it.
+        """
+        def build() -> DataFrame:
+            if self.inputs.summary is not None:
+                return self.inputs.summary
+            return durable_checkpoint(self._purchase_summary())
+        return self._once("summary", build)
 
     def _purchase_summary(self) -> DataFrame:
-        if self.inputs.summary is not None:
-            return self.inputs.summary
         ledger = self.inputs.ledger
         if self.start is not None:
             ledger = ledger.filter(F.col("transaction_date") >= F.lit(self.start).cast("date"))

@@ -13,20 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import durable_checkpoint
+
 _PID = "_part"
 _LOCAL = "_local"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("numbering rows needs spark.checkpoint.dir (a shared folder)")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
-
-
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "position",
                 start: int | Column = 1, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (ties in any order).
@@ -36,8 +28,8 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    fixed = _checkpoint(ranged.withColumn(_PID, F.spark_partition_id())
-                        .withColumn(_LOCAL, F.monotonically_increasing_id()))
+    fixed = durable_checkpoint(ranged.withColumn(_PID, F.spark_partition_id())
+                               .withColumn(_LOCAL, F.monotonically_increasing_id()))
     counts = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
