@@ -200,7 +200,6 @@ def check_new_products(catalogue: DataFrame, candidates: DataFrame, order: list[
     'duplicate' when the code is stored or taken by an earlier valid candidate.
     Accepted rows get ids above the catalogue's maximum, rising in ``order``.
     """
-    from pyspark.sql import Window
     any_null = None
     for f in PRODUCT_FIELDS:
         cond = F.col(f).isNull()
@@ -214,11 +213,13 @@ def check_new_products(catalogue: DataFrame, candidates: DataFrame, order: list[
                .withColumn("_shape", F.when(any_null, "null").when(too_long, "too long"))
                .join(broadcast_if_small(stored, 5_000_000),
                      F.col("nappi_code") == F.col("_stored_code"), "left"))
-    first = Window.partitionBy("nappi_code", F.col("_shape").isNull()).orderBy(*order)
-    ranked = checked.withColumn("_rank", F.row_number().over(first))
+    valid = checked.filter(F.col("_shape").isNull() & F.col("nappi_code").isNotNull())
+    first = valid.groupBy("nappi_code").agg(F.min(F.struct(*order)).alias("_first"))
+    marked = checked.join(first, "nappi_code", "left")
     reason = (F.when(F.col("_shape").isNotNull(), F.col("_shape"))
-              .when(F.col("_stored_code").isNotNull() | (F.col("_rank") > 1), "duplicate"))
-    decided = ranked.withColumn("reason", reason).drop("_shape", "_stored_code", "_rank")
+              .when(F.col("_stored_code").isNotNull()
+                    | (F.struct(*order) != F.col("_first")), "duplicate"))
+    decided = marked.withColumn("reason", reason).drop("_shape", "_stored_code", "_first")
     accepted = new_rows(catalogue, decided.filter(F.col("reason").isNull()), "product_id",
                         order)
     rejected = decided.filter(F.col("reason").isNotNull()).withColumn(

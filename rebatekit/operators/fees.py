@@ -225,7 +225,7 @@ class FeeModel:
         def build() -> DataFrame:
             if self.inputs.summary is not None:
                 return self.inputs.summary
-            return durable_checkpoint(self._purchase_summary())
+            return durable_checkpoint(self._purchase_summary(), "purchase-summary")
         return self._once("summary", build)
 
     def _purchase_summary(self) -> DataFrame:

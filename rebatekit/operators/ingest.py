@@ -6,22 +6,22 @@ that nothing is silently skipped; accepted rows carry new ids above the
 stored maximum, rising with (received_at, file_path, row_no). Every delivery
 loads, so a file that arrives twice loads twice, as it did on the portal.
 
-Ids come from :func:`number_within_groups` with the delivery as the group:
-rows are ranked inside their file and files are offset by the sizes of earlier
-files, so no step orders all rows in one task.
+Ids come from :func:`number_rows`: rows are range-partitioned on (received_at,
+file_path, row_no) and numbered from per-partition offsets, so no step orders
+all rows in one task, even when one file holds a large share of all rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..functions.text import strip_edges
-from ..sources.numbering import next_id, number_within_groups
-from ..sources.sheets import DELIVERY, ROW_ORDER, SHEET_ROW, field
+from ..sources.numbering import next_id, number_rows
+from ..sources.sheets import ROW_ORDER, SHEET_ROW, field
 from ..sources.tables import CUSTOMER_TEXT_FIELDS, LEDGER_COLUMNS
 from .sizing import broadcast_if_small
 
@@ -31,8 +31,8 @@ ROW_ID = ["file_path", "received_at", "row_no"]
 def _with_new_ids(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
     """New ids for accepted rows (``reason`` NULL); NULL ids for the rest."""
     accepted = rows.filter(F.col("reason").isNull())
-    numbered = number_within_groups(accepted, DELIVERY, ["row_no"], id_column,
-                                    start=next_id(table, id_column))
+    numbered = number_rows(accepted, [F.col(c).asc_nulls_first() for c in ROW_ORDER],
+                           name=id_column, start=next_id(table, id_column))
     rejected = rows.filter(F.col("reason").isNotNull()).withColumn(
         id_column, F.lit(None).cast("bigint"))
     return numbered.unionByName(rejected)
@@ -236,15 +236,25 @@ def clean_products(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     stored = catalogue.select(F.col("nappi_code").alias("_stored")).distinct()
     joined = cands.join(broadcast_if_small(stored, 5_000_000),
                         F.col("nappi_code") == F.col("_stored"), "left")
-    first = Window.partitionBy("nappi_code", F.col("reason").isNull()).orderBy(*ROW_ORDER)
-    ranked = joined.withColumn("_rank", F.row_number().over(first))
+    first = earliest_per_key(joined.filter(F.col("reason").isNull()), "nappi_code")
+    marked = joined.join(first, "nappi_code", "left")
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(F.col("_stored").isNotNull(), "exists")
-              .when(F.col("_rank") > 1, "duplicate"))
-    decided = ranked.withColumn("reason", reason).drop("_stored", "_rank")
+              .when(F.struct(*ROW_ORDER) != F.col("_first"), "duplicate"))
+    decided = marked.withColumn("reason", reason).drop("_stored", "_first")
     return _with_new_ids(decided, catalogue, "product_id")
 
 
+def earliest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """(key, _first): the earliest (received_at, file_path, row_no) of each key.
+
+    A grouped minimum with partial aggregation, so a key repeated across a
+    large share of all rows is reduced inside each task before any shuffle.
+    """
+    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(F.struct(*ROW_ORDER)).alias("_first"))
+
+
 def rows_of(rows: DataFrame, feed: str) -> DataFrame:
     return rows.filter(F.col("feed") == feed)
 

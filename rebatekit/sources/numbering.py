@@ -2,7 +2,8 @@
 
 A window with an ORDER BY and no PARTITION BY moves every row to a single
 partition. Instead rows are range-partitioned on the order, sorted within each
-partition and checkpointed (so partition contents are fixed), and each
+partition and stored with their partition and position in it (so the
+numbering does not depend on a recomputation), and each
 partition's rows are numbered from an offset: the row count of all earlier
 partitions. Only the per-partition counts (one row per partition) are
 combined centrally.
@@ -27,9 +28,16 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     be a column expression of one value per DataFrame (for example a literal).
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Rows equal on every order column may be numbered in any order; the input
+    # position breaks such ties, so a run of identical rows (however large) is
+    # spread over several range partitions instead of landing in one.
+    tie = F.monotonically_increasing_id().alias("_tie")
+    keyed = df.select("*", tie)
+    full_order = [*order, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     fixed = durable_checkpoint(ranged.withColumn(_PID, F.spark_partition_id())
-                               .withColumn(_LOCAL, F.monotonically_increasing_id()))
+                               .withColumn(_LOCAL, F.monotonically_increasing_id()),
+                               "numbered")
     counts = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -41,7 +49,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     return (fixed.join(F.broadcast(base), _PID)
             .withColumn(name, (start_col + F.col("_offset")
                                + (F.col(_LOCAL) - F.col("_first"))).cast("bigint"))
-            .drop(_PID, _LOCAL, "_offset", "_first"))
+            .drop(_PID, _LOCAL, "_offset", "_first", "_tie"))
 
 
 def number_within_groups(df: DataFrame, group: list[str], order: list[Column | str],

@@ -195,18 +195,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def durable_checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the session's checkpoint folder.
-
-    Later plans that use the result several times read the stored copy
-    instead of recomputing (and rescanning) its inputs, and its lineage is cut
-    at a shared, durable location, so a lost executor does not send work back
-    to the source tables.
+def durable_checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared checkpoint folder, read it back.
+
+    Later plans that use the result several times read the stored copy instead
+    of recomputing (and rescanning) its inputs, with column pruning on the
+    columnar copy; the lineage is cut at a durable location, so a lost executor
+    does not send work back to the source tables. Unlike ``Dataset.checkpoint``
+    the data is computed by a single job.
     """
-    sc = df.sparkSession.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    return materialize(df, work_path(df.sparkSession, name))
