@@ -26,18 +26,21 @@ def read_sheet_rows(upload_cells: DataFrame, feed: str | None = None) -> DataFra
     """One row per (received_at, file_path, row_no) with ``cells``: header -> cell.
 
     If a header occurs twice in a row, the cell with the lower column wins.
-    ``n_cells`` counts the row's cells. ``feed`` restricts to one feed (the
-    filter reaches the Parquet scan).
+    ``n_cells`` counts the row's cells. A record with a kind but no value is
+    blank: it is left out of the map and not counted. ``feed`` restricts to one
+    feed (the filter reaches the Parquet scan).
     """
     src = upload_cells if feed is None else upload_cells.filter(F.col("feed") == feed)
-    entry = F.struct(
-        F.col("col_no"), F.col("header"),
-        cells.make_cell(F.col("kind"), F.col("text_value"), F.col("number_value"),
-                        F.col("bool_value")).alias("cell"))
+    cell = cells.make_cell(F.col("kind"), F.col("text_value"), F.col("number_value"),
+                           F.col("bool_value"))
+    # A record whose value field is empty is a blank cell: not in the map, not counted.
+    filled = F.when(cells.value(cell).isNotNull(), cell)
+    entry = F.when(filled.isNotNull(),
+                   F.struct(F.col("col_no"), F.col("header"), filled.alias("cell")))
     grouped = src.groupBy(*SHEET_ROW).agg(
         F.first("feed", ignorenulls=True).alias("feed"),
         F.first("parent_customer_id", ignorenulls=True).alias("parent_customer_id"),
-        F.count(F.lit(1)).cast("int").alias("n_cells"),
+        F.count(filled).cast("int").alias("n_cells"),
         F.array_sort(F.collect_list(entry)).alias("_entries"))
     # Keep the first (lowest column) entry of each header, then build the map.
     first_of_header = F.filter(
