@@ -17,6 +17,7 @@ from ..operators import approvals, ingest
 from ..operators.fees import FEE_COLUMNS, FeeInputs, FeeModel, eligible_filter
 from ..sources.sheets import read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, SCHEMAS, STATUS_COLUMNS, Tables, work_path
+from ..sources.workbooks import BINARY_FILE_SCHEMA, decode_workbooks
 from . import state
 
 
@@ -80,16 +81,15 @@ def stream_fee_totals(spark: SparkSession, root: str) -> DataFrame:
 # Sales uploads
 
 
-def start_sales_uploads(spark: SparkSession, cells_source: str, checkpoint: str,
-                        outcomes_path: str, ledger_path: str, quarantine_path: str):
-    """Start the sales-upload stream; returns the streaming query.
+def start_sales_loader(spark: SparkSession, cells_stream: DataFrame, checkpoint: str,
+                       outcomes_path: str, ledger_path: str, quarantine_path: str):
+    """Load a stream of sales cell records into the ledger; returns the stream writer.
 
     Cells arrive in received_at order, a delivery's cells together. A file path
     is taken once, at its earliest delivery; paths taken by earlier batches
     (read back from the outcome table, so restarts remember them) are skipped.
     """
-    stream = (spark.readStream.schema(SCHEMAS["upload_cells"]).parquet(cells_source)
-              .filter(F.col("feed") == "sales"))
+    stream = cells_stream.filter(F.col("feed") == "sales")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
@@ -108,6 +108,27 @@ def start_sales_uploads(spark: SparkSession, cells_source: str, checkpoint: str,
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
 
 
+def start_sales_uploads(spark: SparkSession, cells_source: str, checkpoint: str,
+                        outcomes_path: str, ledger_path: str, quarantine_path: str):
+    """Load sales cells arriving in a stored cell-record table (``upload_cells`` layout)."""
+    stream = spark.readStream.schema(SCHEMAS["upload_cells"]).parquet(cells_source)
+    return start_sales_loader(spark, stream, checkpoint, outcomes_path, ledger_path,
+                              quarantine_path)
+
+
+def start_sales_workbooks(spark: SparkSession, folder: str, checkpoint: str,
+                          outcomes_path: str, ledger_path: str, quarantine_path: str,
+                          files_per_batch: int | None = None):
+    """Load sales workbooks (``.xlsx``) as they land in ``folder``; each file is one delivery."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    cells = decode_workbooks(reader.load(folder), "sales")
+    return start_sales_loader(spark, cells, checkpoint, outcomes_path, ledger_path,
+                              quarantine_path)
+
+
 def stream_sales_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Stream all uploaded sales cells into the ledger; return every taken sheet row's outcome."""
     base = work_path(spark, "stream-sales-uploads")
