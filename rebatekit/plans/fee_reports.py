@@ -16,6 +16,8 @@ from ..functions.money import FEE_TYPE, SALES_TYPE
 from ..operators import fees as fee_ops
 from ..operators import invoices as inv_ops
 from ..operators.fees import FEE_COLUMNS, FeeInputs, FeeModel, FeeOptions
+from ..functions.names import match_key
+from ..sources.archives import UNKNOWN_REP
 from ..sources.tables import Tables
 
 
@@ -174,3 +176,23 @@ def add_vat(spark: SparkSession, root: str) -> DataFrame:
         "customer_name", "fee", "net", "vat", "gross")
 
 
+
+
+def rep_fee_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fees per sales rep and month: customers billed and their fee total.
+
+    A customer's rep is the rep of the lowest account id with its name; a
+    missing or empty rep reads ``UnknownRep``, as in the invoice archives.
+    """
+    month = F.trunc("transaction_date", "month").cast("date")
+    model = _model(spark, root, period_columns={"month": month})
+    fees = model.fee_totals()
+    reps = (Tables(spark, root).accounts
+            .groupBy(match_key("customer_name").alias("customer_key"))
+            .agg(F.min_by("rep_name", "customer_id").alias("rep_name")))
+    rep = F.when(F.coalesce(F.col("rep_name"), F.lit("")) == "", F.lit(UNKNOWN_REP)
+                 ).otherwise(F.col("rep_name"))
+    return (fees.join(reps, "customer_key", "left").withColumn("rep_name", rep)
+            .groupBy("month", "rep_name")
+            .agg(F.count_distinct("customer_key").alias("customers"),
+                 F.sum("total_fees").cast(FEE_TYPE).alias("total_fees")))
