@@ -211,7 +211,7 @@ def check_new_products(catalogue: DataFrame, candidates: DataFrame, order: list[
     stored = catalogue.select(F.col("nappi_code").alias("_stored_code")).distinct()
     checked = (candidates
                .withColumn("_shape", F.when(any_null, "null").when(too_long, "too long"))
-               .join(broadcast_if_small(stored, 5_000_000),
+               .join(broadcast_if_small(stored),
                      F.col("nappi_code") == F.col("_stored_code"), "left"))
     valid = checked.filter(F.col("_shape").isNull() & F.col("nappi_code").isNotNull())
     first = valid.groupBy("nappi_code").agg(F.min(F.struct(*order)).alias("_first"))

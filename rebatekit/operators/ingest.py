@@ -234,7 +234,7 @@ def clean_products(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     cands = product_candidates(rows)
     stored = catalogue.select(F.col("nappi_code").alias("_stored")).distinct()
-    joined = cands.join(broadcast_if_small(stored, 5_000_000),
+    joined = cands.join(broadcast_if_small(stored),
                         F.col("nappi_code") == F.col("_stored"), "left")
     first = earliest_per_key(joined.filter(F.col("reason").isNull()), "nappi_code")
     marked = joined.join(first, "nappi_code", "left")

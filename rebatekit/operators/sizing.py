@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Dimension tables of fixed size (tiers, wholesalers, rules, companies).
 SMALL_DIMENSION_ROWS = 100_000
 # Name maps derived from the customer tables, which grow with the business.
-NAME_MAP_ROWS = 2_000_000
+NAME_MAP_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:

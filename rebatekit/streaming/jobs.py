@@ -27,7 +27,8 @@ from . import state
 
 def purchase_summary_stream(ledger_stream: DataFrame, wholesalers: DataFrame) -> DataFrame:
     """Eligible lines summed by (buyer key, product key): the stream's state."""
-    return (ledger_stream.filter(eligible_filter(wholesalers))
+    return (ledger_stream.filter(eligible_filter(wholesalers)
+                                 & F.col("customer_name").isNotNull())
             .groupBy(match_key("customer_name").alias("buyer_key"),
                      match_key("product").alias("product_key"))
             .agg(F.sum("delivered_qty").alias("quantity"),
@@ -38,16 +39,18 @@ def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
                      checkpoint: str, summary_log: str, totals_path: str):
     """Start the fee-totals stream; returns the streaming query.
 
-    Each batch records the changed summary keys, rebuilds the current summary
-    and publishes the fee totals computed from it under ``totals_path``.
+    Each batch merges the changed summary keys into the previous summary
+    snapshot, stores the new snapshot and publishes the fee totals computed from
+    it under ``totals_path``.
     """
     stream = spark.readStream.schema(SCHEMAS["delivery_ledger"]).parquet(ledger_source)
     summary = purchase_summary_stream(stream, tables.wholesalers)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, summary_log, batch_id)
-        current = state.latest_by_key(state.read_batches(spark, summary_log),
-                                      ["buyer_key", "product_key"])
+        previous = state.read_snapshot(spark, summary_log, before=batch_id)
+        merged = state.merge_snapshot(previous, batch, ["buyer_key", "product_key"])
+        state.write_batch(merged, summary_log, batch_id)
+        current = spark.read.parquet(state.batch_folder(summary_log, batch_id))
         inputs = FeeInputs(ledger=tables.ledger, accounts=tables.accounts, links=tables.links,
                            wholesalers=tables.wholesalers, targets=tables.targets,
                            tiers=tables.tiers, rules=tables.rules, active=tables.active,
@@ -61,7 +64,7 @@ def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
 
 def current_fee_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The totals published by the latest batch."""
-    return state.latest_batch(state.read_batches(spark, totals_path))
+    return state.read_snapshot(spark, totals_path)
 
 
 def stream_fee_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -82,21 +85,26 @@ def stream_fee_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_sales_loader(spark: SparkSession, cells_stream: DataFrame, checkpoint: str,
-                       outcomes_path: str, ledger_path: str, quarantine_path: str):
+                       outcomes_path: str, ledger_path: str, quarantine_path: str,
+                       taken_path: str | None = None):
     """Load a stream of sales cell records into the ledger; returns the stream writer.
 
     Cells arrive in received_at order, a delivery's cells together. A file path
-    is taken once, at its earliest delivery; paths taken by earlier batches
-    (read back from the outcome table, so restarts remember them) are skipped.
+    is taken once, at its earliest delivery. The taken paths are a snapshot per
+    batch (``taken_path``), so restarts remember them and a batch reads only
+    the snapshot before it.
     """
     stream = cells_stream.filter(F.col("feed") == "sales")
+    taken_path = taken_path or outcomes_path.rstrip("/") + "-taken"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
-        earlier = state.read_batches(spark, outcomes_path, before=batch_id)
-        if earlier is not None:
-            deliveries = deliveries.join(earlier.select("file_path").distinct(), "file_path",
-                                         "left_anti")
+        before = state.read_snapshot(spark, taken_path, before=batch_id)
+        if before is not None:
+            deliveries = deliveries.join(before.select("file_path"), "file_path", "left_anti")
+        state.write_batch(deliveries if before is None else
+                          before.unionByName(deliveries.select(*before.columns)),
+                          taken_path, batch_id)
         taken = batch.join(deliveries, ["file_path", "received_at"], "left_semi")
         outcome = ingest.clean_sales(read_sheet_rows(taken))
         state.write_batch(outcome, outcomes_path, batch_id)
@@ -150,7 +158,9 @@ def start_approval_state(spark: SparkSession, decisions_source: str, checkpoint:
     latest = approvals.latest_statuses(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, state_log, batch_id)
+        previous = state.read_snapshot(spark, state_log, before=batch_id)
+        state.write_batch(state.merge_snapshot(previous, batch, ["request_id"]), state_log,
+                          batch_id)
 
     return (latest.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint))
@@ -159,10 +169,9 @@ def start_approval_state(spark: SparkSession, decisions_source: str, checkpoint:
 def current_approval_state(spark: SparkSession, requests: DataFrame, state_log: str
                            ) -> DataFrame:
     """Every request with its statuses as of the latest batch."""
-    log = state.read_batches(spark, state_log)
-    if log is None:
+    latest = state.read_snapshot(spark, state_log)
+    if latest is None:
         return requests.select("request_id", *STATUS_COLUMNS)
-    latest = state.latest_by_key(log, ["request_id"])
     return approvals.apply_statuses(requests, latest).select("request_id", *STATUS_COLUMNS)
 
 

@@ -6,9 +6,10 @@ batch that is replayed after a failure replaces its own output instead of
 adding to it; together with the query checkpoint this gives exactly-once
 results across stops and restarts.
 
-A *keyed log* stores, per batch, the rows an ``update``-mode aggregation
-emitted (the full current value of every key that changed). The current state
-is the row of the latest batch for each key.
+Keyed state is kept as a full snapshot per batch: batch N reads the snapshot
+of the batch before it (found by listing folders, not by scanning old data),
+replaces the keys it changed and writes snapshot N. The work of a batch is
+proportional to the state, never to the number of batches already run.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None,
-                 before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None
+                 ) -> DataFrame | None:
     """All batches written under ``path`` (optionally only those before ``before``)."""
     if not table_exists(spark, path):
         return None
@@ -51,17 +52,44 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None,
     return df
 
 
-def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
-    """For each key, the row written by the latest batch."""
-    payload = [c for c in log.columns if c not in key and c != BATCH]
-    return (log.groupBy(*key).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("_row"))
-            .select(*key, "_row.*"))
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches written under ``path`` (folder names, no data read)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    ids = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH}="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def read_snapshot(spark: SparkSession, path: str, before: int | None = None
+                  ) -> DataFrame | None:
+    """The newest batch folder under ``path`` (optionally the newest before ``before``)."""
+    ids = [i for i in batch_ids(spark, path) if before is None or i < before]
+    if not ids:
+        return None
+    return spark.read.parquet(batch_folder(path, ids[-1]))
+
 
+def merge_snapshot(previous: DataFrame | None, changed: DataFrame, key: list[str]
+                   ) -> DataFrame:
+    """The previous snapshot with every changed key replaced by its new row.
 
-def latest_batch(log: DataFrame) -> DataFrame:
-    """The rows of the latest batch only."""
-    top = log.agg(F.max(BATCH).alias("_top"))
-    return log.join(top, F.col(BATCH) == F.col("_top")).drop("_top", BATCH)
+    Keys compare NULL-safely: a NULL key part is a key value of its own.
+    """
+    if previous is None:
+        return changed
+    keys = changed.select(*[F.col(k).alias(f"_k_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = previous[k].eqNullSafe(keys[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    kept = previous.join(keys, cond, "left_anti")
+    return kept.unionByName(changed.select(*previous.columns))
 
 
 def run_until_caught_up(writer) -> None:

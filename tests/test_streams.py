@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rebatekit.operators import ingest
@@ -16,7 +17,10 @@ from rebatekit.streaming import jobs, state
 from .compare import assert_same_rows, spark_rows
 
 
-def test_fee_stream_equals_batch_with_late_parts_and_restart(spark, small_dir, scratch_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fee_stream_equals_batch_with_late_parts_and_restart(spark, data_dir, folder,
+                                                             scratch_dir):
+    small_dir = os.path.join(data_dir, folder)
     ledger = Tables(spark, small_dir).delivery_ledger
     source = os.path.join(scratch_dir, "ledger")
     years = [r.y for r in ledger.select(F.year("transaction_date").alias("y")).distinct()
