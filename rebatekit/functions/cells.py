@@ -46,8 +46,6 @@ def make_cell(kind: Column, text: Column, number: Column, flag: Column) -> Colum
     return F.when(kind.isNotNull(), F.struct(kind.alias("kind"), value.alias("value")))
 
 
-def text_cell(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(F.lit("s").alias("kind"), value.alias("value")))
 
 
 def kind(cell: Column) -> Column:
@@ -100,10 +98,6 @@ def cell_int(cell: Column) -> Column:
     return cell_decimal(cell, "decimal(38,10)").try_cast("int")
 
 
-def converts(cell: Column, converted: Column) -> Column:
-    """False when the cell holds something that failed to convert."""
-    present = cell.isNotNull() & F.coalesce(value(cell) != "", F.lit(False))
-    return ~present | converted.isNotNull()
 
 
 def serial_date(number: Column) -> Column:

@@ -31,6 +31,3 @@ def strip_edges(col: Column) -> Column:
     """Remove all edge white space, including tabs, no-break spaces and BOMs."""
     return F.regexp_replace(col, EDGE_SPACE, "")
 
-
-def blank_to_null(col: Column) -> Column:
-    return F.when(col != "", col)

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import CENTS_TYPE, FEE_TYPE, VAT_RATE, money_text, round_cents
+from ..functions.money import FEE_TYPE, VAT_RATE, money_text, round_cents
 from ..functions.names import match_key
 from ..functions.text import html_escape, html_text
 from .sizing import broadcast_if_small
@@ -111,7 +111,7 @@ def invoice_candidates(fees: DataFrame, accounts: DataFrame,
     """
     fees = _with_key(fees).filter(F.col("total_fees") > 0)
     counted = fees.withColumn(
-        "fee_rows", F.count(F.lit(1)).over(_by_key()))
+        "fee_rows", F.count(F.lit(1)).over(Window.partitionBy("customer_key")))
     rejected = (counted.filter(F.col("fee_rows") > 1)
                 .groupBy("customer_key").agg(F.min("customer_name").alias("customer_name"),
                                              F.first("fee_rows").alias("fee_rows"))
@@ -134,11 +134,6 @@ def invoice_candidates(fees: DataFrame, accounts: DataFrame,
     return invoices, rejected
 
 
-def _by_key():
-    from pyspark.sql import Window
-    return Window.partitionBy("customer_key")
-
-
 INVOICE_TEMPLATE = (
     "<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Tax invoice %s</title></head>"
     "<body><h1>TAX INVOICE</h1>"
@@ -198,6 +193,3 @@ def invoice_listing(ledger: DataFrame, limit: int = 1000) -> DataFrame:
                           "rep_name")
             .orderBy("invoice_id").limit(limit))
 
-
-def cents(col) -> F.Column:
-    return col.cast(CENTS_TYPE)

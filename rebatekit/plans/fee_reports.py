@@ -7,8 +7,6 @@ DataFrame with fixed output columns. They are thin: the logic lives in
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,25 +18,21 @@ from ..functions.names import match_key
 from ..sources.archives import UNKNOWN_REP
 from ..sources.tables import Tables
 
-
 def load_fee_inputs(spark: SparkSession, root: str) -> FeeInputs:
     t = Tables(spark, root)
     return FeeInputs(ledger=t.delivery_ledger, accounts=t.accounts, links=t.store_links,
                      wholesalers=t.wholesalers, targets=t.fee_targets, tiers=t.fee_tiers,
                      rules=t.adhoc_rules)
 
-
 def _model(spark, root, options: FeeOptions = FeeOptions(), **kw) -> FeeModel:
     return FeeModel(load_fee_inputs(spark, root), options, **kw)
 
-
 def _fee_output(df: DataFrame, period: list[str] | None = None) -> DataFrame:
     return df.select(*(period or []), "customer_name",
                      F.col("total_sales").cast(SALES_TYPE).alias("total_sales"),
                      *[F.col(c).cast(FEE_TYPE).alias(c)
                        for c in ("target_fee", "tier_fee", "adhoc_fee", "total_fees")])
 
-
 # -- building blocks -----------------------------------------------------
 
 def active_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -48,85 +42,71 @@ def active_customers(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", "customer_name", "target_based", "tier_based", "adhoc_based",
         "is_group", "rep_name")
 
-
 def expand_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every buying group with its member store names (one NULL member when empty)."""
     t = Tables(spark, root)
     return fee_ops.expand_groups(t.accounts, t.store_links).select(
         "parent_customer_id", "parent_name", "member_name")
 
-
 def attribute_sales(spark: SparkSession, root: str) -> DataFrame:
     """Each delivery line labelled with every customer it counts for."""
     t = Tables(spark, root)
     return fee_ops.attribute_sales(t.delivery_ledger, t.accounts, t.store_links)
 
-
 def eligible_sales(spark: SparkSession, root: str) -> DataFrame:
     """Attributed lines not bought from a wholesaler with fees switched off."""
     t = Tables(spark, root)
     return fee_ops.eligible_sales(
         fee_ops.attribute_sales(t.delivery_ledger, t.accounts, t.store_links), t.wholesalers)
 
-
 def total_sales(spark: SparkSession, root: str) -> DataFrame:
     """Eligible sales value per attributed customer."""
     return _model(spark, root).customer_sales().select("customer_name", "total_sales")
 
-
 def target_fees(spark: SparkSession, root: str) -> DataFrame:
     """Target fee per customer, flag and target row."""
     return _model(spark, root).target_fees().select(
         "customer_name", "target_based", "target", "data_fee", "total_sales", "target_fee")
 
-
 def tier_fees(spark: SparkSession, root: str) -> DataFrame:
     """Tier fee per customer and tier flag, at the largest percentage reached."""
     return _model(spark, root).tier_fees().select(
         "customer_name", "tier_based", "total_sales", "highest_tier_percentage", "tier_fee")
 
-
 def adhoc_fee_pools(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc pools: products with equal rule terms qualify together."""
     return _model(spark, root).adhoc_fee_pools().select(
         "customer_name", "adhoc_based", "quantity_to_qualify", "data_fee", "total_quantity",
         "total_value", "adhoc_fee")
 
-
 def adhoc_fees(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc fee per customer, the sum of its pools."""
     return _model(spark, root).adhoc_fees().select("customer_name", "adhoc_fee")
 
-
 def adhoc_fees_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc fee per customer when each product qualifies on its own quantity."""
     model = _model(spark, root, FeeOptions(adhoc_per_product=True))
     return model.adhoc_fees().select("customer_name", "adhoc_fee")
 
-
 # -- totals and variants -------------------------------------------------
 
 def fee_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each enrolled customer's target, tier and ad-hoc fees over all history."""
     return _fee_output(_model(spark, root).fee_totals())
 
-
 def fee_totals_null_as_zero(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals where a missing tier or rate counts as zero instead of dropping the row."""
     return _fee_output(_model(spark, root, FeeOptions(null_fee_as_zero=True)).fee_totals())
 
-
 def fee_totals_deduped_rules(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals with exact repeats of targets, rules, links and customer names counted once."""
     return _fee_output(_model(spark, root, FeeOptions(dedupe_rules=True)).fee_totals())
 
-
 def dropped_fee_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose fee row is dropped because one part is NULL, with what they lose."""
     rows = fee_ops.dropped_fee_rows(_model(spark, root).fee_rows())
     return rows.select(*[c for c in FEE_COLUMNS if c != "total_fees"], "reason", "lost_fees")
 
-
 def billing_scope(spark: SparkSession, root: str, start=None, end=None,
                   customer_ids: DataFrame | None = None) -> DataFrame:
     """Fee totals over an inclusive period, for the chosen customer ids only.
@@ -140,14 +120,12 @@ def billing_scope(spark: SparkSession, root: str, start=None, end=None,
         fees = fee_ops.restrict_customers(fees, model.inputs.accounts, customer_ids)
     return _fee_output(fees)
 
-
 def monthly_fee_totals(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals computed separately for every calendar month of delivery history."""
     month = F.trunc("transaction_date", "month").cast("date")
     model = _model(spark, root, period_columns={"month": month})
     return _fee_output(model.fee_totals(), ["month"])
 
-
 # -- parties and VAT -----------------------------------------------------
 
 def attach_parties(spark: SparkSession, root: str, company_id: int | None = 1) -> DataFrame:
@@ -159,7 +137,6 @@ def attach_parties(spark: SparkSession, root: str, company_id: int | None = 1) -
                        "supplier_vat_number", "customer_id", "customer_name_invoiced_to",
                        "customer_vat_number", "customer_email")
 
-
 def fee_totals_with_parties_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals paired with every billing company, as an unrestricted company join gives."""
     t = Tables(spark, root)
@@ -169,15 +146,11 @@ def fee_totals_with_parties_fanout(spark: SparkSession, root: str) -> DataFrame:
                        F.col("supplier_name_invoiced_from").alias("registered_company_name"),
                        "customer_id")
 
-
 def add_vat(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's fee with net, 15% VAT and gross, rounded half-up to cents."""
     return inv_ops.add_vat(_model(spark, root).fee_totals()).select(
         "customer_name", "fee", "net", "vat", "gross")
 
-
-
-
 def rep_fee_summary(spark: SparkSession, root: str) -> DataFrame:
     """Fees per sales rep and month: customers billed and their fee total.
 
