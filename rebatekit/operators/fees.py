@@ -33,12 +33,14 @@ from pyspark.sql import functions as F
 from ..functions.money import FEE_TYPE, SALES_TYPE, percent_of
 from ..functions.names import is_true, match_key
 from ..sources.tables import durable_checkpoint
-from .sizing import NAME_MAP_ROWS, broadcast_if_small
+from .sizing import NAME_MAP_ROWS, SMALL_DIMENSION_ROWS, broadcast_if_small
 
 def zero_fee() -> Column:
     return F.lit(0).cast(FEE_TYPE)
 
 EXCLUDED_STATUS = "not activated"
+# Exclusion lists up to this many rows are broadcast into a null-aware anti join.
+EXCLUSION_LIST_ROWS = SMALL_DIMENSION_ROWS
 
 
 @dataclass(frozen=True)
@@ -135,12 +137,34 @@ def eligible_filter(wholesalers: DataFrame) -> Column:
     """``supplier NOT IN (excluded)`` with SQL NULL rules, as a null-aware anti join.
 
     An empty list keeps every line; a NULL name in the list keeps none; a NULL
-    supplier is kept only when the list is empty.
+    supplier is kept only when the list is empty. Spark runs this as a
+    broadcast null-aware anti join, so it is for exclusion lists under the
+    broadcast bound; :func:`keep_eligible` handles any size.
     """
-    excluded = broadcast_if_small(excluded_suppliers(wholesalers))
+    excluded = F.broadcast(excluded_suppliers(wholesalers))
     return ~match_key("supplier").isin(excluded)
 
 
+def keep_eligible(lines: DataFrame, wholesalers: DataFrame) -> DataFrame:
+    """Lines whose supplier is not excluded, with ``NOT IN`` NULL rules, at any list size.
+
+    A small list (checked) is broadcast into a null-aware anti join. A larger
+    one is matched with an ordinary hash anti join on the name key, which Spark
+    may shuffle, and the two NULL rules become scalar subqueries: an empty list
+    keeps everything, a NULL name in the list keeps nothing.
+    """
+    excluded = excluded_suppliers(wholesalers)
+    if excluded.limit(EXCLUSION_LIST_ROWS + 1).count() <= EXCLUSION_LIST_ROWS:
+        return lines.filter(eligible_filter(wholesalers))
+    listed = excluded.select(F.count(F.lit(1)).alias("n")).scalar()
+    has_null = excluded.select(
+        F.max(F.col("excluded_key").isNull().cast("int")).alias("n")).scalar()
+    keys = excluded.filter(F.col("excluded_key").isNotNull()).distinct()
+    kept = lines.join(keys, match_key("supplier") == keys.excluded_key, "left_anti")
+    return kept.filter((listed == 0) | ((F.coalesce(has_null, F.lit(0)) == 0)
+                                        & F.col("supplier").isNotNull()))
+
+
 # --------------------------------------------------------------------------
 # Line-level views
 
@@ -159,7 +183,7 @@ def attribute_sales(ledger: DataFrame, accounts: DataFrame, links: DataFrame) ->
 
 def eligible_sales(attributed: DataFrame, wholesalers: DataFrame) -> DataFrame:
     """Attributed lines whose supplier is not excluded (``NOT IN`` semantics)."""
-    return attributed.filter(eligible_filter(wholesalers))
+    return keep_eligible(attributed, wholesalers)
 
 
 # --------------------------------------------------------------------------
@@ -234,7 +258,7 @@ class FeeModel:
             ledger = ledger.filter(F.col("transaction_date") >= F.lit(self.start).cast("date"))
         if self.end is not None:
             ledger = ledger.filter(F.col("transaction_date") <= F.lit(self.end).cast("date"))
-        ledger = ledger.filter(eligible_filter(self.inputs.wholesalers))
+        ledger = keep_eligible(ledger, self.inputs.wholesalers)
         keys = [c.alias(n) for n, c in self.period_columns.items()]
         return ledger.groupBy(
             *keys, match_key("customer_name").alias("buyer_key"),
@@ -277,8 +301,11 @@ class FeeModel:
     def tier_fees(self) -> DataFrame:
         sales = self.customer_sales()
         flags = self._active().select("customer_key", "tier_based").distinct()
-        ladder = broadcast_if_small(self.inputs.tiers.select("minimum_purchase",
-                                                             "tier_percentage"))
+        ladder = self.inputs.tiers.select("minimum_purchase", "tier_percentage")
+        if ladder.limit(SMALL_DIMENSION_ROWS + 1).count() > SMALL_DIMENSION_ROWS:
+            raise ValueError("the tier ladder is matched by a broadcast range join and must "
+                             f"stay under {SMALL_DIMENSION_ROWS} rows")
+        ladder = F.broadcast(ladder)
         per_flag = sales.join(flags, "customer_key")
         reached = per_flag.join(ladder, per_flag.total_sales >= ladder.minimum_purchase, "left")
         best = reached.groupBy(*self.period, "customer_key", "customer_name", "tier_based",

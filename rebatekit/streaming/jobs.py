@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.money import SALES_TYPE
 from ..functions.names import match_key
 from ..operators import approvals, ingest
-from ..operators.fees import FEE_COLUMNS, FeeInputs, FeeModel, eligible_filter
+from ..operators.fees import FEE_COLUMNS, FeeInputs, FeeModel, keep_eligible
 from ..sources.sheets import read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, SCHEMAS, STATUS_COLUMNS, Tables, work_path
 from ..sources.workbooks import BINARY_FILE_SCHEMA, decode_workbooks
@@ -27,8 +27,8 @@ from . import state
 
 def purchase_summary_stream(ledger_stream: DataFrame, wholesalers: DataFrame) -> DataFrame:
     """Eligible lines summed by (buyer key, product key): the stream's state."""
-    return (ledger_stream.filter(eligible_filter(wholesalers)
-                                 & F.col("customer_name").isNotNull())
+    return (keep_eligible(ledger_stream, wholesalers)
+            .filter(F.col("customer_name").isNotNull())
             .groupBy(match_key("customer_name").alias("buyer_key"),
                      match_key("product").alias("product_key"))
             .agg(F.sum("delivered_qty").alias("quantity"),
