@@ -47,7 +47,7 @@ def sales_page(ledger: DataFrame, page=1, size: int = 20) -> DataFrame:
         .cast("bigint")).select("position", *LEDGER_COLUMNS)
 
 
-_CLASS = re.compile(r"\[(\^?)([^\]]*)\]")
+_CLASS = re.compile(r"\[(\^?)([^\]]+)\]")
 
 
 def like_to_regex(pattern: str) -> str:
