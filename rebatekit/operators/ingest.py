@@ -28,8 +28,14 @@ from .sizing import broadcast_if_small
 ROW_ID = ["file_path", "received_at", "row_no"]
 
 
-def _with_new_ids(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
-    """New ids for accepted rows (``reason`` NULL); NULL ids for the rest."""
+def _with_new_ids(rows: DataFrame, table: DataFrame, id_column: str,
+                  with_ids: bool = True) -> DataFrame:
+    """New ids for accepted rows (``reason`` NULL); NULL ids for the rest.
+
+    With ``with_ids`` false every id is NULL, for callers that only need outcomes.
+    """
+    if not with_ids:
+        return rows.withColumn(id_column, F.lit(None).cast("bigint"))
     accepted = rows.filter(F.col("reason").isNull())
     numbered = number_rows(accepted, [F.col(c).asc_nulls_first() for c in ROW_ORDER],
                            name=id_column, start=next_id(table, id_column))
@@ -118,7 +124,7 @@ NULL_WHEN_EMPTY = ["vat_number", "company_cc", "fax_number", "branch_code"]
 
 
 def clean_customers(rows: DataFrame, accounts: DataFrame,
-                    import_group_flag: bool = True) -> DataFrame:
+                    import_group_flag: bool = True, with_ids: bool = True) -> DataFrame:
     """Customer sheet rows as account rows with ``reason`` and a new ``customer_id``.
 
     Text is trimmed of all edge white space; phone, fax, branch code and bank
@@ -146,7 +152,8 @@ def clean_customers(rows: DataFrame, accounts: DataFrame,
     reason = (F.when(F.coalesce(phone, F.lit("")) == "", "no phone")
               .when(F.coalesce(account, F.lit("")) == "", "no account"))
     shaped = rows.select(*ROW_ID, *cols.values(), *flags.values())
-    return _with_new_ids(shaped.withColumn("reason", reason), accounts, "customer_id")
+    return _with_new_ids(shaped.withColumn("reason", reason), accounts, "customer_id",
+                         with_ids)
 
 
 # --------------------------------------------------------------------------
@@ -165,17 +172,19 @@ def clean_group_members(rows: DataFrame) -> DataFrame:
                        F.when(~cells.truthy(cell), F.lit("dropped")).alias("reason"))
 
 
-def clean_wholesalers(rows: DataFrame, wholesalers: DataFrame) -> DataFrame:
+def clean_wholesalers(rows: DataFrame, wholesalers: DataFrame,
+                      with_ids: bool = True) -> DataFrame:
     """Wholesaler sheet rows kept when both supplier and status are truthy; others 'dropped'."""
     name, status = field("Supplier"), field("Fees Status")
     keep = cells.truthy(name) & cells.truthy(status)
     shaped = rows.select(*ROW_ID, cells.value(name).alias("wholesaler_name"),
                          cells.value(status).alias("fees_status"),
                          F.when(~keep, F.lit("dropped")).alias("reason"))
-    return _with_new_ids(shaped, wholesalers, "wholesaler_id")
+    return _with_new_ids(shaped, wholesalers, "wholesaler_id", with_ids)
 
 
-def clean_adhoc_rules(rows: DataFrame, rules: DataFrame, as_of: dt.datetime) -> DataFrame:
+def clean_adhoc_rules(rows: DataFrame, rules: DataFrame, as_of: dt.datetime,
+                      with_ids: bool = True) -> DataFrame:
     """Rule sheet rows: product, quantity and fee must be truthy, then convert."""
     product, qty, fee = (field("Products Description"), field("Quantity to Qualify"),
                          field("Data Fee"))
@@ -187,17 +196,17 @@ def clean_adhoc_rules(rows: DataFrame, rules: DataFrame, as_of: dt.datetime) ->
                          q.alias("quantity_to_qualify"), f.alias("data_fee"))
     shaped = (shaped.withColumn("created_at", F.when(F.col("reason").isNull(), stamp))
               .withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-    return _with_new_ids(shaped, rules, "id")
+    return _with_new_ids(shaped, rules, "id", with_ids)
 
 
-def clean_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+def clean_targets(rows: DataFrame, targets: DataFrame, with_ids: bool = True) -> DataFrame:
     """Target sheet rows, all kept; unconvertible numbers become NULL."""
     name = field("Customer_Name")
     shaped = rows.select(*ROW_ID, F.coalesce(cells.value(name), F.lit("")).alias("customer_name"),
                          cells.cell_decimal(field("Target"), "decimal(18,2)").alias("target"),
                          cells.cell_decimal(field("DataFee"), "decimal(5,2)").alias("data_fee"),
                          F.lit(None).cast("string").alias("reason"))
-    return _with_new_ids(shaped, targets, "id")
+    return _with_new_ids(shaped, targets, "id", with_ids)
 
 
 # --------------------------------------------------------------------------
@@ -226,7 +235,8 @@ def product_candidates(rows: DataFrame) -> DataFrame:
                        cells.value(basket).alias("basket"))
 
 
-def clean_products(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+def clean_products(rows: DataFrame, catalogue: DataFrame,
+                   with_ids: bool = True) -> DataFrame:
     """Product sheet rows with 'exists' for stored codes and 'duplicate' for later repeats.
 
     Stored products are never changed. Among valid rows a repeated code keeps
@@ -242,7 +252,7 @@ def clean_products(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
               .when(F.col("_stored").isNotNull(), "exists")
               .when(F.struct(*ROW_ORDER) != F.col("_first"), "duplicate"))
     decided = marked.withColumn("reason", reason).drop("_stored", "_first")
-    return _with_new_ids(decided, catalogue, "product_id")
+    return _with_new_ids(decided, catalogue, "product_id", with_ids)
 
 
 def earliest_per_key(rows: DataFrame, key: str) -> DataFrame:

@@ -145,14 +145,17 @@ def ingest_reject_summary(spark: SparkSession, root: str, as_of: dt.datetime = R
     rows = read_sheet_rows(t.upload_cells)
     outcomes = [
         ("sales", ingest.clean_sales(ingest.rows_of(rows, "sales"))),
-        ("customers", ingest.clean_customers(ingest.rows_of(rows, "customers"), t.accounts)),
+        ("customers", ingest.clean_customers(ingest.rows_of(rows, "customers"), t.accounts,
+                                             with_ids=False)),
         ("group_members", ingest.clean_group_members(ingest.rows_of(rows, "group_members"))),
         ("wholesalers", ingest.clean_wholesalers(ingest.rows_of(rows, "wholesalers"),
-                                                 t.wholesalers)),
+                                                 t.wholesalers, with_ids=False)),
         ("adhoc_rules", ingest.clean_adhoc_rules(ingest.rows_of(rows, "adhoc_rules"),
-                                                 t.adhoc_rules, as_of)),
-        ("targets", ingest.clean_targets(ingest.rows_of(rows, "targets"), t.fee_targets)),
-        ("products", ingest.clean_products(ingest.rows_of(rows, "products"), t.catalogue)),
+                                                 t.adhoc_rules, as_of, with_ids=False)),
+        ("targets", ingest.clean_targets(ingest.rows_of(rows, "targets"), t.fee_targets,
+                                         with_ids=False)),
+        ("products", ingest.clean_products(ingest.rows_of(rows, "products"), t.catalogue,
+                                           with_ids=False)),
     ]
     combined = None
     for feed, df in outcomes:
