@@ -38,13 +38,12 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     fixed = durable_checkpoint(ranged.withColumn(_PID, F.spark_partition_id())
                                .withColumn(_LOCAL, F.monotonically_increasing_id()),
                                "numbered")
-    counts = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
+    per_part = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.min(_LOCAL).alias("_first"))
+    base = per_part.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy(_PID).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    first_local = fixed.groupBy(_PID).agg(F.min(_LOCAL).alias("_first"))
-    base = offsets.join(first_local, _PID).select(_PID, "_offset", "_first")
+            Window.unboundedPreceding, -1)), F.lit(0))).select(_PID, "_offset", "_first")
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (fixed.join(F.broadcast(base), _PID)
             .withColumn(name, (start_col + F.col("_offset")
@@ -52,27 +51,6 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
             .drop(_PID, _LOCAL, "_offset", "_first", "_tie"))
 
 
-def number_within_groups(df: DataFrame, group: list[str], order: list[Column | str],
-                         name: str, start: int | Column = 1) -> DataFrame:
-    """Dense numbers following (group order, row order) for data made of many bounded groups.
-
-    Suited to bulk loads where each group (an uploaded file, say) is bounded:
-    rows are numbered inside their group by a partitioned window, and each
-    group is offset by the row counts of the groups before it. Only one row
-    per group is combined centrally.
-    """
-    in_group = Window.partitionBy(*group).orderBy(*order)
-    ranked = df.withColumn("_rank", F.row_number().over(in_group))
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (ranked.join(offsets.select(*group, "_offset"), group)
-            .withColumn(name, (start_col + F.col("_offset") + F.col("_rank") - 1)
-                        .cast("bigint"))
-            .drop("_rank", "_offset"))
-
-
 def next_id(table: DataFrame, column: str) -> Column:
     """A scalar column: one above the table's largest ``column`` (1 when empty)."""
     return table.select(F.coalesce(F.max(column), F.lit(0)).cast("bigint") + 1).scalar()

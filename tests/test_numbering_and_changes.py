@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rebatekit.operators import changes
-from rebatekit.sources.numbering import number_rows, number_within_groups
+from rebatekit.sources.numbering import number_rows
 
 
 def test_number_rows_is_dense_and_ordered(spark):
@@ -26,14 +26,6 @@ def test_number_rows_with_ties_and_nulls(spark):
     assert [v for _, v in out] == [None, 0, 1, 1]
 
 
-def test_number_within_groups(spark):
-    rows = [("b", 3), ("a", 2), ("a", 1), ("b", 1)]
-    df = spark.createDataFrame(rows, "f string, r int")
-    out = {(x.f, x.r): x.n for x in
-           number_within_groups(df, ["f"], ["r"], "n", start=100).collect()}
-    assert out == {("a", 1): 100, ("a", 2): 101, ("b", 1): 102, ("b", 3): 103}
-
-
 def test_update_last_change_wins_and_null_overwrites(spark):
     table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")],
                                   "id bigint, name string, note string")
