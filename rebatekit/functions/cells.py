@@ -94,7 +94,7 @@ def cell_decimal(cell: Column, dtype: str) -> Column:
 
 
 def cell_int(cell: Column) -> Column:
-    """A number cell or numeric text as an INT (fractions truncated); NULL if it does not convert."""
+    """A number cell or numeric text as an INT, fractions truncated; NULL if not convertible."""
     return cell_decimal(cell, "decimal(38,10)").try_cast("int")
 
 

@@ -71,7 +71,10 @@ def apply_statuses(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 def apply_decisions(requests: DataFrame, decisions: DataFrame
                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply all valid decisions. Returns (new requests, unknown-request errors, invalid decisions)."""
+    """Apply all valid decisions.
+
+    Returns (new requests, decisions for unknown requests, invalid decisions).
+    """
     checked = validate_decisions(decisions)
     updated = apply_statuses(requests, latest_statuses(decisions))
     unknown = (checked.filter("valid")
@@ -93,7 +96,7 @@ def request_board(requests: DataFrame) -> DataFrame:
 
 def submit_requests(requests: DataFrame, submissions: DataFrame, as_of: dt.datetime,
                     order: list) -> tuple[DataFrame, DataFrame]:
-    """New request rows for non-empty submissions; empty ones (all nine fields blank) are rejected."""
+    """New request rows for non-empty submissions; all nine fields blank is rejected."""
     blank = None
     for f in FUND_REQUEST_FIELDS:
         cond = F.coalesce(F.col(f).cast("string"), F.lit("")) == ""

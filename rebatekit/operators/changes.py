@@ -236,7 +236,9 @@ def insert_new_products(catalogue: DataFrame, candidates: DataFrame, order: list
 
 
 def classify_products(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
-    """Set both brand flags and the basket by id from (product_id, is_brand_a, is_brand_b, basket, seq).
+    """Set both brand flags and the basket by id.
+
+    ``changes``: (product_id, is_brand_a, is_brand_b, basket, seq).
 
     The flag columns are cells (see :mod:`rebatekit.functions.cells`): an absent
     flag sets false and a present one follows truthiness, so the text ``No`` is true.
@@ -332,7 +334,7 @@ def update_targets(targets: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def delete_targets(targets: DataFrame, ids: DataFrame) -> DataFrame:
-    """Remaining targets with ``deleted`` false, plus one row per requested id that matched nothing."""
+    """Remaining targets with ``deleted`` false, plus one row per unmatched requested id."""
     requested = ids.select("id").distinct()
     remaining = delete_keys(targets, requested, ["id"]).withColumn("deleted", F.lit(False))
     unmatched = (requested.join(targets.select("id"), "id", "left_anti")

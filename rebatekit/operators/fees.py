@@ -277,7 +277,7 @@ class FeeModel:
         return self.purchase_summary().join(amap, "buyer_key")
 
     def customer_sales(self) -> DataFrame:
-        """Eligible sales per attributed customer (period, customer_key, customer_name, total_sales)."""
+        """Eligible sales per attributed customer and period (``total_sales``)."""
         return self._once("sales", lambda: self.attributed_summary()
                 .groupBy(*self.period, "customer_key", "customer_name")
                 .agg(F.sum("value").cast(SALES_TYPE).alias("total_sales")))
