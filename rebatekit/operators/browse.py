@@ -51,17 +51,20 @@ _CLASS = re.compile(r"\[(\^?)([^\]]+)\]")
 
 
 def like_to_regex(pattern: str) -> str:
-    """Translate a SQL Server ``LIKE`` pattern into an anchored Java regular expression.
+    """Translate a SQL Server ``LIKE`` pattern into a Java regular expression for ``rlike``.
 
     ``%`` is any run of characters, ``_`` one character, ``[a-c]`` and
-    ``[^a-c]`` character classes; everything else is literal.
+    ``[^a-c]`` character classes; everything else is literal. A leading or
+    trailing ``%`` becomes an open end instead of an anchored ``.*``, so the
+    match is a plain search; callers lower-case both sides to ignore case.
     """
-    out = ["^"]
+    out = []
     i = 0
     while i < len(pattern):
         ch = pattern[i]
         if ch == "%":
-            out.append(".*")
+            if not out or out[-1] != ".*":
+                out.append(".*")
         elif ch == "_":
             out.append(".")
         elif ch == "[":
@@ -76,8 +79,16 @@ def like_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    out.append("$")
-    return "(?isu)" + "".join(out)
+    start = "" if out[:1] == [".*"] else "^"
+    end = "" if out[-1:] == [".*"] else "$"
+    core = out[1 if not start else 0:len(out) - (1 if not end else 0)]
+    return "(?s)" + start + "".join(core) + end
+
+
+def like_match(col: Column, pattern: str) -> Column:
+    """``col LIKE pattern`` ignoring case, with bracket classes; NULL never matches."""
+    regex = like_to_regex(pattern.lower())
+    return F.coalesce(F.lower(col.cast("string")).rlike(regex), F.lit(False))
 
 
 SEARCHED_SALES_COLUMNS = ["customer_name", "transaction_number", "invoice_number", "product",
@@ -88,10 +99,9 @@ def search_sales(ledger: DataFrame, query: str) -> DataFrame:
     """Lines where ``'%' || query || '%'`` matches one of five columns, numbered in page order."""
     if query is None or query == "":
         raise ValueError("a search query is required")
-    regex = like_to_regex(f"%{query}%")
     hit = None
     for c in SEARCHED_SALES_COLUMNS:
-        cond = F.coalesce(F.col(c).cast("string").rlike(regex), F.lit(False))
+        cond = like_match(F.col(c), f"%{query}%")
         hit = cond if hit is None else hit | cond
     matches = ledger.select(*LEDGER_COLUMNS).filter(hit)
     return number_rows(matches, ledger_order()).select("position", *LEDGER_COLUMNS)

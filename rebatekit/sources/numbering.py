@@ -31,8 +31,11 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     # Rows equal on every order column may be numbered in any order; the input
     # position breaks such ties, so a run of identical rows (however large) is
     # spread over several range partitions instead of landing in one.
+    # The input is stored once, tie-breaker included, so that range sampling
+    # and the sort read the stored rows rather than evaluating the input (and
+    # rescanning its sources) twice.
     tie = F.monotonically_increasing_id().alias("_tie")
-    keyed = df.select("*", tie)
+    keyed = durable_checkpoint(df.select("*", tie), "numbering-input")
     full_order = [*order, F.col("_tie")]
     ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     fixed = durable_checkpoint(ranged.withColumn(_PID, F.spark_partition_id())

@@ -26,9 +26,17 @@ from rebatekit.sources.tables import SCHEMAS
     ("%a.b%", "a.b", True),
     ("%[]%", "x[]y", True),
     ("%(x)%", "(x)", True),
+    ("ab%", "abc", True),
+    ("ab%", "cab", False),
+    ("%ab", "cab", True),
+    ("%ab", "abc", False),
+    ("a%%b", "axxb", True),
+    ("KIEP%MALL", "kiep mall", True),
 ])
-def test_like_patterns(pattern, text, hit):
-    assert bool(re.match(browse.like_to_regex(pattern).replace("(?isu)", "(?is)"), text)) == hit
+def test_like_patterns(spark, pattern, text, hit):
+    assert bool(re.search(browse.like_to_regex(pattern.lower()), text.lower())) == hit
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.filter(browse.like_match(df.t, pattern)).count() == int(hit)
 
 
 def ledger(spark, rows):
