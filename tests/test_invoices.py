@@ -19,6 +19,9 @@ def test_rerun_adds_nothing_and_numbers_follow_run_time(spark, small_dir, scratc
     ledger_path = os.path.join(scratch_dir, "invoices")
     first, rejected = invoice_jobs.generate_invoices(spark, small_dir, ledger_path, *PERIOD, RUN)
     issued = first.collect()
+    stored_now = {r.invoice_number: r.invoice_id
+                  for r in invoice_jobs.read_ledger(spark, ledger_path).collect()}
+    assert {r.invoice_number: r.invoice_id for r in issued} == stored_now
     assert issued, "the period has billable customers"
     again, _ = invoice_jobs.generate_invoices(spark, small_dir, ledger_path, *PERIOD, RUN)
     assert again.count() == 0
