@@ -1,7 +1,7 @@
 """Name matching.
 
-The billing database compares names, products, suppliers and statuses with a
-collation that ignores case and trailing spaces; leading spaces still count.
+Names, products, suppliers and statuses compare ignoring case and trailing
+spaces; leading spaces still count.
 Every join on such text goes through :func:`match_key`.
 """
 

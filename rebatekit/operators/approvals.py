@@ -7,7 +7,7 @@ the greatest (decided_at, decision_id) sets that role's status, so decisions
 may arrive in any order and replays change nothing. Approval order between
 roles is not enforced.
 
-Routing follows the portal: a submission notifies the Manager; a decision by a
+Routing: a submission notifies the Manager; a decision by a
 role notifies the next role whether it approved or rejected; the last role's
 approval notifies finance and its rejection notifies nobody.
 """

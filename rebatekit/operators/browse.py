@@ -1,6 +1,6 @@
 """Browse, search, sort and limit over the stored tables.
 
-Searches follow the portal's screens: the sales search is a SQL ``LIKE`` over
+Searches: the sales search is a SQL Server style ``LIKE`` over
 five columns, where ``%``, ``_`` and bracket classes such as ``[a-c]`` are live
 wildcards; the other searches are literal, case-insensitive substring matches.
 Pages sort on every column so that ties are broken the same way every time.

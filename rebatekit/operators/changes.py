@@ -1,7 +1,7 @@
 """Master-data changes as table-to-table operators.
 
-Every edit screen of the portal changed one row at a time. Here a change is a
-batch (a DataFrame) applied to a whole table, and the result is a new table;
+A change is a batch (a DataFrame) applied to a whole table, and the result is
+a new table;
 write it to a new location, never over its own input. All changes of a batch
 match against the old table, so chained renames need separate batches.
 

@@ -14,7 +14,7 @@ with SQL ``NOT IN`` rules for NULLs. Then:
 
 Matching on names, products, suppliers and statuses ignores case and trailing
 spaces (:func:`match_key`) and is bag-wise: repeated accounts, links, targets
-and rules multiply, as they do in the billing database.
+and rules multiply.
 
 Two rewrites keep the plan cheap at any ledger size. The ledger is scanned
 once, filtered on supplier (which does not depend on attribution) and summed
@@ -45,7 +45,7 @@ EXCLUSION_LIST_ROWS = SMALL_DIMENSION_ROWS
 
 @dataclass(frozen=True)
 class FeeOptions:
-    """Corrections to the billing rules; all off reproduces the portal's results.
+    """Corrections to the billing rules; all off gives the standard rules.
 
     null_fee_as_zero: a missing tier or rate counts as 0 instead of dropping the row.
     adhoc_per_product: each product qualifies on its own quantity, not pooled

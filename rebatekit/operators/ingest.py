@@ -4,7 +4,7 @@ Each loader takes sheet rows (see :mod:`rebatekit.sources.sheets`) of one feed
 and returns one row per sheet row with a ``reason`` (NULL when accepted), so
 that nothing is silently skipped; accepted rows carry new ids above the
 stored maximum, rising with (received_at, file_path, row_no). Every delivery
-loads, so a file that arrives twice loads twice, as it did on the portal.
+loads, so a file that arrives twice loads twice.
 
 Ids come from :func:`number_rows`: rows are range-partitioned on (received_at,
 file_path, row_no) and numbered from per-partition offsets, so no step orders

@@ -51,8 +51,8 @@ def with_company(fees: DataFrame, companies: DataFrame, company_id: int | None =
 
     With ``company_id`` the company is looked up as a scalar subquery (NULL
     fields when absent, so no fee row is lost). With ``None`` every fee row is
-    paired with every stored company, as the portal's unrestricted company join
-    did; the company table is small and is broadcast behind a size check.
+    paired with every stored company (an unrestricted company join); the company
+    table is small and is broadcast behind a size check.
     """
     if company_id is not None:
         one = companies.filter(F.col("company_id") == F.lit(company_id))

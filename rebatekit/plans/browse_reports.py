@@ -1,4 +1,4 @@
-"""Screens of the portal as jobs: pages, searches, lists and lookups."""
+"""Screen queries as jobs: pages, searches, lists and lookups."""
 
 from __future__ import annotations
 

@@ -95,7 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Only the stored fund-request table has a fixed, creatable schema in the portal.
+# The nine fields a fund request is submitted with, and its four approval statuses.
 FUND_REQUEST_FIELDS = [
     "psr_manager_name", "brand_manager", "brands", "customer_information", "customer_name",
     "request_date", "amount_requested", "details_of_request", "card_information",
