@@ -9,29 +9,28 @@ from ..operators import browse
 from ..sources.tables import Tables
 
 
-def sales_page(spark: SparkSession, root: str, page=3, size: int = 20) -> DataFrame:
+def sales_page(spark: SparkSession, root: str, page=1, size: int = 20) -> DataFrame:
     """One page of delivery lines in transaction-number order."""
     return browse.sales_page(Tables(spark, root).delivery_ledger, page, size)
 
 
-def search_sales(spark: SparkSession, root: str, query: str = "kiepvale care%mall") -> DataFrame:
+def search_sales(spark: SparkSession, root: str, query: str) -> DataFrame:
     """Delivery lines matching a LIKE pattern on customer, numbers, product or supplier."""
     return browse.search_sales(Tables(spark, root).delivery_ledger, query)
 
 
-def search_any_column(spark: SparkSession, root: str, query: str = "  Kendorp ") -> DataFrame:
+def search_any_column(spark: SparkSession, root: str, query: str) -> DataFrame:
     """Delivery lines where any column's text contains the query, ignoring case."""
     return browse.search_any_column(Tables(spark, root).delivery_ledger, query)
 
 
-def search_customers(spark: SparkSession, root: str, query: str = "pharmacy - kenv"
-                     ) -> DataFrame:
+def search_customers(spark: SparkSession, root: str, query: str) -> DataFrame:
     """Customers whose name or company name contains the query, ignoring case."""
     return browse.search_customers(Tables(spark, root).accounts, query).select(
         "customer_id", "customer_name", "company_name")
 
 
-def search_targets(spark: SparkSession, root: str, query: str = " KIEPVALE ") -> DataFrame:
+def search_targets(spark: SparkSession, root: str, query: str) -> DataFrame:
     """Targets whose customer name contains the trimmed query, ignoring case."""
     return browse.search_targets(Tables(spark, root).fee_targets, query).select(
         "id", "customer_name", "target", "data_fee")

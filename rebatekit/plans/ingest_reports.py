@@ -18,7 +18,13 @@ from ..operators.changes import check_new_products
 from ..sources.sheets import read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, Tables, append_rows, materialize, work_path
 
-RUN_TIME = dt.datetime(2025, 1, 15, 0, 0, 0)
+
+
+def _run_time(as_of: dt.datetime | None) -> dt.datetime:
+    """The run's stamp: the given time, else now (UTC, without zone), fixed once."""
+    if as_of is not None:
+        return as_of
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 def _finish(spark: SparkSession, result: DataFrame, name: str, accepted_columns: list[str],
@@ -81,13 +87,13 @@ def load_wholesaler_workbooks(spark: SparkSession, root: str,
         "wholesaler_id", "wholesaler_name", "fees_status", "file_path", "received_at", "row_no")
 
 
-def load_adhoc_rule_workbooks(spark: SparkSession, root: str, as_of: dt.datetime = RUN_TIME,
+def load_adhoc_rule_workbooks(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                               rules_path: str | None = None,
                               quarantine_path: str | None = None) -> DataFrame:
     """Load ad-hoc rule rows; reject rows missing product, quantity or fee."""
     t = Tables(spark, root)
     result = ingest.clean_adhoc_rules(read_sheet_rows(t.upload_cells, "adhoc_rules"),
-                                      t.adhoc_rules, as_of)
+                                      t.adhoc_rules, _run_time(as_of))
     stored = _finish(spark, result, "adhoc_rules", t.adhoc_rules.columns, rules_path,
                      quarantine_path)
     return stored.select("file_path", "received_at", "row_no", "reason", "id", "product",
@@ -138,7 +144,7 @@ def add_products(spark: SparkSession, root: str, catalogue_path: str | None = No
                          "nappi_code")
 
 
-def ingest_reject_summary(spark: SparkSession, root: str, as_of: dt.datetime = RUN_TIME
+def ingest_reject_summary(spark: SparkSession, root: str, as_of: dt.datetime | None = None
                           ) -> DataFrame:
     """Accepted and rejected sheet rows per feed, delivery and reason, over all uploads."""
     t = Tables(spark, root)
@@ -151,7 +157,8 @@ def ingest_reject_summary(spark: SparkSession, root: str, as_of: dt.datetime = R
         ("wholesalers", ingest.clean_wholesalers(ingest.rows_of(rows, "wholesalers"),
                                                  t.wholesalers, with_ids=False)),
         ("adhoc_rules", ingest.clean_adhoc_rules(ingest.rows_of(rows, "adhoc_rules"),
-                                                 t.adhoc_rules, as_of, with_ids=False)),
+                                                 t.adhoc_rules, _run_time(as_of),
+                                                 with_ids=False)),
         ("targets", ingest.clean_targets(ingest.rows_of(rows, "targets"), t.fee_targets,
                                          with_ids=False)),
         ("products", ingest.clean_products(ingest.rows_of(rows, "products"), t.catalogue,
