@@ -3,7 +3,10 @@
 Rows are hash-partitioned by folder and sorted within partitions, so each task
 streams its folders' documents into zip files one batch at a time: memory is
 bounded by a batch, never by a folder. Each folder's archive is written by
-exactly one task. ``out_dir`` must be a folder every executor can write to.
+exactly one task. A task attempt writes to a name of its own and renames the
+finished archive into place, so an attempt lost half-way (or a speculative
+duplicate) never leaves a partial archive under the final name. ``out_dir``
+must be a folder every executor can write to.
 """
 
 from __future__ import annotations
@@ -41,26 +44,34 @@ def export_invoice_archives(invoices: DataFrame, out_dir: str,
             digest = zlib.crc32(folder.encode("utf-8"))
             return os.path.join(out_dir, f"{safe}-{digest:08x}.zip")
 
-        current, archive, path = None, None, None
-        try:
-            for batch in batches:
-                rows = []
-                for folder, number, doc in zip(batch["folder"], batch["invoice_number"],
-                                               batch["document"]):
-                    if folder != current:
-                        if archive is not None:
-                            archive.close()
-                        current, path = folder, archive_name(folder)
-                        archive = zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED)
-                    data = bytes(doc) if doc is not None else b""
-                    entry = f"{folder}/{number}.pdf"
-                    archive.writestr(entry, data)
-                    rows.append((folder, entry, number, len(data), path))
-                yield pd.DataFrame(rows, columns=["folder", "entry_name", "invoice_number",
-                                                  "bytes", "archive"])
-        finally:
-            if archive is not None:
-                archive.close()
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "0"
+        current, archive, path, partial = None, None, None, None
+
+        def finish() -> None:
+            archive.close()
+            os.replace(partial, path)
+
+        for batch in batches:
+            rows = []
+            for folder, number, doc in zip(batch["folder"], batch["invoice_number"],
+                                           batch["document"]):
+                if folder != current:
+                    if archive is not None:
+                        finish()
+                    current, path = folder, archive_name(folder)
+                    partial = f"{path}.attempt-{attempt}"
+                    archive = zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED)
+                data = bytes(doc) if doc is not None else b""
+                entry = f"{folder}/{number}.pdf"
+                archive.writestr(entry, data)
+                rows.append((folder, entry, number, len(data), path))
+            yield pd.DataFrame(rows, columns=["folder", "entry_name", "invoice_number",
+                                              "bytes", "archive"])
+        if archive is not None:
+            finish()
 
     n = partitions or int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (invoices.select(archive_folder(F.col("rep_name")).alias("folder"),

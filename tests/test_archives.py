@@ -21,6 +21,7 @@ def test_archives_round_trip(spark, scratch_dir):
     for m in manifest:
         by_archive.setdefault(m.archive, {})[m.entry_name] = m.bytes
     assert len(by_archive) == 3
+    assert sorted(os.listdir(out_dir)) == sorted(os.path.basename(p) for p in by_archive)
     expected = {r[0]: r[2] for r in rows}
     for path, entries in by_archive.items():
         with zipfile.ZipFile(path) as z:
