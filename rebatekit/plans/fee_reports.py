@@ -24,7 +24,9 @@ def load_fee_inputs(spark: SparkSession, root: str) -> FeeInputs:
                      wholesalers=t.wholesalers, targets=t.fee_targets, tiers=t.fee_tiers,
                      rules=t.adhoc_rules)
 
-def _model(spark, root, options: FeeOptions = FeeOptions(), **kw) -> FeeModel:
+def fee_model(spark: SparkSession, root: str, options: FeeOptions = FeeOptions(),
+              **kw) -> FeeModel:
+    """The fee calculation over the tables under ``root`` (see :class:`FeeModel`)."""
     return FeeModel(load_fee_inputs(spark, root), options, **kw)
 
 def _fee_output(df: DataFrame, period: list[str] | None = None) -> DataFrame:
@@ -61,50 +63,50 @@ def eligible_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def total_sales(spark: SparkSession, root: str) -> DataFrame:
     """Eligible sales value per attributed customer."""
-    return _model(spark, root).customer_sales().select("customer_name", "total_sales")
+    return fee_model(spark, root).customer_sales().select("customer_name", "total_sales")
 
 def target_fees(spark: SparkSession, root: str) -> DataFrame:
     """Target fee per customer, flag and target row."""
-    return _model(spark, root).target_fees().select(
+    return fee_model(spark, root).target_fees().select(
         "customer_name", "target_based", "target", "data_fee", "total_sales", "target_fee")
 
 def tier_fees(spark: SparkSession, root: str) -> DataFrame:
     """Tier fee per customer and tier flag, at the largest percentage reached."""
-    return _model(spark, root).tier_fees().select(
+    return fee_model(spark, root).tier_fees().select(
         "customer_name", "tier_based", "total_sales", "highest_tier_percentage", "tier_fee")
 
 def adhoc_fee_pools(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc pools: products with equal rule terms qualify together."""
-    return _model(spark, root).adhoc_fee_pools().select(
+    return fee_model(spark, root).adhoc_fee_pools().select(
         "customer_name", "adhoc_based", "quantity_to_qualify", "data_fee", "total_quantity",
         "total_value", "adhoc_fee")
 
 def adhoc_fees(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc fee per customer, the sum of its pools."""
-    return _model(spark, root).adhoc_fees().select("customer_name", "adhoc_fee")
+    return fee_model(spark, root).adhoc_fees().select("customer_name", "adhoc_fee")
 
 def adhoc_fees_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc fee per customer when each product qualifies on its own quantity."""
-    model = _model(spark, root, FeeOptions(adhoc_per_product=True))
+    model = fee_model(spark, root, FeeOptions(adhoc_per_product=True))
     return model.adhoc_fees().select("customer_name", "adhoc_fee")
 
 # -- totals and variants -------------------------------------------------
 
 def fee_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each enrolled customer's target, tier and ad-hoc fees over all history."""
-    return _fee_output(_model(spark, root).fee_totals())
+    return _fee_output(fee_model(spark, root).fee_totals())
 
 def fee_totals_null_as_zero(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals where a missing tier or rate counts as zero instead of dropping the row."""
-    return _fee_output(_model(spark, root, FeeOptions(null_fee_as_zero=True)).fee_totals())
+    return _fee_output(fee_model(spark, root, FeeOptions(null_fee_as_zero=True)).fee_totals())
 
 def fee_totals_deduped_rules(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals with exact repeats of targets, rules, links and customer names counted once."""
-    return _fee_output(_model(spark, root, FeeOptions(dedupe_rules=True)).fee_totals())
+    return _fee_output(fee_model(spark, root, FeeOptions(dedupe_rules=True)).fee_totals())
 
 def dropped_fee_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose fee row is dropped because one part is NULL, with what they lose."""
-    rows = fee_ops.dropped_fee_rows(_model(spark, root).fee_rows())
+    rows = fee_ops.dropped_fee_rows(fee_model(spark, root).fee_rows())
     return rows.select(*[c for c in FEE_COLUMNS if c != "total_fees"], "reason", "lost_fees")
 
 def billing_scope(spark: SparkSession, root: str, start=None, end=None,
@@ -114,7 +116,7 @@ def billing_scope(spark: SparkSession, root: str, start=None, end=None,
     ``start``/``end`` of None leave that side open; ``customer_ids`` of None
     keeps every customer. Groups still count all their members' lines.
     """
-    model = _model(spark, root, start=start, end=end)
+    model = fee_model(spark, root, start=start, end=end)
     fees = model.fee_totals()
     if customer_ids is not None:
         fees = fee_ops.restrict_customers(fees, model.inputs.accounts, customer_ids)
@@ -123,7 +125,7 @@ def billing_scope(spark: SparkSession, root: str, start=None, end=None,
 def monthly_fee_totals(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals computed separately for every calendar month of delivery history."""
     month = F.trunc("transaction_date", "month").cast("date")
-    model = _model(spark, root, period_columns={"month": month})
+    model = fee_model(spark, root, period_columns={"month": month})
     return _fee_output(model.fee_totals(), ["month"])
 
 # -- parties and VAT -----------------------------------------------------
@@ -131,7 +133,7 @@ def monthly_fee_totals(spark: SparkSession, root: str) -> DataFrame:
 def attach_parties(spark: SparkSession, root: str, company_id: int | None = 1) -> DataFrame:
     """Fee rows with the billing company's and the customer's invoice details."""
     t = Tables(spark, root)
-    rows = inv_ops.attach_parties(_model(spark, root).fee_totals(), t.accounts,
+    rows = inv_ops.attach_parties(fee_model(spark, root).fee_totals(), t.accounts,
                                   t.company_profiles, company_id)
     return rows.select("customer_name", "total_fees", "supplier_name_invoiced_from",
                        "supplier_vat_number", "customer_id", "customer_name_invoiced_to",
@@ -140,7 +142,7 @@ def attach_parties(spark: SparkSession, root: str, company_id: int | None = 1) -
 def fee_totals_with_parties_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Fee totals paired with every billing company, as an unrestricted company join gives."""
     t = Tables(spark, root)
-    rows = inv_ops.attach_parties(_model(spark, root).fee_totals(), t.accounts,
+    rows = inv_ops.attach_parties(fee_model(spark, root).fee_totals(), t.accounts,
                                   t.company_profiles, company_id=None)
     return rows.select("customer_name", "total_fees", "company_id",
                        F.col("supplier_name_invoiced_from").alias("registered_company_name"),
@@ -148,7 +150,7 @@ def fee_totals_with_parties_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def add_vat(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's fee with net, 15% VAT and gross, rounded half-up to cents."""
-    return inv_ops.add_vat(_model(spark, root).fee_totals()).select(
+    return inv_ops.add_vat(fee_model(spark, root).fee_totals()).select(
         "customer_name", "fee", "net", "vat", "gross")
 
 def rep_fee_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +160,7 @@ def rep_fee_summary(spark: SparkSession, root: str) -> DataFrame:
     missing or empty rep reads ``UnknownRep``, as in the invoice archives.
     """
     month = F.trunc("transaction_date", "month").cast("date")
-    model = _model(spark, root, period_columns={"month": month})
+    model = fee_model(spark, root, period_columns={"month": month})
     fees = model.fee_totals()
     reps = (Tables(spark, root).accounts
             .groupBy(match_key("customer_name").alias("customer_key"))

@@ -18,7 +18,7 @@ from ..sources.archives import export_invoice_archives
 from ..sources.numbering import next_id, number_rows
 from ..sources.tables import (SCHEMAS, Tables, append_rows, ensure_table, materialize,
                               work_path)
-from .fee_reports import _model
+from .fee_reports import fee_model
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["invoices"].fields]
 
@@ -34,7 +34,7 @@ def generate_invoices(spark: SparkSession, root: str, ledger_path: str, start, e
     t = Tables(spark, root)
     ensure_table(spark, ledger_path, SCHEMAS["invoices"])
     ledger = spark.read.schema(SCHEMAS["invoices"]).parquet(ledger_path)
-    fees = _model(spark, root, start=start, end=end).fee_totals()
+    fees = fee_model(spark, root, start=start, end=end).fee_totals()
     candidates, rejected = inv.invoice_candidates(fees, t.accounts, as_of)
     fresh = candidates.join(ledger.select("invoice_number"), "invoice_number", "left_anti")
     billed = inv.with_company(fresh, t.company_profiles, company_id).join(
