@@ -141,3 +141,19 @@ def test_product_flags_and_codes(spark):
     assert got[3].reason == "duplicate" and got[3].is_brand_a is False
     assert got[4].reason == "exists"
     assert got[5].reason == "missing field"
+
+
+def test_product_merge_is_idempotent(spark, medium_dir, scratch_dir):
+    import os
+
+    from rebatekit.plans import ingest_reports
+    from rebatekit.sources.tables import Tables
+
+    merged = ingest_reports.insert_new_products(spark, medium_dir,
+                                                os.path.join(scratch_dir, "catalogue"))
+    stored = Tables(spark, medium_dir).catalogue
+    assert merged.count() > stored.count()
+    rows = read_sheet_rows(Tables(spark, medium_dir).upload_cells, "products")
+    again = ingest.clean_products(rows, merged)
+    assert again.filter("reason is null").count() == 0
+    assert merged.select("nappi_code").distinct().count() == merged.count()
