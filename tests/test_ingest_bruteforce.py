@@ -157,3 +157,17 @@ def test_sales_loader_matches_brute_force(spark, data_dir, folder):
         row = got[key]
         for c in columns:
             assert row[c] == want[c], (key, c, row[c], want[c])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reject_summary_accounts_for_every_sheet_row(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    cells = pd.read_parquet(os.path.join(root, "upload_cells.parquet"))
+    expected = (cells.groupby(["feed", "file_path", "received_at"])["row_no"].nunique()
+                .to_dict())
+    summary = ingest_reports.ingest_reject_summary(spark, root).collect()
+    got: dict = {}
+    for r in summary:
+        key = (r.feed, r.file_path, pd.Timestamp(r.received_at))
+        got[key] = got.get(key, 0) + r.rows
+    assert got == {(f, p, pd.Timestamp(t)): n for (f, p, t), n in expected.items()}
