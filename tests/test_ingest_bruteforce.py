@@ -171,3 +171,56 @@ def test_reject_summary_accounts_for_every_sheet_row(spark, data_dir, folder):
         key = (r.feed, r.file_path, pd.Timestamp(r.received_at))
         got[key] = got.get(key, 0) + r.rows
     assert got == {(f, p, pd.Timestamp(t)): n for (f, p, t), n in expected.items()}
+
+
+CUSTOMER_TEXT = {"customer_name": "Customer Name", "company_name": "Registered Company Name",
+                 "rep_name": "Rep Name", "vat_number": "VAT Number",
+                 "company_cc": "Company CC/ Number"}
+CUSTOMER_DIGITS = {"telephone_number": "TelephoneNumber", "fax_number": "FaxNumber",
+                   "branch_code": "Branch Code", "bank_account": "Bank Account Number"}
+CUSTOMER_FLAGS = {"target_based": "Target Based", "tier_based": "Tier Based",
+                  "adhoc_based": "Adhoc Based", "is_group": "Group Yes or No"}
+NULL_WHEN_EMPTY = {"vat_number", "company_cc", "fax_number", "branch_code"}
+
+
+def clean_customer(row_cells: dict) -> dict:
+    out = {}
+    for name, header in CUSTOMER_TEXT.items():
+        c = row_cells.get(header)
+        text = EDGE.sub("", c[1]) if c is not None and c[0] == "s" else ""
+        out[name] = (text or None) if name in NULL_WHEN_EMPTY else text
+    for name, header in CUSTOMER_DIGITS.items():
+        c = row_cells.get(header)
+        digits = re.sub(r"[^0-9]", "", c[1]) if c is not None and c[0] == "s" else None
+        out[name] = (digits or None) if name in NULL_WHEN_EMPTY else digits
+    for name, header in CUSTOMER_FLAGS.items():
+        c = row_cells.get(header)
+        out[name] = c is not None and c[0] == "s" and c[1] == "Yes"
+    out["reason"] = ("no phone" if not out["telephone_number"] else
+                     "no account" if not out["bank_account"] else None)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_loader_matches_brute_force(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    cells = pd.read_parquet(os.path.join(root, "upload_cells.parquet"))
+    rows: dict = {}
+    for r in cells[cells.feed == "customers"].sort_values("col_no").itertuples(index=False):
+        key = (r.file_path, r.received_at.to_pydatetime(), int(r.row_no))
+        entry = rows.setdefault(key, {})
+        number = None if pd.isna(r.number_value) else r.number_value
+        flag = None if pd.isna(r.bool_value) else r.bool_value
+        value = {"s": r.text_value, "n": number, "b": flag}[r.kind]
+        if value is not None and r.header not in entry:
+            entry[r.header] = cell(r.kind, r.text_value, number, flag)
+    expected = {k: clean_customer(v) for k, v in rows.items()}
+    got = {(r.file_path, r.received_at, r.row_no): r
+           for r in ingest_reports.load_customer_workbooks(spark, root).collect()}
+    assert set(got) == set(expected)
+    for key, want in expected.items():
+        for c, v in want.items():
+            if c in got[key].asDict():
+                assert got[key][c] == v, (key, c, got[key][c], v)
+    accepted = sorted(r.customer_id for r in got.values() if r.reason is None)
+    assert len(set(accepted)) == len(accepted)
