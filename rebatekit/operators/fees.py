@@ -243,8 +243,9 @@ class FeeModel:
     def purchase_summary(self) -> DataFrame:
         """Eligible ledger lines summed by (period, buyer key, product key).
 
-        Computed once and checkpointed: every fee reads the stored summary, so
-        the ledger is scanned exactly once however many fees use it.
+        Computed once and stored in the checkpoint folder: every fee reads the
+        stored summary, so the ledger is scanned exactly once however many fees
+        use it.
         """
         def build() -> DataFrame:
             if self.inputs.summary is not None:
@@ -379,7 +380,8 @@ def dropped_fee_rows(rows: DataFrame) -> DataFrame:
             .withColumn("lost_fees", lost.cast(FEE_TYPE)))
 
 
-def restrict_customers(fees: DataFrame, accounts: DataFrame, customer_ids: DataFrame) -> DataFrame:
+def restrict_customers(fees: DataFrame, accounts: DataFrame,
+                       customer_ids: DataFrame) -> DataFrame:
     """Keep fee rows whose name matches an account among ``customer_ids`` (column customer_id).
 
     The restriction applies to output customers, never to lines, so a group
