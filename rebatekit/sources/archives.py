@@ -73,8 +73,10 @@ def export_invoice_archives(invoices: DataFrame, out_dir: str,
         if archive is not None:
             finish()
 
-    n = partitions or int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (invoices.select(archive_folder(F.col("rep_name")).alias("folder"),
-                            "invoice_number", "document")
-            .repartition(n, "folder").sortWithinPartitions("folder", "invoice_number"))
+    rows = invoices.select(archive_folder(F.col("rep_name")).alias("folder"),
+                           "invoice_number", "document")
+    # Without a fixed count adaptive execution sizes the partitions to the data;
+    # either way all rows of a folder land in one partition.
+    rows = rows.repartition(partitions, "folder") if partitions else rows.repartition("folder")
+    rows = rows.sortWithinPartitions("folder", "invoice_number")
     return rows.mapInPandas(write, MANIFEST_SCHEMA)

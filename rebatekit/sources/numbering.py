@@ -27,15 +27,15 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     ``order`` columns may carry ``asc_nulls_first()`` and similar. ``start`` may
     be a column expression of one value per DataFrame (for example a literal).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Rows equal on every order column may be numbered in any order; the input
     # position breaks such ties, so a run of identical rows (however large) is
     # spread over several range partitions instead of landing in one.
     # The input is stored once, tie-breaker included, so that range sampling
     # and the sort read the stored rows rather than evaluating the input (and
-    # rescanning its sources) twice.
+    # rescanning its sources) twice, and so that its size is known.
     tie = F.monotonically_increasing_id().alias("_tie")
     keyed = durable_checkpoint(df.select("*", tie), "numbering-input")
+    n = partitions or _partitions_for(keyed)
     full_order = [*order, F.col("_tie")]
     ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     fixed = durable_checkpoint(ranged.withColumn(_PID, F.spark_partition_id())
@@ -54,6 +54,22 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
             .drop(_PID, _LOCAL, "_offset", "_first", "_tie"))
 
 
+# Target size of one range partition of stored rows.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def _partitions_for(stored: DataFrame) -> int:
+    """Range partitions for stored rows: one per 128 MB, at most the shuffle partitions."""
+    spark = stored.sparkSession
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for name in stored.inputFiles():
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return max(1, min(limit, -(-total // PARTITION_BYTES)))
+
+
 def next_id(table: DataFrame, column: str) -> Column:
     """A scalar column: one above the table's largest ``column`` (1 when empty)."""
     return table.select(F.coalesce(F.max(column), F.lit(0)).cast("bigint") + 1).scalar()

@@ -13,19 +13,30 @@ from rebatekit.sources.numbering import number_rows
 
 def test_number_rows_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v")).repartition(5)
-    out = number_rows(df, [F.col("v")], start=11).collect()
+    out = number_rows(df, [F.col("v")], start=11, partitions=5).collect()
     assert sorted(r.position for r in out) == list(range(11, 1011))
     assert all(r.position == r.v + 11 for r in out)
 
 
 def test_number_rows_with_ties_and_nulls(spark):
     df = spark.createDataFrame([(1,), (None,), (1,), (0,)], "v int")
-    out = sorted((r.position, r.v) for r in number_rows(df, [F.col("v").asc_nulls_first()])
-                 .collect())
+    out = sorted((r.position, r.v) for r in
+                 number_rows(df, [F.col("v").asc_nulls_first()], partitions=3).collect())
     assert [p for p, _ in out] == [1, 2, 3, 4]
     assert [v for _, v in out] == [None, 0, 1, 1]
 
 
+def test_number_rows_spreads_a_run_of_identical_rows(spark):
+    df = spark.createDataFrame([(7,)] * 600 + [(1,), (9,)], "v int")
+    out = number_rows(df, [F.col("v")], partitions=4).collect()
+    assert sorted(r.position for r in out) == list(range(1, 603))
+    by_value = {}
+    for r in out:
+        by_value.setdefault(r.v, []).append(r.position)
+    assert by_value[1] == [1] and by_value[9] == [602]
+    assert sorted(by_value[7]) == list(range(2, 602))
+
+
 def test_update_last_change_wins_and_null_overwrites(spark):
     table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")],
                                   "id bigint, name string, note string")
