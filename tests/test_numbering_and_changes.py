@@ -35,6 +35,14 @@ def test_number_rows_spreads_a_run_of_identical_rows(spark):
         by_value.setdefault(r.v, []).append(r.position)
     assert by_value[1] == [1] and by_value[9] == [602]
     assert sorted(by_value[7]) == list(range(2, 602))
+    # The tie-breaker is what spreads the run: with it, the identical keys
+    # fall into several range partitions; without it, into one.
+    tied = df.select("v", F.monotonically_increasing_id().alias("t"))
+    spread = (tied.repartitionByRange(4, "v", "t").filter("v = 7")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    lumped = (tied.repartitionByRange(4, "v").filter("v = 7")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread > 1 and lumped == 1
 
 
 def test_update_last_change_wins_and_null_overwrites(spark):
