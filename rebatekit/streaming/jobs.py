@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.money import SALES_TYPE
 from ..functions.names import match_key
 from ..operators import approvals, ingest
-from ..operators.fees import FEE_COLUMNS, FeeInputs, FeeModel, keep_eligible
+from ..operators.fees import (FEE_COLUMNS, FeeInputs, FeeModel, attribution_map,
+                              keep_eligible)
 from ..sources.sheets import read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, SCHEMAS, STATUS_COLUMNS, Tables, work_path
 from ..sources.workbooks import BINARY_FILE_SCHEMA, decode_workbooks
@@ -37,26 +38,42 @@ def purchase_summary_stream(ledger_stream: DataFrame, wholesalers: DataFrame) ->
 
 def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
                      checkpoint: str, summary_log: str, totals_path: str):
-    """Start the fee-totals stream; returns the streaming query.
+    """Start the fee-totals stream; returns the stream writer.
 
     Each batch merges the changed summary keys into the previous summary
-    snapshot, stores the new snapshot and publishes the fee totals computed from
-    it under ``totals_path``.
+    snapshot and stores it. Fees are then recomputed only for the customers the
+    batch touched - every label a changed buyer counts for, from all summary
+    rows of the buyers behind those labels - and merged into the previous
+    totals snapshot, so fee work per batch follows the change, not the state.
     """
     stream = spark.readStream.schema(SCHEMAS["delivery_ledger"]).parquet(ledger_source)
     summary = purchase_summary_stream(stream, tables.wholesalers)
+    labels = attribution_map(tables.accounts, tables.links, tables.active).select(
+        "buyer_key", "customer_key").distinct()
+
+    def totals_for(current: DataFrame) -> DataFrame:
+        inputs = FeeInputs(ledger=tables.ledger, accounts=tables.accounts, links=tables.links,
+                           wholesalers=tables.wholesalers, targets=tables.targets,
+                           tiers=tables.tiers, rules=tables.rules, active=tables.active,
+                           summary=current)
+        return FeeModel(inputs).fee_totals().select("customer_key", *FEE_COLUMNS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         previous = state.read_snapshot(spark, summary_log, before=batch_id)
         merged = state.merge_snapshot(previous, batch, ["buyer_key", "product_key"])
         state.write_batch(merged, summary_log, batch_id)
         current = spark.read.parquet(state.batch_folder(summary_log, batch_id))
-        inputs = FeeInputs(ledger=tables.ledger, accounts=tables.accounts, links=tables.links,
-                           wholesalers=tables.wholesalers, targets=tables.targets,
-                           tiers=tables.tiers, rules=tables.rules, active=tables.active,
-                           summary=current)
-        totals = FeeModel(inputs).fee_totals().select(*FEE_COLUMNS)
-        state.write_batch(totals, totals_path, batch_id)
+        earlier = state.read_snapshot(spark, totals_path, before=batch_id)
+        if earlier is None:
+            state.write_batch(totals_for(current), totals_path, batch_id)
+            return
+        touched = labels.join(batch.select("buyer_key").distinct(), "buyer_key") \
+            .select("customer_key").distinct()
+        buyers = labels.join(touched, "customer_key").select("buyer_key").distinct()
+        fresh = totals_for(current.join(buyers, "buyer_key", "left_semi")) \
+            .join(touched, "customer_key", "left_semi")
+        kept = earlier.join(touched, "customer_key", "left_anti")
+        state.write_batch(kept.unionByName(fresh), totals_path, batch_id)
 
     return (summary.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint))
@@ -64,7 +81,7 @@ def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
 
 def current_fee_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The totals published by the latest batch."""
-    return state.read_snapshot(spark, totals_path)
+    return state.read_snapshot(spark, totals_path).select(*FEE_COLUMNS)
 
 
 def stream_fee_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -23,13 +23,15 @@ def test_fee_stream_equals_batch_with_late_parts_and_restart(spark, data_dir, fo
     small_dir = os.path.join(data_dir, folder)
     ledger = Tables(spark, small_dir).delivery_ledger
     source = os.path.join(scratch_dir, "ledger")
-    years = [r.y for r in ledger.select(F.year("transaction_date").alias("y")).distinct()
-             .orderBy(F.desc("y")).collect()]
+    quarter = F.concat(F.year("transaction_date"), F.lit("-"), F.quarter("transaction_date"))
+    parts = [r.q for r in ledger.select(quarter.alias("q")).distinct()
+             .orderBy(F.desc("q")).collect()]
     inputs = fee_reports.load_fee_inputs(spark, small_dir)
     base = os.path.join(scratch_dir, "run")
-    # Newest lines arrive first; older (late) lines arrive after a restart.
-    for i, year in enumerate(years):
-        ledger.filter(F.year("transaction_date") == year).write.parquet(f"{source}/part={i}")
+    # Newest lines arrive first, one quarter per batch; older (late) lines arrive
+    # after restarts, and every batch after the first updates totals incrementally.
+    for i, part in enumerate(parts):
+        ledger.filter(quarter == part).write.parquet(f"{source}/part={i}")
         writer = jobs.start_fee_totals(spark, source + "/*", inputs, base + "/cp",
                                        base + "/summary", base + "/totals")
         state.run_until_caught_up(writer)
