@@ -37,14 +37,16 @@ def purchase_summary_stream(ledger_stream: DataFrame, wholesalers: DataFrame) ->
 
 
 def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
-                     checkpoint: str, summary_log: str, totals_path: str):
+                     checkpoint: str, summary_log: str, totals_path: str,
+                     compact_every: int = 20):
     """Start the fee-totals stream; returns the stream writer.
 
-    Each batch merges the changed summary keys into the previous summary
-    snapshot and stores it. Fees are then recomputed only for the customers the
-    batch touched - every label a changed buyer counts for, from all summary
-    rows of the buyers behind those labels - and merged into the previous
-    totals snapshot, so fee work per batch follows the change, not the state.
+    Each batch records the changed summary keys as a delta (with a full summary
+    snapshot every ``compact_every`` batches). Fees are then recomputed only
+    for the customers the batch touched - every label a changed buyer counts
+    for, from all summary rows of the buyers behind those labels - and merged
+    into the previous totals snapshot, so fee work per batch follows the
+    change, not the state.
     """
     stream = spark.readStream.schema(SCHEMAS["delivery_ledger"]).parquet(ledger_source)
     summary = purchase_summary_stream(stream, tables.wholesalers)
@@ -58,11 +60,11 @@ def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
                            summary=current)
         return FeeModel(inputs).fee_totals().select("customer_key", *FEE_COLUMNS)
 
+    summary_state = state.CompactedState(spark, summary_log, ["buyer_key", "product_key"],
+                                         compact_every)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read_snapshot(spark, summary_log, before=batch_id)
-        merged = state.merge_snapshot(previous, batch, ["buyer_key", "product_key"])
-        state.write_batch(merged, summary_log, batch_id)
-        current = spark.read.parquet(state.batch_folder(summary_log, batch_id))
+        current = summary_state.record(batch, batch_id)
         earlier = state.read_snapshot(spark, totals_path, before=batch_id)
         if earlier is None:
             state.write_batch(totals_for(current), totals_path, batch_id)

@@ -6,10 +6,11 @@ batch that is replayed after a failure replaces its own output instead of
 adding to it; together with the query checkpoint this gives exactly-once
 results across stops and restarts.
 
-Keyed state is kept as a full snapshot per batch: batch N reads the snapshot
-of the batch before it (found by listing folders, not by scanning old data),
-replaces the keys it changed and writes snapshot N. The work of a batch is
-proportional to the state, never to the number of batches already run.
+Keyed state is kept either as a full snapshot per batch (batch N reads the
+snapshot before it, found by listing folders, replaces the keys it changed and
+writes snapshot N) or, for large state, as per-batch deltas compacted into a
+snapshot every few batches (:class:`CompactedState`). Either way the work of a
+batch never grows with the number of batches already run.
 """
 
 from __future__ import annotations
@@ -92,6 +93,53 @@ def merge_snapshot(previous: DataFrame | None, changed: DataFrame, key: list[str
     return kept.unionByName(changed.select(*previous.columns))
 
 
+def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
+    """For each key (NULL a value of its own), the row written by the latest batch."""
+    payload = [c for c in log.columns if c not in key and c != BATCH]
+    return (log.groupBy(*key).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("_row"))
+            .select(*key, "_row.*"))
+
+
+class CompactedState:
+    """Keyed state kept as per-batch deltas plus a full snapshot every few batches.
+
+    Batch N writes only the rows it changed (``deltas``) and, every
+    ``compact_every`` batches, a full snapshot (``snapshots``). The current
+    state is the latest snapshot before N merged with the newest row per key
+    among the deltas after it, so a batch writes work proportional to its
+    change, plus the state once per compaction.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str],
+                 compact_every: int = 20):
+        self.spark = spark
+        self.deltas = f"{path.rstrip('/')}/deltas"
+        self.snapshots = f"{path.rstrip('/')}/snapshots"
+        self.key = key
+        self.compact_every = compact_every
+
+    def record(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store batch ``batch_id``'s changed rows and return the current state."""
+        write_batch(changed, self.deltas, batch_id)
+        current = self.current(batch_id)
+        if batch_id % self.compact_every == 0:
+            write_batch(current, self.snapshots, batch_id)
+            current = self.spark.read.parquet(batch_folder(self.snapshots, batch_id))
+        return current
+
+    def current(self, upto: int) -> DataFrame:
+        """The state after batch ``upto``."""
+        base_ids = [i for i in batch_ids(self.spark, self.snapshots) if i < upto]
+        since = base_ids[-1] if base_ids else -1
+        deltas = [i for i in batch_ids(self.spark, self.deltas) if since < i <= upto]
+        log = (self.spark.read.option("basePath", self.deltas)
+               .parquet(*[batch_folder(self.deltas, i) for i in deltas]))
+        changes = latest_by_key(log, self.key)
+        base = (self.spark.read.parquet(batch_folder(self.snapshots, since))
+                if base_ids else None)
+        return merge_snapshot(base, changes, self.key)
+
+
 def run_until_caught_up(writer) -> None:
     """Start a stream that processes everything available now, then stops."""
     query = writer.trigger(availableNow=True).start()

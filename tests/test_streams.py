@@ -33,7 +33,7 @@ def test_fee_stream_equals_batch_with_late_parts_and_restart(spark, data_dir, fo
     for i, part in enumerate(parts):
         ledger.filter(quarter == part).write.parquet(f"{source}/part={i}")
         writer = jobs.start_fee_totals(spark, source + "/*", inputs, base + "/cp",
-                                       base + "/summary", base + "/totals")
+                                       base + "/summary", base + "/totals", compact_every=3)
         state.run_until_caught_up(writer)
     streamed = jobs.current_fee_totals(spark, base + "/totals")
     batch = fee_reports.fee_totals(spark, small_dir)
