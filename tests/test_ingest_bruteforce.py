@@ -224,3 +224,42 @@ def test_customer_loader_matches_brute_force(spark, data_dir, folder):
                 assert got[key][c] == v, (key, c, got[key][c], v)
     accepted = sorted(r.customer_id for r in got.values() if r.reason is None)
     assert len(set(accepted)) == len(accepted)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_loader_matches_brute_force(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    cells = pd.read_parquet(os.path.join(root, "upload_cells.parquet"))
+    stored_codes = set(pd.read_parquet(os.path.join(root, "catalogue.parquet"))["nappi_code"])
+    rows: dict = {}
+    for r in cells[cells.feed == "products"].sort_values("col_no").itertuples(index=False):
+        key = (r.file_path, r.received_at.to_pydatetime(), int(r.row_no))
+        entry = rows.setdefault(key, {})
+        number = None if pd.isna(r.number_value) else r.number_value
+        flag = None if pd.isna(r.bool_value) else r.bool_value
+        value = {"s": r.text_value, "n": number, "b": flag}[r.kind]
+        if value is not None and r.header not in entry:
+            entry[r.header] = cell(r.kind, r.text_value, number, flag)
+    expected, seen = {}, set()
+    for key in sorted(rows, key=lambda k: (k[1], k[0], k[2])):
+        c = rows[key]
+        fields = [c.get(h) for h in ("ProductName", "NappiCode", "PriceExclVAT", "Basket")]
+        price, bad = to_number(c.get("PriceExclVAT"), Decimal("0.01"))
+        code = c["NappiCode"][1] if c.get("NappiCode") else None
+        if not all(truthy(f) for f in fields):
+            reason = "missing field"
+        elif bad or price is None:
+            reason = "bad number"
+        elif code in stored_codes:
+            reason = "exists"
+        elif code in seen:
+            reason = "duplicate"
+        else:
+            reason = None
+        if reason in (None, "exists", "duplicate"):
+            seen.add(code)
+        expected[key] = (reason, truthy(c.get("IsBrandAProduct")),
+                         truthy(c.get("IsBrandBProduct")))
+    got = {(r.file_path, r.received_at, r.row_no): (r.reason, r.is_brand_a, r.is_brand_b)
+           for r in ingest_reports.load_product_workbooks(spark, root).collect()}
+    assert got == expected
