@@ -70,3 +70,40 @@ def test_workbook_stream(spark, scratch_dir):
     assert outcomes.count() == 5
     assert state.read_batches(spark, base + "/ledger").count() == 4
     assert state.read_batches(spark, base + "/quarantine").count() == 1
+
+
+def test_decode_rich_text_formulas_and_wide_columns(spark, scratch_dir):
+    import zipfile
+
+    from .xlsx_writer import MAIN, PKG, REL
+
+    folder = os.path.join(scratch_dir, "odd")
+    os.makedirs(folder)
+    strings = ('<si><t>Customer_Name</t></si><si><r><t>Rich </t></r><r><t>Name</t></r></si>'
+               '<si><t>Product</t></si>')
+    sheet = (f'<worksheet xmlns="{MAIN}"><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="AA1" t="s"><v>2</v></c>'
+             '<c r="AB1" t="inlineStr"><is><t>Flag</t></is></c></row>'
+             '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="AA2" t="str"><f>X</f><v>P7</v></c>'
+             '<c r="AB2" t="b"><v>0</v></c></row>'
+             '<row r="3"><c r="A3" t="e"><v>#N/A</v></c><c r="AA3"><f>1+1</f><v>2</v></c>'
+             '<c r="AB3" t="s"/></row>'
+             '</sheetData></worksheet>')
+    with zipfile.ZipFile(os.path.join(folder, "w.xlsx"), "w") as z:
+        z.writestr("xl/workbook.xml",
+                   f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   f'<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" '
+                   f'Target="/xl/worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
+    got = {(r.row_no, r.col_no): (r.header, r.kind, r.text_value, r.number_value, r.bool_value)
+           for r in read_workbooks(spark, folder, "sales").collect()}
+    assert got == {
+        (2, 1): ("Customer_Name", "s", "Rich Name", None, None),
+        (2, 27): ("Product", "s", "P7", None, None),
+        (2, 28): ("Flag", "b", None, None, False),
+        (3, 1): ("Customer_Name", "s", "#N/A", None, None),
+        (3, 27): ("Product", "n", None, 2.0, None),
+    }
