@@ -78,3 +78,28 @@ def test_stream_equals_batch_across_restart(spark, scratch_dir):
                                r.marketing_head_status, r.head_of_sales_status)
                 for r in batch.collect()}
     assert streamed == expected
+
+
+def test_recipients_fall_back_to_directory_then_placeholder(spark):
+    routed = spark.createDataFrame(
+        [(1, None, "Manager"), (1, 5, "BrandManager"), (1, 6, "MarketingHead"),
+         (1, 7, "HeadOfSales"), (1, 8, "finance")],
+        "request_id bigint, decision_id bigint, to_role string")
+    # Made-up addresses for the test.
+    directory = spark.createDataFrame(
+        [("BrandManager", "b2@corp.example"), ("BrandManager", "b1@corp.example"),
+         ("MarketingHead", "approver@example.com")], "role string, email string")
+    configured = {"Manager": "m@corp.example", "BrandManager": "approver@example.com",
+                  "MarketingHead": "", "HeadOfSales": None, "finance": "f@corp.example"}
+    got = {r.to_role: r.email for r in
+           approvals.resolve_approvers(routed, configured, directory).collect()}
+    assert got == {"Manager": "m@corp.example", "BrandManager": "b1@corp.example",
+                   "MarketingHead": "approver@example.com",
+                   "HeadOfSales": "approver@example.com", "finance": "f@corp.example"}
+    out = approvals.outbox(approvals.resolve_approvers(routed, configured, directory),
+                           "https://portal.example/", None).collect()
+    assert all(r.recipient != "f@corp.example" for r in out) and len(out) == 4
+    manager = [r for r in out if r.recipient == "m@corp.example"][0]
+    assert manager.approve_link == \
+        "https://portal.example/representatives/approval/1/Manager/approve"
+    assert manager.attachment == "request_1.pdf" and "1" in manager.subject
