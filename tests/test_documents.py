@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from rebatekit.operators import approvals, invoices
 from rebatekit.sources.tables import SCHEMAS
 
@@ -49,3 +51,24 @@ def test_request_html_escapes_and_defaults(spark):
     assert "2024-02-03" in html
     assert html.count("N/A") == 3
     assert html.count("Pending") == 2 and "Approved" in html
+
+
+def test_parties_survive_missing_company_and_repeat_names(spark):
+    fees = spark.createDataFrame([("Alpha", Decimal("10.000000"))],
+                                 "customer_name string, total_fees decimal(38,6)")
+    accounts = spark.createDataFrame(
+        [(1, "alpha "), (2, "ALPHA"), (3, "Beta")],
+        "customer_id bigint, customer_name string").select(
+        "customer_id", "customer_name",
+        *[F.lit(None).cast("string").alias(c) for c in ("trading_as", "physical_address", "telephone_number",
+                              "finance_contact", "finance_email", "vat_number", "rep_name")])
+    companies = spark.createDataFrame([(1, "One", None, None, None, None, None, "V1")],
+                                      SCHEMAS["company_profiles"])
+    missing = invoices.attach_parties(fees, accounts, companies, company_id=99).collect()
+    assert sorted(r.customer_id for r in missing) == [1, 2]
+    assert all(r.supplier_name_invoiced_from is None for r in missing)
+    present = invoices.attach_parties(fees, accounts, companies, company_id=1).collect()
+    assert {r.supplier_vat_number for r in present} == {"V1"}
+    empty = spark.createDataFrame([], SCHEMAS["company_profiles"])
+    fanout = invoices.attach_parties(fees, accounts, empty, company_id=None).collect()
+    assert len(fanout) == 2 and all(r.company_id is None for r in fanout)
