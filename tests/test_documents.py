@@ -60,8 +60,9 @@ def test_parties_survive_missing_company_and_repeat_names(spark):
         [(1, "alpha "), (2, "ALPHA"), (3, "Beta")],
         "customer_id bigint, customer_name string").select(
         "customer_id", "customer_name",
-        *[F.lit(None).cast("string").alias(c) for c in ("trading_as", "physical_address", "telephone_number",
-                              "finance_contact", "finance_email", "vat_number", "rep_name")])
+        *[F.lit(None).cast("string").alias(c)
+          for c in ("trading_as", "physical_address", "telephone_number", "finance_contact",
+                    "finance_email", "vat_number", "rep_name")])
     companies = spark.createDataFrame([(1, "One", None, None, None, None, None, "V1")],
                                       SCHEMAS["company_profiles"])
     missing = invoices.attach_parties(fees, accounts, companies, company_id=99).collect()
