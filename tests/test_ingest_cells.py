@@ -157,3 +157,51 @@ def test_product_merge_is_idempotent(spark, medium_dir, scratch_dir):
     again = ingest.clean_products(rows, merged)
     assert again.filter("reason is null").count() == 0
     assert merged.select("nappi_code").distinct().count() == merged.count()
+
+
+def feed_rows(spark, feed, cells, parent=None):
+    """cells: (row_no, col_no, header, kind, value) of one delivery of ``feed``."""
+    out = [(ARRIVED, f"{feed}.xlsx", feed, parent, row_no, col, header, kind,
+            value if kind == "s" else None, float(value) if kind == "n" else None,
+            value if kind == "b" else None) for row_no, col, header, kind, value in cells]
+    return read_sheet_rows(spark.createDataFrame(out, SCHEMAS["upload_cells"]))
+
+
+def test_member_wholesaler_rule_and_target_rules(spark):
+    members = by_row(ingest.clean_group_members(feed_rows(spark, "group_members", [
+        (2, 1, "Associate Customers", "s", " Store A "), (3, 1, "Associate Customers", "n", 0),
+        (4, 1, "Associate Customers", "n", 12), (5, 1, "Associate Customers", "b", False),
+        (6, 1, "Associate Customers", "s", "")], parent=5)))
+    assert members[2].member_name == " Store A " and members[2].parent_customer_id == 5
+    assert members[4].member_name == "12"
+    assert {members[i].reason for i in (3, 5, 6)} == {"dropped"}
+
+    existing = spark.createDataFrame([(40, "W", "Activated")], SCHEMAS["wholesalers"])
+    sellers = by_row(ingest.clean_wholesalers(feed_rows(spark, "wholesalers", [
+        (2, 1, "Supplier", "s", "Depot"), (2, 2, "Fees Status", "s", "whatever"),
+        (3, 1, "Supplier", "s", "Depot"), (3, 2, "Fees Status", "n", 0),
+        (4, 1, "Supplier", "n", 7), (4, 2, "Fees Status", "s", "Pending")]), existing))
+    assert (sellers[2].wholesaler_id, sellers[2].fees_status) == (41, "whatever")
+    assert sellers[3].reason == "dropped" and sellers[3].wholesaler_id is None
+    assert (sellers[4].wholesaler_name, sellers[4].wholesaler_id) == ("7", 42)
+
+    rules = spark.createDataFrame([], SCHEMAS["adhoc_rules"])
+    as_of = dt.datetime(2025, 1, 15)
+    got = by_row(ingest.clean_adhoc_rules(feed_rows(spark, "adhoc_rules", [
+        (2, 1, "Products Description", "s", "P1"), (2, 2, "Quantity to Qualify", "s", "0"),
+        (2, 3, "Data Fee", "n", 1.005),
+        (3, 1, "Products Description", "s", "P2"), (3, 2, "Quantity to Qualify", "n", 0),
+        (3, 3, "Data Fee", "n", 2),
+        (4, 1, "Products Description", "s", "P3"), (4, 2, "Quantity to Qualify", "s", "ten"),
+        (4, 3, "Data Fee", "n", 2)]), rules, as_of))
+    assert (got[2].quantity_to_qualify, got[2].data_fee, got[2].created_at) == \
+        (0, Decimal("1.01"), as_of)
+    assert got[2].id == 1
+    assert got[3].reason == "missing field" and got[4].reason == "bad number"
+
+    targets = spark.createDataFrame([(9, "X", None, None)], SCHEMAS["fee_targets"])
+    tg = by_row(ingest.clean_targets(feed_rows(spark, "targets", [
+        (2, 1, "Customer_Name", "s", "Alpha"), (2, 2, "Target", "n", 1000.5),
+        (2, 3, "DataFee", "s", "abc"), (3, 2, "Target", "s", "12")]), targets))
+    assert (tg[2].target, tg[2].data_fee, tg[2].id) == (Decimal("1000.50"), None, 10)
+    assert (tg[3].customer_name, tg[3].target, tg[3].id) == ("", Decimal("12.00"), 11)
