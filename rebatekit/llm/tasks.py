@@ -2,37 +2,32 @@
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters handled at once by a numpy kernel; a longer text forms a block of its own.
 BLOCK_CHARS = 1 << 20
+_PACKAGE_FILE = "rebatekit-package.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once a session, so that tasks can import it."""
     context = spark.sparkContext
-    if getattr(context, "_rebatekit_shipped", False):
+    if any(_PACKAGE_FILE in path for path in context.listFiles):
         return
     root = Path(__file__).resolve().parents[1]
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for path in sorted(root.rglob("*.py")):
-            archive.write(path, path.relative_to(root.parent))
-    # Spark copies the file at once; it need not be visible to the executors.
-    with tempfile.TemporaryDirectory() as folder:
-        name = os.path.join(folder, "rebatekit-package.zip")
-        Path(name).write_bytes(packed.getvalue())
-        context.addPyFile(name)
-    context._rebatekit_shipped = True
+    # The session serves the file from its own temporary folder until it ends.
+    path = Path(context._temp_dir) / _PACKAGE_FILE
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(root.rglob("*.py")):
+            archive.write(source, source.relative_to(root.parent))
+    context.addPyFile(str(path))
 
 
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -59,7 +54,7 @@ def map_batches(df: DataFrame, schema: str,
 
 def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts have about ``BLOCK_CHARS`` bytes together."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0).to_pylist()
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
     begin = held = 0
     for i, size in enumerate(sizes):
         if held and held + size > BLOCK_CHARS:
@@ -78,3 +73,21 @@ def texts_of(batch: pa.RecordBatch) -> list[str]:
 def fold_bucket(doc_id: str, buckets: int):
     """Column: crc32 of the id's decimal text modulo ``buckets``, which deals rows into folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets
+
+
+def text_function(schema: str, kernel: Callable[[list[str | None]], pa.Array]):
+    """A column function of one text column; ``kernel`` sees blocks of bounded size.
+
+    It leaves the DataFrame's other columns alone, whatever their names.
+    """
+    @F.arrow_udf(schema)
+    def column(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], ["text"])
+        parts = [kernel(block.column("text").to_pylist()) for block in text_blocks(batch)]
+        return pa.concat_arrays(parts) if parts else kernel([])
+
+    return column
+
+
+def fields(**columns: pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
