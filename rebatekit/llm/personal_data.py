@@ -55,7 +55,7 @@ def may_be_disguised(text: str) -> bool:
     return ("dot" in low and bool(_DOT_WORD.search(low))
             or any(c in low for c in "[({<") and bool(_BRACKETED_AT.search(low))
             or not text.isascii() and bool(_LOOKS.search(text))
-            or sum(map(low.count, DIGIT_WORDS)) >= 7)
+            or sum(map(DIGIT_WORDS.__contains__, low.replace("-", " ").split())) >= 5)
 
 
 def luhn(digits: str) -> bool:
