@@ -158,13 +158,13 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -
 
     ``ids_sha256`` is over the ids as little-endian 32-bit integers and
     ``decoded_sha256`` over the decoded text in UTF-8. With ``keep_ids`` the
-    columns ``ids`` and ``decoded`` follow. ``vocabulary`` must be readable on
+    column ``ids`` follows. ``vocabulary`` must be readable on
     every executor. A null or empty text has no tokens; other columns of
     ``docs`` are left out; rows with equal or null ids are encoded one by one.
     """
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     if keep_ids:
-        schema += ", ids array<int>, decoded string"
+        schema += ", ids array<int>"
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         coder = load(vocabulary)
@@ -178,7 +178,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -
             "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in decoded],
         }
         if keep_ids:
-            columns |= {"ids": pa.array(encoded, pa.list_(pa.int32())), "decoded": decoded}
+            columns["ids"] = pa.array(encoded, pa.list_(pa.int32()))
         yield pa.RecordBatch.from_pydict(columns)
 
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
