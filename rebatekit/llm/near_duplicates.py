@@ -33,9 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 40 bands of 8 slots: texts of similarity 0.8 share a band with probability 0.9993.
 BANDS, BAND_SLOTS = 40, 8
-SLOTS = BANDS * BAND_SLOTS
-#: Signatures of a linked pair agree in at least this share of slots (0.8 less 4.5 deviations).
-LIKELY = 0.7
+#: Slots of a signature; those beyond the bands sharpen the estimate of similarity.
+SLOTS = 640
+#: Signatures of a linked pair agree in at least this share of slots (0.8 less 4.4 deviations).
+LIKELY = 0.73
 #: Texts of one band compared with each other at once.
 CELL_TEXTS = 512
 
@@ -125,7 +126,8 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, bounds: np.ndarray) ->
 def _sign(texts: list[str | None]) -> pa.Array:
     shingles, counts, bounds, identity = bags([text or "" for text in texts])
     signed = signatures(shingles, counts, bounds)
-    bands = segments.mix(signed + _APART[1:SLOTS + 1]).reshape(len(texts), BANDS, BAND_SLOTS).sum(2, np.uint64)
+    banded = signed[:, :BANDS * BAND_SLOTS]
+    bands = segments.mix(banded + _APART[1:banded.shape[1] + 1]).reshape(len(texts), BANDS, BAND_SLOTS).sum(2, np.uint64)
     worded = np.diff(bounds) > 0
     return tasks.fields(
         content=pa.array(identity.view(np.int64), mask=np.array([t is None for t in texts], bool)),
@@ -149,14 +151,9 @@ def _similarity(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(np.hstack(found).astype(float), pa.float64())
 
 
-def _verified(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of contents ``a, b`` whose texts are similar enough."""
     similarity = F.arrow_udf(_similarity, "double")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    # Copies of one text collapse before they are shuffled.
-    texts = signed.select("content", F.col("doc.text").alias("text")).join(
-        nodes, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
-    texts = durable_checkpoint(texts, "candidate-texts")
     joined = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
               .withColumn("similarity", similarity("text_a", "text_b")))
     return durable_checkpoint(
@@ -223,20 +220,26 @@ def group_documents(docs: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = durable_checkpoint(keyed.join(sizes, "key"), "shared-bands")
 
-    weight = shared.groupBy("content").agg(F.sum("texts").alias("weight"))
+    weight = durable_checkpoint(
+        shared.groupBy("content").agg(F.sum("texts").alias("weight")), "candidate-weights")
+    # One text for each candidate; copies collapse before they are shuffled.
+    texts = durable_checkpoint(
+        signed.select("content", F.col("doc.text").cast("string").alias("text"))
+        .join(weight, "content", "left_semi").groupBy("content")
+        .agg(F.first("text").alias("text")), "candidate-texts")
     centres = shared.join(weight, "content").groupBy("key").agg(
         F.max(F.struct("weight", "content")).getField("content").alias("centre"))
     star = durable_checkpoint(
         shared.join(centres, "key").where("content <> centre")
         .select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b"))
         .distinct(), "candidates")
-    links = _verified(star, signed)
+    links = _verified(star, texts)
     groups = durable_checkpoint(connected_components(links), "groups")
 
     between = durable_checkpoint(
         _pairs_between_groups(shared, nodes, groups).join(star, ["a", "b"], "left_anti"),
         "candidates")
-    more = _verified(between, signed)
+    more = _verified(between, texts)
     groups = durable_checkpoint(connected_components(links.union(more)), "groups")
     return signed.select("doc", "content").join(
         groups.select(F.col("node").alias("content"), "component"), "content", "left").select(
