@@ -161,7 +161,10 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one cell's two sides, in different groups, whose signatures mostly agree."""
+    """Pairs of one cell's two sides, in different groups, whose signatures mostly agree.
+
+    Texts may share several bands; the first of them reports the pair.
+    """
     for batch in batches:
         found = [np.zeros((0, 2), np.int64)]
         for row in range(batch.num_rows):
@@ -169,11 +172,14 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             node, group, side = (members.field(k).to_numpy() for k in ("content", "group", "side"))
             codes = np.frombuffer(b"".join(members.field("codes").to_pylist()),
                                   np.uint8).reshape(-1, SLOTS)
+            bands = members.field("bands").values.to_numpy().reshape(-1, BANDS)
+            key = batch.column("key")[row].as_py()
             right = np.flatnonzero(side == 1) if side.any() else np.arange(len(node))
             left = np.flatnonzero(side == 0)
             for i in left:
                 other = right[(group[right] != group[i]) & (node[right] != node[i])]
                 near = other[(codes[other] == codes[i]).mean(axis=1) >= LIKELY]
+                near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == key]
                 found.append(np.column_stack((np.minimum(node[near], node[i]),
                                               np.maximum(node[near], node[i]))))
         pairs = np.unique(np.concatenate(found), axis=0)
@@ -195,9 +201,9 @@ def _pairs_between_groups(shared: DataFrame, nodes: DataFrame, groups: DataFrame
              .select("key", "content", "group", F.least("part", "other").alias("x"),
                      F.greatest("part", "other").alias("y"),
                      (F.col("part") > F.col("other")).cast("int").alias("side")))
-    cells = dealt.join(nodes.select("content", "codes"), "content").groupBy("key", "x", "y").agg(
-        F.collect_list(F.struct("content", "group", "side", "codes")).alias("members"))
-    return cells.select("members").mapInArrow(_likely_pairs, "a long, b long").distinct()
+    cells = dealt.join(nodes, "content").groupBy("key", "x", "y").agg(
+        F.collect_list(F.struct("content", "group", "side", "codes", "bands")).alias("members"))
+    return cells.select("key", "members").mapInArrow(_likely_pairs, "a long, b long").distinct()
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -255,7 +261,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
         group_documents(docs).withColumn("row", F.monotonically_increasing_id()), "grouped")
     order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row"))
     first = rows.where("group is not null").groupBy("group").agg(F.min_by("row", order).alias("row"))
-    kept = rows.join(first.select("row"), "row", "left_semi").union(rows.where("group is null"))
+    kept = rows.join(first.select("row"), "row", "left_semi").select("doc").union(
+        rows.where("group is null").select("doc"))
     return kept.select("doc.*")
 
 
