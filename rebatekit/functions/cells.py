@@ -20,6 +20,8 @@ from .text import strip_edges
 CELL_TYPE = "struct<kind:string,value:string>"
 # Days between the spreadsheet epoch (1899-12-30) and 1970-01-01.
 SERIAL_EPOCH_OFFSET = 25569
+# 9999-12-31, the last date of a spreadsheet.
+LAST_SERIAL = 2958465
 # Text date layouts accepted on upload, tried in this order.
 DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy", "yyyy/M/d", "d MMM yyyy"]
 
@@ -89,21 +91,23 @@ def digits_only(cell: Column) -> Column:
 
 def cell_decimal(cell: Column, dtype: str) -> Column:
     """A number cell or numeric text as a decimal, rounded half-up; NULL if it does not convert."""
-    text = F.when(kind(cell).isin("n", "s"), strip_edges(value(cell)))
-    return text.try_cast("decimal(38,10)").try_cast(dtype)
+    return F.when(kind(cell).isin("n", "s"), strip_edges(value(cell))).try_cast(dtype)
 
 
 def cell_int(cell: Column) -> Column:
     """A number cell or numeric text as an INT, fractions truncated; NULL if not convertible."""
-    return cell_decimal(cell, "decimal(38,10)").try_cast("int")
+    return cell_decimal(cell, "decimal(38,18)").try_cast("int")
 
 
 
 
 def serial_date(number: Column) -> Column:
-    """Spreadsheet serial day number to a date, dropping any time fraction."""
-    return F.date_add(F.lit("1970-01-01").cast("date"),
-                      F.floor(number - F.lit(SERIAL_EPOCH_OFFSET)).cast("int"))
+    """Spreadsheet serial day number to a date, dropping any time fraction.
+
+    Numbers past the last day a spreadsheet can show are no dates and give NULL.
+    """
+    days = F.when(F.abs(number) <= LAST_SERIAL, F.floor(number - SERIAL_EPOCH_OFFSET))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
 
 
 def cell_date(cell: Column) -> Column:

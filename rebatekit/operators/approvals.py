@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ..functions.text import html_text
 from ..sources.numbering import next_id, number_rows
 from ..sources.tables import FUND_REQUEST_FIELDS, STATUS_COLUMNS
-from .sizing import broadcast_if_small
 
 # The approval roles in order, with the status column each one sets.
 ROLE_STATUS = {
@@ -151,7 +150,7 @@ def resolve_approvers(routed: DataFrame, configured: dict[str, str | None],
     if directory is not None:
         firsts = (directory.filter(_usable(F.col("email")).isNotNull())
                   .groupBy(F.col("role").alias("to_role")).agg(F.min("email").alias("_dir")))
-        resolved = resolved.join(broadcast_if_small(firsts), "to_role", "left")
+        resolved = resolved.join(firsts, "to_role", "left")
         fallback = F.col("_dir")
     email = F.coalesce(_usable(F.col("configured")), fallback, F.lit(PLACEHOLDER_EMAIL))
     return resolved.withColumn("email", email)

@@ -28,7 +28,6 @@ from ..functions import cells
 from ..functions.names import match_key
 from ..sources.numbering import next_id, number_rows
 from ..sources.tables import CUSTOMER_FLAGS, CUSTOMER_TEXT_FIELDS
-from .sizing import broadcast_if_small
 
 _MATCHED = "_matched"
 CUSTOMER_FLAG_FIELDS = CUSTOMER_FLAGS
@@ -53,7 +52,7 @@ def apply_update(table: DataFrame, changes: DataFrame, key: list[str], fields: l
     latest = latest_changes(changes.select(*key, *fields, *([seq] if seq else [])), key, seq)
     renamed = latest.select(*key, *[F.col(f).alias(f"_new_{f}") for f in fields],
                             F.lit(True).alias(_MATCHED))
-    joined = table.join(broadcast_if_small(renamed), key, "left")
+    joined = table.join(renamed, key, "left")
     hit = F.coalesce(F.col(_MATCHED), F.lit(False))
     out = []
     for c in table.columns:
@@ -68,7 +67,7 @@ def apply_update(table: DataFrame, changes: DataFrame, key: list[str], fields: l
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose key is not listed (repeated requests are harmless)."""
-    return table.join(broadcast_if_small(keys.select(*key).distinct()), key, "left_anti")
+    return table.join(keys.select(*key).distinct(), key, "left_anti")
 
 
 def insert_rows(table: DataFrame, rows: DataFrame, id_column: str, order: list) -> DataFrame:
@@ -112,7 +111,7 @@ def set_customer_flags(accounts: DataFrame, changes: DataFrame) -> tuple[DataFra
               .agg(F.max_by(F.struct("value"), F.col("seq"))))
     renamed = latest.select("customer_id", *[F.col(f).alias(f"_set_{f}")
                                              for f in CUSTOMER_FLAG_FIELDS])
-    joined = accounts.join(broadcast_if_small(renamed), "customer_id", "left")
+    joined = accounts.join(renamed, "customer_id", "left")
     out = []
     for c in accounts.columns:
         if c in CUSTOMER_FLAG_FIELDS:
@@ -172,7 +171,7 @@ def rename_members(links: DataFrame, renames: DataFrame) -> tuple[DataFrame, Dat
                .select("parent_customer_id", F.col("old_name").alias("member_name"),
                        F.col("new_name")))
     latest = latest_changes(changes, ["parent_customer_id", "member_name"], seq=None)
-    joined = links.join(broadcast_if_small(latest), ["parent_customer_id", "member_name"], "left")
+    joined = links.join(latest, ["parent_customer_id", "member_name"], "left")
     out = joined.select("parent_customer_id",
                         F.coalesce(F.col("new_name"), F.col("member_name")).alias("member_name"))
     return out, rejected
@@ -211,7 +210,7 @@ def check_new_products(catalogue: DataFrame, candidates: DataFrame, order: list[
     stored = catalogue.select(F.col("nappi_code").alias("_stored_code")).distinct()
     checked = (candidates
                .withColumn("_shape", F.when(any_null, "null").when(too_long, "too long"))
-               .join(broadcast_if_small(stored),
+               .join(stored,
                      F.col("nappi_code") == F.col("_stored_code"), "left"))
     valid = checked.filter(F.col("_shape").isNull() & F.col("nappi_code").isNotNull())
     first = valid.groupBy("nappi_code").agg(F.min(F.struct(*order)).alias("_first"))
@@ -313,7 +312,7 @@ def update_adhoc_rules(rules: DataFrame, edits: DataFrame, as_of: dt.datetime) -
                                          "data_fee", "seq"), ["id"], "seq")
     renamed = latest.select("id", *[F.col(c).alias(f"_new_{c}") for c in
                                     ("form", "product", "quantity_to_qualify", "data_fee")])
-    joined = rules.join(broadcast_if_small(renamed), "id", "left")
+    joined = rules.join(renamed, "id", "left")
     form = F.col("_new_form")
     is_a, is_b = F.coalesce(form == "A", F.lit(False)), F.coalesce(form == "B", F.lit(False))
     return joined.select(

@@ -33,14 +33,11 @@ from pyspark.sql import functions as F
 from ..functions.money import FEE_TYPE, SALES_TYPE, percent_of
 from ..functions.names import is_true, match_key
 from ..sources.tables import durable_checkpoint
-from .sizing import NAME_MAP_ROWS, SMALL_DIMENSION_ROWS, broadcast_if_small
 
 def zero_fee() -> Column:
     return F.lit(0).cast(FEE_TYPE)
 
 EXCLUDED_STATUS = "not activated"
-# Exclusion lists up to this many rows are broadcast into a null-aware anti join.
-EXCLUSION_LIST_ROWS = SMALL_DIMENSION_ROWS
 
 
 @dataclass(frozen=True)
@@ -109,18 +106,19 @@ def attribution_map(accounts: DataFrame, links: DataFrame,
 
     One row per active account (its own name) and one per group membership
     (the parent's name), so repeated accounts or links repeat rows. ``active``
-    overrides the active accounts (after deduplication, for example). Labels
-    are given as ``customer_key`` with the accounts' canonical spelling, so that
-    names can be grouping keys rather than aggregated strings.
+    overrides the active accounts (after deduplication, for example). ``label``
+    is the account's own name. Totals use ``customer_key`` and one spelling for
+    each key, so that names can be grouping keys rather than aggregated strings.
     """
     active = active_customers(accounts) if active is None else active
     direct = active.select(
         match_key("customer_name").alias("buyer_key"),
         match_key("customer_name").alias("customer_key"),
-        F.lit("direct").alias("source"))
+        F.col("customer_name").alias("label"), F.lit("direct").alias("source"))
     grouped = expand_groups(accounts, links).select(
         match_key("member_name").alias("buyer_key"),
-        match_key("parent_name").alias("customer_key"), F.lit("group").alias("source"))
+        match_key("parent_name").alias("customer_key"),
+        F.col("parent_name").alias("label"), F.lit("group").alias("source"))
     labels = direct.unionByName(grouped).filter(
         F.col("buyer_key").isNotNull() & F.col("customer_key").isNotNull())
     return (labels.join(canonical_names(accounts), "customer_key")
@@ -133,36 +131,14 @@ def excluded_suppliers(wholesalers: DataFrame) -> DataFrame:
         match_key("wholesaler_name").alias("excluded_key"))
 
 
-def eligible_filter(wholesalers: DataFrame) -> Column:
-    """``supplier NOT IN (excluded)`` with SQL NULL rules, as a null-aware anti join.
-
-    An empty list keeps every line; a NULL name in the list keeps none; a NULL
-    supplier is kept only when the list is empty. Spark runs this as a
-    broadcast null-aware anti join, so it is for exclusion lists under the
-    broadcast bound; :func:`keep_eligible` handles any size.
-    """
-    excluded = F.broadcast(excluded_suppliers(wholesalers))
-    return ~match_key("supplier").isin(excluded)
-
-
 def keep_eligible(lines: DataFrame, wholesalers: DataFrame) -> DataFrame:
-    """Lines whose supplier is not excluded, with ``NOT IN`` NULL rules, at any list size.
+    """Lines whose supplier is not excluded, with the NULL rules of SQL's ``NOT IN``.
 
-    A small list (checked) is broadcast into a null-aware anti join. A larger
-    one is matched with an ordinary hash anti join on the name key, which Spark
-    may shuffle, and the two NULL rules become scalar subqueries: an empty list
-    keeps everything, a NULL name in the list keeps nothing.
+    An empty list keeps every line, a NULL name in it keeps none, and only an
+    empty one keeps a NULL supplier. Spark runs this as a null-aware anti join
+    against the wholesalers, a table of fixed size.
     """
-    excluded = excluded_suppliers(wholesalers)
-    if excluded.limit(EXCLUSION_LIST_ROWS + 1).count() <= EXCLUSION_LIST_ROWS:
-        return lines.filter(eligible_filter(wholesalers))
-    listed = excluded.select(F.count(F.lit(1)).alias("n")).scalar()
-    has_null = excluded.select(
-        F.max(F.col("excluded_key").isNull().cast("int")).alias("n")).scalar()
-    keys = excluded.filter(F.col("excluded_key").isNotNull()).distinct()
-    kept = lines.join(keys, match_key("supplier") == keys.excluded_key, "left_anti")
-    return kept.filter((listed == 0) | ((F.coalesce(has_null, F.lit(0)) == 0)
-                                        & F.col("supplier").isNotNull()))
+    return lines.filter(~match_key("supplier").isin(excluded_suppliers(wholesalers)))
 
 
 # --------------------------------------------------------------------------
@@ -170,9 +146,10 @@ def keep_eligible(lines: DataFrame, wholesalers: DataFrame) -> DataFrame:
 
 
 def attribute_sales(ledger: DataFrame, accounts: DataFrame, links: DataFrame) -> DataFrame:
-    """Each delivery line once per customer label it counts for, with its source."""
-    amap = broadcast_if_small(attribution_map(accounts, links)
-                              .select("buyer_key", "customer_name", "source"), NAME_MAP_ROWS)
+    """Each delivery line once per account it counts for, with that account's name and the source."""
+    # Stored, the map has a known size, by which Spark decides how to join it.
+    amap = durable_checkpoint(attribution_map(accounts, links).select(
+        "buyer_key", F.col("label").alias("customer_name"), "source"), "name-map")
     lines = ledger.select("customer_name", "product", "supplier", "delivered_qty",
                           "line_total", "transaction_date")
     return (lines.withColumnRenamed("customer_name", "buyer_name")
@@ -243,6 +220,8 @@ class FeeModel:
     def purchase_summary(self) -> DataFrame:
         """Eligible ledger lines summed by (period, buyer key, product key).
 
+        Products that no rule names pay nothing of their own; they share the
+        NULL key, which keeps the summary small.
         Computed once and stored in the checkpoint folder: every fee reads the
         stored summary, so the ledger is scanned exactly once however many fees
         use it.
@@ -261,9 +240,14 @@ class FeeModel:
             ledger = ledger.filter(F.col("transaction_date") <= F.lit(self.end).cast("date"))
         ledger = keep_eligible(ledger, self.inputs.wholesalers)
         keys = [c.alias(n) for n, c in self.period_columns.items()]
+        if self.inputs.rules is None:
+            ledger = ledger.withColumn("product_key", F.lit(None).cast("string"))
+        else:
+            named = self.inputs.rules.select(match_key("product").alias("product_key")).where(
+                "product_key is not null").distinct()
+            ledger = ledger.join(named, match_key("product") == named.product_key, "left")
         return ledger.groupBy(
-            *keys, match_key("customer_name").alias("buyer_key"),
-            match_key("product").alias("product_key"),
+            *keys, match_key("customer_name").alias("buyer_key"), "product_key",
         ).agg(F.sum("delivered_qty").alias("quantity"), F.sum("line_total").alias("value"))
 
     def attributed_summary(self) -> DataFrame:
@@ -271,10 +255,10 @@ class FeeModel:
         return self._once("attributed", self._attributed_summary)
 
     def _attributed_summary(self) -> DataFrame:
-        amap = broadcast_if_small(
+        amap = durable_checkpoint(
             attribution_map(self.inputs.accounts, self.inputs.links,
                             self.inputs.active_accounts())
-            .select("buyer_key", "customer_key", "customer_name"), NAME_MAP_ROWS)
+            .select("buyer_key", "customer_key", "customer_name"), "name-map")
         return self.purchase_summary().join(amap, "buyer_key")
 
     def customer_sales(self) -> DataFrame:
@@ -302,11 +286,9 @@ class FeeModel:
     def tier_fees(self) -> DataFrame:
         sales = self.customer_sales()
         flags = self._active().select("customer_key", "tier_based").distinct()
-        ladder = self.inputs.tiers.select("minimum_purchase", "tier_percentage")
-        if ladder.limit(SMALL_DIMENSION_ROWS + 1).count() > SMALL_DIMENSION_ROWS:
-            raise ValueError("the tier ladder is matched by a broadcast range join and must "
-                             f"stay under {SMALL_DIMENSION_ROWS} rows")
-        ladder = F.broadcast(ladder)
+        # One row for each percentage, of which DECIMAL(5,2) has under 200,000.
+        ladder = F.broadcast(self.inputs.tiers.groupBy("tier_percentage").agg(
+            F.min("minimum_purchase").alias("minimum_purchase")))
         per_flag = sales.join(flags, "customer_key")
         reached = per_flag.join(ladder, per_flag.total_sales >= ladder.minimum_purchase, "left")
         best = reached.groupBy(*self.period, "customer_key", "customer_name", "tier_based",
@@ -321,8 +303,8 @@ class FeeModel:
         per_product = (self.attributed_summary()
                        .groupBy(*self.period, "customer_key", "customer_name", "product_key")
                        .agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value")))
-        rules = broadcast_if_small(self.inputs.rules.select(
-            match_key("product").alias("rule_product_key"), "quantity_to_qualify", "data_fee"))
+        rules = self.inputs.rules.select(
+            match_key("product").alias("rule_product_key"), "quantity_to_qualify", "data_fee")
         active = self._active().select("customer_key", "adhoc_based")
         matched = (per_product.join(rules, per_product.product_key == rules.rule_product_key,
                                     "left")

@@ -23,7 +23,6 @@ from ..functions.text import strip_edges
 from ..sources.numbering import next_id, number_rows
 from ..sources.sheets import ROW_ORDER, SHEET_ROW, field
 from ..sources.tables import CUSTOMER_TEXT_FIELDS, LEDGER_COLUMNS
-from .sizing import broadcast_if_small
 
 ROW_ID = ["file_path", "received_at", "row_no"]
 
@@ -244,7 +243,7 @@ def clean_products(rows: DataFrame, catalogue: DataFrame,
     """
     cands = product_candidates(rows)
     stored = catalogue.select(F.col("nappi_code").alias("_stored")).distinct()
-    joined = cands.join(broadcast_if_small(stored),
+    joined = cands.join(stored,
                         F.col("nappi_code") == F.col("_stored"), "left")
     first = earliest_per_key(joined.filter(F.col("reason").isNull()), "nappi_code")
     marked = joined.join(first, "nappi_code", "left")

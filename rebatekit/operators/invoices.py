@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.money import FEE_TYPE, VAT_RATE, money_text, round_cents
 from ..functions.names import match_key
 from ..functions.text import html_escape, html_text
-from .sizing import broadcast_if_small
 
 COMPANY_FIELDS = {
     "registered_company_name": "supplier_name_invoiced_from",
@@ -60,7 +59,7 @@ def with_company(fees: DataFrame, companies: DataFrame, company_id: int | None =
                         for src, dst in COMPANY_FIELDS.items()]
         return fees.select("*", F.lit(company_id).cast("bigint").alias("company_id"),
                            *company_cols)
-    comp = broadcast_if_small(companies.select(
+    comp = (companies.select(
         "company_id", *[F.col(s).alias(d) for s, d in COMPANY_FIELDS.items()]))
     return fees.join(comp, F.lit(True), "left")
 

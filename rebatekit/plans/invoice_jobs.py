@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import invoices as inv
 from ..operators.approvals import fetch_documents
+from ..operators.fees import restrict_customers
 from ..sources.archives import export_invoice_archives
 from ..sources.numbering import next_id, number_rows
 from ..sources.tables import (SCHEMAS, Tables, append_rows, ensure_table, materialize,
@@ -24,17 +25,21 @@ LEDGER_COLUMNS = [f.name for f in SCHEMAS["invoices"].fields]
 
 
 def generate_invoices(spark: SparkSession, root: str, ledger_path: str, start, end,
-                      as_of: dt.datetime, company_id: int | None = 1
-                      ) -> tuple[DataFrame, DataFrame]:
+                      as_of: dt.datetime, company_id: int | None = 1,
+                      customer_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Issue one invoice per customer with a positive fee for the period; append to the ledger.
 
-    Returns (invoices added by this run, customers rejected for several fee rows).
+    ``customer_ids`` (column ``customer_id``) restricts billing to chosen customers.
+    Returns (invoices added by this run, customers rejected for several fee
+    rows); the latter are also appended to the table ``<ledger_path>-rejected``.
     The ledger is created if missing; each invoice stores its rendered document.
     """
     t = Tables(spark, root)
     ensure_table(spark, ledger_path, SCHEMAS["invoices"])
     ledger = spark.read.schema(SCHEMAS["invoices"]).parquet(ledger_path)
     fees = fee_model(spark, root, start=start, end=end).fee_totals()
+    if customer_ids is not None:
+        fees = restrict_customers(fees, t.accounts, customer_ids)
     candidates, rejected = inv.invoice_candidates(fees, t.accounts, as_of)
     fresh = candidates.join(ledger.select("invoice_number"), "invoice_number", "left_anti")
     billed = inv.with_company(fresh, t.company_profiles, company_id).join(
@@ -48,6 +53,8 @@ def generate_invoices(spark: SparkSession, root: str, ledger_path: str, start, e
         F.encode("html", "UTF-8").alias("document"))
     staged = materialize(batch, work_path(spark, "invoices-batch"))
     append_rows(staged, ledger_path)
+    rejected = materialize(rejected, work_path(spark, "invoices-rejected"))
+    append_rows(rejected, ledger_path.rstrip("/") + "-rejected")
     return staged, rejected
 
 

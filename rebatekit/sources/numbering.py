@@ -59,15 +59,14 @@ PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def _partitions_for(stored: DataFrame) -> int:
-    """Range partitions for stored rows: one per 128 MB, at most the shuffle partitions."""
+    """Range partitions for rows stored in one folder: one for each 128 MB."""
+    files = stored.inputFiles()
+    if not files:
+        return 1
     spark = stored.sparkSession
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for name in stored.inputFiles():
-        path = spark._jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return max(1, min(limit, -(-total // PARTITION_BYTES)))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return max(1, -(-store.getContentSummary(folder).getLength() // PARTITION_BYTES))
 
 
 def next_id(table: DataFrame, column: str) -> Column:

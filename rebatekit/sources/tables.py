@@ -7,7 +7,6 @@ depends on schema inference and column pruning reaches the scan.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,12 +104,11 @@ STATUS_COLUMNS = [
 ]
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
-    single = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(single):
-        return single
-    return f"{root.rstrip('/')}/{name}"
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``: ``name`` if only that exists, else ``name.parquet``."""
+    folder = f"{root.rstrip('/')}/{name}"
+    single = f"{folder}.parquet"
+    return folder if table_exists(spark, folder) and not table_exists(spark, single) else single
 
 
 def read_table(spark: SparkSession, root: str, name: str,
@@ -119,7 +117,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(spark, root, name))
     return df.select(*columns) if columns else df
 
 
@@ -172,7 +170,7 @@ def read_table_columns(spark: SparkSession, root: str, name: str, columns: list[
 
     An existing table is never altered. Only the declared tables can be created.
     """
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if not table_exists(spark, path):
         if name not in SCHEMAS:
             raise ValueError(f"no schema is declared for table {name!r}")

@@ -16,7 +16,7 @@ from ..functions.names import match_key
 from ..operators import approvals, ingest
 from ..operators.fees import (FEE_COLUMNS, FeeInputs, FeeModel, attribution_map,
                               keep_eligible)
-from ..sources.sheets import read_sheet_rows
+from ..sources.sheets import DELIVERY, SHEET_ROW, read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, SCHEMAS, STATUS_COLUMNS, Tables, work_path
 from ..sources.workbooks import BINARY_FILE_SCHEMA, decode_workbooks
 from . import state
@@ -93,7 +93,7 @@ def stream_fee_totals(spark: SparkSession, root: str) -> DataFrame:
                        wholesalers=t.wholesalers, targets=t.fee_targets, tiers=t.fee_tiers,
                        rules=t.adhoc_rules)
     base = work_path(spark, "stream-fee-totals")
-    writer = start_fee_totals(spark, state.stream_path(root, "delivery_ledger"), inputs,
+    writer = start_fee_totals(spark, state.stream_path(spark, root, "delivery_ledger"), inputs,
                               f"{base}/checkpoint", f"{base}/summary", f"{base}/totals")
     state.run_until_caught_up(writer)
     return current_fee_totals(spark, f"{base}/totals")
@@ -108,23 +108,33 @@ def start_sales_loader(spark: SparkSession, cells_stream: DataFrame, checkpoint:
                        taken_path: str | None = None):
     """Load a stream of sales cell records into the ledger; returns the stream writer.
 
-    Cells arrive in received_at order, a delivery's cells together. A file path
-    is taken once, at its earliest delivery. The taken paths are a snapshot per
-    batch (``taken_path``), so restarts remember them and a batch reads only
-    the snapshot before it.
+    Deliveries arrive in received_at order. A file path is taken once, at its
+    earliest delivery; the taken paths are a snapshot per batch (``taken_path``),
+    so restarts remember them. A taken delivery's cells may come in several
+    batches: they are kept beside the outcomes, and a sheet row that gains cells is
+    cleaned again. Its newest outcome counts (:func:`current_outcomes`).
     """
     stream = cells_stream.filter(F.col("feed") == "sales")
     taken_path = taken_path or outcomes_path.rstrip("/") + "-taken"
+    cells_path = outcomes_path.rstrip("/") + "-cells"
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        # Stored first, so that the source is read and decoded once.
+        state.write_batch(arrived, cells_path, batch_id)
+        batch = spark.read.schema(arrived.schema).parquet(state.batch_folder(cells_path, batch_id))
         deliveries = batch.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
         before = state.read_snapshot(spark, taken_path, before=batch_id)
         if before is not None:
             deliveries = deliveries.join(before.select("file_path"), "file_path", "left_anti")
-        state.write_batch(deliveries if before is None else
-                          before.unionByName(deliveries.select(*before.columns)),
-                          taken_path, batch_id)
-        taken = batch.join(deliveries, ["file_path", "received_at"], "left_semi")
+            deliveries = before.unionByName(deliveries.select(*before.columns))
+        state.write_batch(deliveries, taken_path, batch_id)
+        deliveries = state.read_snapshot(spark, taken_path, before=batch_id + 1)
+        taken = batch.join(deliveries, DELIVERY, "left_semi")
+        earlier = state.read_batches(spark, cells_path, before=batch_id)
+        if earlier is not None:
+            rows = taken.select(*SHEET_ROW).distinct()
+            taken = taken.unionByName(
+                earlier.join(rows, SHEET_ROW, "left_semi").select(*taken.columns))
         outcome = ingest.clean_sales(read_sheet_rows(taken))
         state.write_batch(outcome, outcomes_path, batch_id)
         stored = spark.read.parquet(state.batch_folder(outcomes_path, batch_id))
@@ -156,14 +166,21 @@ def start_sales_workbooks(spark: SparkSession, folder: str, checkpoint: str,
                               quarantine_path)
 
 
+def current_outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
+    """The newest outcome of every sheet row taken so far."""
+    log = state.read_batches(spark, outcomes_path)
+    return state.latest_by_key(log, SHEET_ROW).select(
+        *[c for c in log.columns if c != state.BATCH])
+
+
 def stream_sales_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Stream all uploaded sales cells into the ledger; return every taken sheet row's outcome."""
     base = work_path(spark, "stream-sales-uploads")
-    writer = start_sales_uploads(spark, state.stream_path(root, "upload_cells"),
+    writer = start_sales_uploads(spark, state.stream_path(spark, root, "upload_cells"),
                                  f"{base}/checkpoint", f"{base}/outcomes", f"{base}/ledger",
                                  f"{base}/quarantine")
     state.run_until_caught_up(writer)
-    return state.read_batches(spark, f"{base}/outcomes").drop(state.BATCH)
+    return current_outcomes(spark, f"{base}/outcomes")
 
 
 # --------------------------------------------------------------------------
@@ -197,7 +214,7 @@ def current_approval_state(spark: SparkSession, requests: DataFrame, state_log:
 def stream_approval_state(spark: SparkSession, root: str) -> DataFrame:
     """Stream the decision log into request statuses and return the current state."""
     base = work_path(spark, "stream-approvals")
-    writer = start_approval_state(spark, state.stream_path(root, "approval_decisions"),
+    writer = start_approval_state(spark, state.stream_path(spark, root, "approval_decisions"),
                                   f"{base}/checkpoint", f"{base}/state")
     state.run_until_caught_up(writer)
     return current_approval_state(spark, Tables(spark, root).fund_requests, f"{base}/state")

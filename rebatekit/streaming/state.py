@@ -23,13 +23,13 @@ from ..sources.tables import table_exists, table_path
 BATCH = "batch_id"
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """A path the file stream source accepts for a stored table.
 
     A table stored as one ``name.parquet`` file is addressed through a glob
     (the source lists folders, not single files); a folder is used as is.
     """
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     return path[:-1] + "[t]" if path.endswith(".parquet") else path
 
 

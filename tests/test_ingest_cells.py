@@ -205,3 +205,19 @@ def test_member_wholesaler_rule_and_target_rules(spark):
         (2, 3, "DataFee", "s", "abc"), (3, 2, "Target", "s", "12")]), targets))
     assert (tg[2].target, tg[2].data_fee, tg[2].id) == (Decimal("1000.50"), None, 10)
     assert (tg[3].customer_name, tg[3].target, tg[3].id) == ("", Decimal("12.00"), 11)
+
+
+def test_cells_out_of_range_and_long_fractions(spark):
+    from pyspark.sql import functions as F
+
+    from rebatekit.functions import cells
+    rows = [("n", "115550100999"), ("n", "45000"), ("s", "12.344999999999999"),
+            ("n", "12.344999999999999"), ("n", "12.345"), ("n", "12.99999999999")]
+    cell = F.struct("kind", "value")
+    got = spark.createDataFrame(rows, "kind string, value string").select(
+        cells.cell_date(cell).cast("string").alias("date"),
+        cells.cell_decimal(cell, "decimal(10,2)").cast("string").alias("money"),
+        cells.cell_int(cell).alias("whole")).collect()
+    assert [r.date for r in got[:2]] == [None, "2023-03-15"]
+    assert [r.money for r in got[2:]] == ["12.34", "12.34", "12.35", "13.00"]
+    assert [r.whole for r in got[1:]] == [45000, 12, 12, 12, 12]

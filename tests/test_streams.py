@@ -77,3 +77,18 @@ def test_sales_upload_stream_takes_each_path_once(spark, scratch_dir):
     assert_same_rows(spark_rows(outcomes), spark_rows(batch, outcomes.columns), "uploads")
     ledger = state.read_batches(spark, base + "/ledger")
     assert ledger.count() == 2
+
+
+def test_delivery_split_over_batches_loses_no_row(spark, scratch_dir):
+    received = dt.datetime(2024, 3, 1, 8, 0)
+    rows = [(2, 1, "Transaction_Date", "2024-02-28"), (2, 2, "Customer_Name", "Alpha"),
+            (3, 1, "Transaction_Date", "2024-02-27"), (3, 2, "Customer_Name", "Bravo")]
+    source, base = os.path.join(scratch_dir, "cells"), os.path.join(scratch_dir, "run")
+    for i, part in enumerate((rows[:3], rows[3:])):  # the cut is within row 3
+        _cells(spark, "up/a.xlsx", received, part).write.parquet(f"{source}/{i}")
+        state.run_until_caught_up(jobs.start_sales_uploads(
+            spark, source + "/*", base + "/cp", base + "/outcomes", base + "/ledger",
+            base + "/quarantine"))
+    streamed = jobs.current_outcomes(spark, base + "/outcomes")
+    batch = ingest.clean_sales(read_sheet_rows(_cells(spark, "up/a.xlsx", received, rows)))
+    assert_same_rows(spark_rows(streamed), spark_rows(batch, streamed.columns), "uploads")
