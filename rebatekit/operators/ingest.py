@@ -49,6 +49,11 @@ def _present(cell: Column) -> Column:
                                 & (F.coalesce(strip_edges(cells.value(cell)), F.lit("")) == ""))
 
 
+def _unreadable() -> Column:
+    """'unreadable file' for the single row without number that stands for such a file."""
+    return F.when(F.col("row_no").isNull(), "unreadable file")
+
+
 def _number(cell: Column, dtype: str) -> tuple[Column, Column]:
     """(converted value, conversion failed) for a numeric field."""
     converted = cells.cell_int(cell) if dtype == "int" else cells.cell_decimal(cell, dtype)
@@ -76,7 +81,8 @@ def clean_sales(rows: DataFrame) -> DataFrame:
     """Sales sheet rows as ledger lines with ``accepted`` and ``reason``.
 
     The date is checked first ('missing date', 'bad date'), then the numbers
-    ('bad number'). Text fields are untrimmed, except the invoice number.
+    ('bad number'). Text fields are untrimmed, except the invoice number. An
+    'unreadable file' has one row with all fields NULL.
     """
     out = {}
     failed = None
@@ -92,11 +98,11 @@ def clean_sales(rows: DataFrame) -> DataFrame:
     invoice = field(SALES_HEADERS["invoice_number"])
     out["invoice_number"] = F.when(cells.truthy(invoice), strip_edges(cells.value(invoice))
                                    ).otherwise(F.lit("")).alias("invoice_number")
-    reason = (F.when(~cells.truthy(date_cell), "missing date")
+    reason = (_unreadable().when(~cells.truthy(date_cell), "missing date")
               .when(date.isNull(), "bad date")
               .when(failed, "bad number"))
-    return rows.select(*ROW_ID, reason.alias("reason"), *[out[c] for c in LEDGER_COLUMNS]
-                       ).withColumn("accepted", F.col("reason").isNull()).select(
+    fields = [F.when(F.col("row_no").isNotNull(), out[c]).alias(c) for c in LEDGER_COLUMNS]
+    return rows.select(*ROW_ID, reason.alias("reason"), *fields).withColumn("accepted", F.col("reason").isNull()).select(
         *ROW_ID, "accepted", "reason", *LEDGER_COLUMNS)
 
 
@@ -148,7 +154,7 @@ def clean_customers(rows: DataFrame, accounts: DataFrame,
     if not import_group_flag:
         flags["is_group"] = F.lit(False).alias("is_group")
     phone, account = F.col("telephone_number"), F.col("bank_account")
-    reason = (F.when(F.coalesce(phone, F.lit("")) == "", "no phone")
+    reason = (_unreadable().when(F.coalesce(phone, F.lit("")) == "", "no phone")
               .when(F.coalesce(account, F.lit("")) == "", "no account"))
     shaped = rows.select(*ROW_ID, *cols.values(), *flags.values())
     return _with_new_ids(shaped.withColumn("reason", reason), accounts, "customer_id",
@@ -168,7 +174,7 @@ def clean_group_members(rows: DataFrame) -> DataFrame:
     cell = field("Associate Customers")
     return rows.select(*ROW_ID, "parent_customer_id",
                        F.when(cells.truthy(cell), cells.value(cell)).alias("member_name"),
-                       F.when(~cells.truthy(cell), F.lit("dropped")).alias("reason"))
+                       _unreadable().when(~cells.truthy(cell), "dropped").alias("reason"))
 
 
 def clean_wholesalers(rows: DataFrame, wholesalers: DataFrame,
@@ -178,7 +184,7 @@ def clean_wholesalers(rows: DataFrame, wholesalers: DataFrame,
     keep = cells.truthy(name) & cells.truthy(status)
     shaped = rows.select(*ROW_ID, cells.value(name).alias("wholesaler_name"),
                          cells.value(status).alias("fees_status"),
-                         F.when(~keep, F.lit("dropped")).alias("reason"))
+                         _unreadable().when(~keep, "dropped").alias("reason"))
     return _with_new_ids(shaped, wholesalers, "wholesaler_id", with_ids)
 
 
@@ -189,7 +195,7 @@ def clean_adhoc_rules(rows: DataFrame, rules: DataFrame, as_of: dt.datetime,
                          field("Data Fee"))
     q, f = cells.cell_int(qty), cells.cell_decimal(fee, "decimal(5,2)")
     all_there = cells.truthy(product) & cells.truthy(qty) & cells.truthy(fee)
-    reason = F.when(~all_there, "missing field").when(q.isNull() | f.isNull(), "bad number")
+    reason = _unreadable().when(~all_there, "missing field").when(q.isNull() | f.isNull(), "bad number")
     stamp = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
     shaped = rows.select(*ROW_ID, reason.alias("reason"), cells.value(product).alias("product"),
                          q.alias("quantity_to_qualify"), f.alias("data_fee"))
@@ -199,12 +205,12 @@ def clean_adhoc_rules(rows: DataFrame, rules: DataFrame, as_of: dt.datetime,
 
 
 def clean_targets(rows: DataFrame, targets: DataFrame, with_ids: bool = True) -> DataFrame:
-    """Target sheet rows, all kept; unconvertible numbers become NULL."""
+    """Target sheet rows, all kept if the file is readable; unconvertible numbers become NULL."""
     name = field("Customer_Name")
     shaped = rows.select(*ROW_ID, F.coalesce(cells.value(name), F.lit("")).alias("customer_name"),
                          cells.cell_decimal(field("Target"), "decimal(18,2)").alias("target"),
                          cells.cell_decimal(field("DataFee"), "decimal(5,2)").alias("data_fee"),
-                         F.lit(None).cast("string").alias("reason"))
+                         _unreadable().alias("reason"))
     return _with_new_ids(shaped, targets, "id", with_ids)
 
 
@@ -226,7 +232,7 @@ def product_candidates(rows: DataFrame) -> DataFrame:
     name, code, price, basket = (field(h) for h in PRODUCT_HEADERS.values())
     p = cells.cell_decimal(price, "decimal(10,2)")
     all_there = cells.truthy(name) & cells.truthy(code) & cells.truthy(price) & cells.truthy(basket)
-    reason = F.when(~all_there, "missing field").when(p.isNull(), "bad number")
+    reason = _unreadable().when(~all_there, "missing field").when(p.isNull(), "bad number")
     return rows.select(*ROW_ID, reason.alias("reason"),
                        cells.value(name).alias("product_name"),
                        cells.value(code).alias("nappi_code"), p.alias("price_excl_vat"),

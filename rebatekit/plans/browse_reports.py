@@ -41,6 +41,11 @@ def list_customers(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).accounts.select("customer_id", "customer_name")
 
 
+def customer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer with all fields, as stored."""
+    return Tables(spark, root).accounts
+
+
 def lookup_customers(spark: SparkSession, root: str) -> DataFrame:
     """The first customer record for every name that has a target."""
     t = Tables(spark, root)

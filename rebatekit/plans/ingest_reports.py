@@ -17,7 +17,7 @@ from ..operators import ingest
 from ..operators.changes import check_new_products
 from ..sources.sheets import read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, Tables, append_rows, materialize, work_path
-
+from ..sources.workbooks import decode_workbooks
 
 
 def _run_time(as_of: dt.datetime | None) -> dt.datetime:
@@ -51,6 +51,17 @@ def load_sales_workbooks(spark: SparkSession, root: str, ledger_path: str | None
                    ledger_path, quarantine_path)
 
 
+def load_sales_files(spark: SparkSession, root: str, ledger_path: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """Read stored sales workbooks, clean their rows and append accepted lines to the ledger.
+
+    A file that is no readable workbook gives one rejected row; the others load.
+    """
+    cells = decode_workbooks(Tables(spark, root).workbook_files, "sales")
+    return _finish(spark, ingest.clean_sales(read_sheet_rows(cells)), "delivery_ledger",
+                   LEDGER_COLUMNS, ledger_path, quarantine_path)
+
+
 def load_customer_workbooks(spark: SparkSession, root: str, accounts_path: str | None = None,
                             quarantine_path: str | None = None) -> DataFrame:
     """Clean customer deliveries into new accounts; reject rows without phone or account."""

@@ -6,18 +6,19 @@ bounded by a batch, never by a folder. Each folder's archive is written by
 exactly one task. A task attempt writes to a name of its own and renames the
 finished archive into place, so an attempt lost half-way (or a speculative
 duplicate) never leaves a partial archive under the final name. ``out_dir``
-must be a folder every executor can write to.
+is a path or URI (``file:``, ``hdfs:``, ``s3a:``, ``gs:``) of a folder that every
+executor can write to.
 """
 
 from __future__ import annotations
 
-import os
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,28 +32,35 @@ def archive_folder(rep: F.Column) -> F.Column:
     return F.when(F.coalesce(rep, F.lit("")) == "", F.lit(UNKNOWN_REP)).otherwise(rep)
 
 
+def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system that holds a folder, and the folder's path in it."""
+    return pyarrow.fs.FileSystem.from_uri(
+        re.sub("^file:/+", "/", re.sub("^s3[an]:", "s3:", uri.rstrip("/"))))
+
+
 def export_invoice_archives(invoices: DataFrame, out_dir: str,
                             partitions: int | None = None) -> DataFrame:
     """Write one zip per rep folder under ``out_dir``; return the manifest of entries."""
-    os.makedirs(out_dir, exist_ok=True)
+    store, folder_path = open_folder(out_dir)
+    store.create_dir(folder_path, recursive=True)
 
-    # The writer runs on executors and refers only to the standard library and
-    # pandas, so executors need nothing from this package.
+    # The writer refers only to installed libraries, so executors need nothing from this package.
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def archive_name(folder: str) -> str:
             safe = re.sub(r"[^A-Za-z0-9._ -]", "_", folder).strip() or "_"
             digest = zlib.crc32(folder.encode("utf-8"))
-            return os.path.join(out_dir, f"{safe}-{digest:08x}.zip")
+            return f"{safe}-{digest:08x}.zip"
 
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "0"
-        current, archive, path, partial = None, None, None, None
+        current, archive, stream, name, partial = None, None, None, None, None
 
         def finish() -> None:
             archive.close()
-            os.replace(partial, path)
+            stream.close()
+            store.move(f"{folder_path}/{partial}", f"{folder_path}/{name}")
 
         for batch in batches:
             rows = []
@@ -61,13 +69,14 @@ def export_invoice_archives(invoices: DataFrame, out_dir: str,
                 if folder != current:
                     if archive is not None:
                         finish()
-                    current, path = folder, archive_name(folder)
-                    partial = f"{path}.attempt-{attempt}"
-                    archive = zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED)
+                    current, name = folder, archive_name(folder)
+                    partial = f"{name}.attempt-{attempt}"
+                    stream = store.open_output_stream(f"{folder_path}/{partial}")
+                    archive = zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED)
                 data = bytes(doc) if doc is not None else b""
                 entry = f"{folder}/{number}.pdf"
                 archive.writestr(entry, data)
-                rows.append((folder, entry, number, len(data), path))
+                rows.append((folder, entry, number, len(data), f"{out_dir.rstrip('/')}/{name}"))
             yield pd.DataFrame(rows, columns=["folder", "entry_name", "invoice_number",
                                               "bytes", "archive"])
         if archive is not None:

@@ -1,20 +1,19 @@
 """Uploaded ``.xlsx`` workbooks as cell records.
 
-Each workbook is read with the ``binaryFile`` source and decoded on an
-executor, one file per call, into the records of ``upload_cells``: one per
-non-blank cell of the first sheet below the header row, with the header typed
-above it, the cell's kind (text, number or boolean) and its value. Files are
-decoded in parallel; a workbook cannot be split, so parallelism is by file.
+Each workbook is decoded on an executor, one file per call, into the records of
+``upload_cells``: one per non-blank cell of the first sheet below the header row,
+with the header typed above it, the cell's kind (text, number or boolean) and its
+value. Files are decoded in parallel; a workbook cannot be split.
+
+A file that is no readable workbook gives one record without row and cell, which
+the loaders report as 'unreadable file'; other files are not affected.
 
 Dates stay spreadsheet serial numbers, as upload forms received them; the
-loaders convert them. Formula cells contribute their cached value.
+loaders convert them. Formula cells contribute their stored result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,119 +23,119 @@ CELL_COLUMNS = [f.name for f in SCHEMAS["upload_cells"].fields]
 # Columns of Spark's binaryFile source, declared for streaming reads.
 BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, "
                       "content binary")
-_DECODED = ("file_path string, received_micros bigint, row_no int, col_no int, "
-            "header string, kind string, text_value string, number_value double, "
-            "bool_value boolean")
+_CELLS = ("array<struct<row_no: int, col_no: int, header: string, kind: string, "
+          "text_value: string, number_value: double, bool_value: boolean>>")
 
 
 def _decoder():
     """The per-file decoder, built as a closure so that executors receive it by
-    value: it refers only to the standard library and pandas."""
-
-    def decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Decode each file of a batch (path, micros, content) into cell records."""
-        for batch in batches:
-            records = []
-            for path, micros, content in zip(batch["path"], batch["micros"], batch["content"]):
-                records.extend((path, int(micros), *cell) for cell in decode(bytes(content)))
-            yield pd.DataFrame(records, columns=[
-                "file_path", "received_micros", "row_no", "col_no", "header", "kind",
-                "text_value", "number_value", "bool_value"])
-
+    value: it refers only to the standard library."""
+    import datetime as dt
     import io
     import re
-    import zipfile
     import xml.etree.ElementTree as ET
+    import zipfile
+    import zlib
 
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-          "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+    # What reading raises for files that are broken off, locked or lack an expected part.
+    broken = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, EOFError,
+              OSError, RuntimeError, StopIteration, AttributeError)
 
     def column_number(ref: str) -> int:
-        letters = re.match(r"[A-Z]+", ref).group(0)
         n = 0
-        for ch in letters:
+        for ch in re.match(r"[A-Z]+", ref).group(0):
             n = n * 26 + (ord(ch) - 64)
         return n
 
+    def plain(text: str | None) -> str:
+        """Text with the format's ``_x000D_`` escapes undone."""
+        return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text or "")
+
     def text_of(node) -> str:
-        return "".join(t.text or "" for t in node.iter(f"{{{ns['m']}}}t"))
-
-    def first_sheet(z: zipfile.ZipFile) -> str:
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = book.find("m:sheets/m:sheet", ns)
-        rid = sheet.get(f"{{{ns['r']}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels.findall("p:Relationship", ns):
-            if rel.get("Id") == rid:
-                target = rel.get("Target").lstrip("/")
-                return target if target.startswith("xl/") else "xl/" + target
-        raise ValueError("workbook has no first sheet")
-
-    def decode(content: bytes) -> list[tuple]:
+        """The text of all formatted runs, without reading aids."""
+        return "".join(plain(t.text) for t in (*node.findall("{*}t"), *node.findall("{*}r/{*}t")))
+
+    def part(z: zipfile.ZipFile, target: str) -> ET.Element:
+        name = target.lstrip("/")
+        return ET.fromstring(z.read(name if name.startswith("xl/") else f"xl/{name}"))
+
+    def value_of(cell, shared: list[str]):
+        """The cell's text, number or truth value; None if it is blank."""
+        kind, value = cell.get("t", "n"), cell.find("{*}v")
+        if kind == "inlineStr":
+            node = cell.find("{*}is")
+            return None if node is None else text_of(node) or None
+        if value is None or not value.text:
+            return None
+        if kind == "s":
+            return shared[int(value.text)] or None
+        if kind in ("str", "e"):
+            return plain(value.text)
+        if kind == "b":
+            return value.text.strip() in ("1", "true")
+        if kind == "d":
+            moment = dt.datetime.fromisoformat(value.text.strip()).replace(tzinfo=None)
+            return (moment - dt.datetime(1899, 12, 30)) / dt.timedelta(days=1)
+        return float(value.text)
+
+    def read(content: bytes) -> list[tuple]:
         z = zipfile.ZipFile(io.BytesIO(content))
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [text_of(si) for si in root.findall("m:si", ns)]
-        sheet = ET.fromstring(z.read(first_sheet(z)))
-        rows = sheet.findall("m:sheetData/m:row", ns)
-        cells = []
+        links = part(z, "_rels/workbook.xml.rels").findall("{*}Relationship")
+        sheet = part(z, "workbook.xml").find("{*}sheets/{*}sheet")
+        link = next(value for name, value in sheet.items() if name.endswith("}id"))
+        rows = part(z, next(r.get("Target") for r in links if r.get("Id") == link)).findall(
+            "{*}sheetData/{*}row")
+        shared = ([text_of(s) for s in part(z, "sharedStrings.xml").findall("{*}si")]
+                  if "xl/sharedStrings.xml" in z.namelist() else [])
+        headers, found, row_no = {}, [], 0
         for row in rows:
-            row_no = int(row.get("r"))
-            for c in row.findall("m:c", ns):
-                kind, value = c.get("t", "n"), c.find("m:v", ns)
-                col = column_number(c.get("r"))
-                if kind == "inlineStr":
-                    node = c.find("m:is", ns)
-                    cells.append((row_no, col, "s", text_of(node) if node is not None else ""))
-                elif value is None or value.text is None:
+            # References are optional: without one, a row or cell follows the one before it.
+            row_no, col = int(row.get("r", row_no + 1)), 0
+            for cell in row.findall("{*}c"):
+                col = column_number(cell.get("r")) if cell.get("r") else col + 1
+                value = value_of(cell, shared)
+                if value is None:
                     continue
-                elif kind == "s":
-                    cells.append((row_no, col, "s", shared[int(value.text)]))
-                elif kind in ("str", "e"):
-                    cells.append((row_no, col, "s", value.text))
-                elif kind == "b":
-                    cells.append((row_no, col, "b", value.text.strip() == "1"))
-                else:
-                    cells.append((row_no, col, "n", float(value.text)))
-        if not cells:
-            return []
-        header_row = min(r for r, _, _, _ in cells)
-        headers = {col: str(v) for r, col, _, v in cells if r == header_row}
-        out = []
-        for r, col, kind, v in cells:
-            if r == header_row or col not in headers or (kind == "s" and v == ""):
-                continue
-            out.append((r, col, headers[col], kind,
-                        v if kind == "s" else None,
-                        v if kind == "n" else None,
-                        v if kind == "b" else None))
-        return out
-
-    return decode_files
+                if row_no == 1:
+                    headers[col] = str(value)
+                    continue
+                kind = {str: "s", bool: "b", float: "n"}[type(value)]
+                found.append((row_no, col, headers.get(col, ""), kind,
+                              *(value if kind == k else None for k in "snb")))
+        return found
+
+    def decode(content: bytes | None) -> list[tuple]:
+        try:
+            return read(bytes(content or b""))
+        except broken:
+            return [(None,) * 7]
+
+    return decode
 
 
 def decode_workbooks(files: DataFrame, feed: str, parent_customer_id: int | None = None
                      ) -> DataFrame:
-    """Cell records from a DataFrame of workbook files (binaryFile columns, batch or stream).
+    """Cell records from workbook files ``file_path, received_at, content`` (batch or stream).
 
-    ``received_at`` is the file's modification time. ``parent_customer_id`` is
-    the group a membership file was uploaded for.
+    ``parent_customer_id`` is the group a membership file was uploaded for.
     """
-    decoded = files.select(
-        "path", F.unix_micros("modificationTime").alias("micros"), "content",
-    ).mapInPandas(_decoder(), _DECODED)
-    received = F.timestamp_micros("received_micros").cast("timestamp_ntz")
-    return (decoded.withColumn("received_at", received)
-            .withColumn("feed", F.lit(feed))
-            .withColumn("parent_customer_id", F.lit(parent_customer_id).cast("bigint"))
+    decode = F.udf(_decoder(), _CELLS)
+    return (files.select("file_path", F.col("received_at").cast("timestamp_ntz"),
+                         F.explode(decode("content")).alias("cell"))
+            .select("file_path", "received_at", "cell.*", F.lit(feed).alias("feed"),
+                    F.lit(parent_customer_id).cast("bigint").alias("parent_customer_id"))
             .select(*CELL_COLUMNS))
 
 
+def arrived_files(files: DataFrame) -> DataFrame:
+    """Files of Spark's binaryFile source as uploads; they arrived when last modified."""
+    return files.select(F.col("path").alias("file_path"),
+                        F.col("modificationTime").alias("received_at"), "content")
+
+
 def read_workbooks(spark: SparkSession, path: str, feed: str,
                    parent_customer_id: int | None = None) -> DataFrame:
     """Decode every ``.xlsx`` file under ``path`` (a folder or glob) into cell records."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path))
-    return decode_workbooks(files, feed, parent_customer_id)
+    return decode_workbooks(arrived_files(files), feed, parent_customer_id)

@@ -18,7 +18,7 @@ from ..operators.fees import (FEE_COLUMNS, FeeInputs, FeeModel, attribution_map,
                               keep_eligible)
 from ..sources.sheets import DELIVERY, SHEET_ROW, read_sheet_rows
 from ..sources.tables import LEDGER_COLUMNS, SCHEMAS, STATUS_COLUMNS, Tables, work_path
-from ..sources.workbooks import BINARY_FILE_SCHEMA, decode_workbooks
+from ..sources.workbooks import BINARY_FILE_SCHEMA, arrived_files, decode_workbooks
 from . import state
 
 
@@ -161,7 +161,7 @@ def start_sales_workbooks(spark: SparkSession, folder: str, checkpoint: str,
               .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    cells = decode_workbooks(reader.load(folder), "sales")
+    cells = decode_workbooks(arrived_files(reader.load(folder)), "sales")
     return start_sales_loader(spark, cells, checkpoint, outcomes_path, ledger_path,
                               quarantine_path)
 

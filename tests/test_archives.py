@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pytest
+
 from rebatekit.sources.archives import export_invoice_archives
 
 
-def test_archives_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_archives_round_trip(spark, scratch_dir, scheme):
     # Made-up invoices: reps with odd characters, an empty rep and a missing one.
     rows = [(f"INV-{i}", rep, f"<html>{i}</html>".encode() * (i + 1))
             for i, rep in enumerate(["Rep A", "Rep A", "", None, "Rep/B <x>", "Rep A", None])]
     invoices = spark.createDataFrame(rows, "invoice_number string, rep_name string, "
                                            "document binary").repartition(3)
     out_dir = os.path.join(scratch_dir, "archives")
-    manifest = export_invoice_archives(invoices, out_dir, partitions=4).collect()
+    manifest = export_invoice_archives(invoices, scheme + out_dir, partitions=4).collect()
     assert sorted(m.invoice_number for m in manifest) == sorted(r[0] for r in rows)
     by_archive = {}
     for m in manifest:
@@ -24,7 +27,7 @@ def test_archives_round_trip(spark, scratch_dir):
     assert sorted(os.listdir(out_dir)) == sorted(os.path.basename(p) for p in by_archive)
     expected = {r[0]: r[2] for r in rows}
     for path, entries in by_archive.items():
-        with zipfile.ZipFile(path) as z:
+        with zipfile.ZipFile(path.removeprefix(scheme)) as z:
             assert sorted(z.namelist()) == sorted(entries)
             for name in z.namelist():
                 data = z.read(name)

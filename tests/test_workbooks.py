@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 from rebatekit.operators import ingest
+from rebatekit.plans.ingest_reports import load_sales_files
 from rebatekit.sources.sheets import read_sheet_rows
 from rebatekit.sources.workbooks import read_workbooks
 from rebatekit.streaming import jobs, state
@@ -107,3 +108,39 @@ def test_decode_rich_text_formulas_and_wide_columns(spark, scratch_dir):
         (3, 1): ("Customer_Name", "s", "#N/A", None, None),
         (3, 27): ("Product", "n", None, 2.0, None),
     }
+
+
+def test_unreadable_files_do_not_stop_others(spark, scratch_dir):
+    import io
+    import re
+    import zipfile
+
+    path = os.path.join(scratch_dir, "whole.xlsx")
+    write_xlsx(path, [HEADER, *ROWS], inline=True)
+    with open(path, "rb") as file:
+        whole = file.read()
+    # The same sheet without row and cell references, made up for the test; only whole rows fit.
+    write_xlsx(path, [HEADER, ROWS[0]])
+    bare = io.BytesIO()
+    with zipfile.ZipFile(path) as source, zipfile.ZipFile(bare, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, re.sub(rb'(<row|<c) r="[A-Z0-9]+"', rb"\1", source.read(name)))
+    other = io.BytesIO()
+    with zipfile.ZipFile(other, "w") as archive:
+        archive.writestr("notes.txt", "no workbook")
+    files = {"whole": whole, "bare": bare.getvalue(), "cut": whole[:len(whole) // 2], "empty": b"",
+             "other": other.getvalue()}
+    root = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([(name, dt.datetime(2024, 5, 1), content) for name, content in files.items()],
+                          "file_path string, received_at timestamp_ntz, content binary"
+                          ).write.parquet(root + "/workbook_files.parquet")
+    ledger = os.path.join(scratch_dir, "ledger")
+    rows = load_sales_files(spark, root, ledger_path=ledger).collect()
+    lines = {(r.file_path, r.row_no): r for r in rows}
+    assert len(rows) == 4 + 1 + 3
+    for name in ("cut", "empty", "other"):
+        bad = lines[name, None]
+        assert (bad.accepted, bad.reason) == (False, "unreadable file")
+        assert set(bad[5:]) == {None}
+    assert lines["bare", 2][3:] == lines["whole", 2][3:] and lines["bare", 2].accepted
+    assert spark.read.parquet(ledger).count() == 4
