@@ -104,7 +104,7 @@ def _decoder():
                               *(value if kind == k else None for k in "snb")))
         return found
 
-    def decode(content: bytes | None) -> list[tuple]:
+    def decode(content):
         try:
             return read(bytes(content or b""))
         except broken:
