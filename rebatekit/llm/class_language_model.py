@@ -1,14 +1,16 @@
 """Class-based bigram language model (Brown et al.) and text scores.
 
 Words are put into classes by exchange: each moves to the class where the
-likelihood of neighbouring classes is greatest, until few move. A text's
+likelihood of neighbouring classes is greatest, until that gains little. A text's
 probability is the product of class transitions and of each word's share in its
-class. The most frequent words are clustered one by one, all others by their
-last two characters, so the clustering's size is bounded while word counts cover
-the whole training text.
-
-Counts of frequent words travel to every task; rare words, however many there
-are, are joined with the count table by Spark.
+class. Every word that occurs ``LEAST_COUNT`` times has a class of its own choice,
+so the clustered vocabulary grows with the training text; a rarer word takes the
+class of its last two characters.
+
+The most frequent words are exchanged one by one, which gives the classes their
+start. Then all words choose at once, again and again, from stored counts of
+adjacent words. Counts and classes of frequent words travel to every task; all
+others, however many there are, are joined by Spark.
 """
 
 from __future__ import annotations
@@ -18,19 +20,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebatekit.sources.tables import durable_checkpoint
 
 from . import segments, tasks
 
-#: Words clustered one by one, endings for the rest, and classes.
+#: Occurrences from which a word is clustered by itself.
+LEAST_COUNT = 5
+#: Words exchanged one by one for the start, endings for rare words, and classes.
 FREQUENT, ENDINGS, CLASSES = 1024, 256, 48
 #: Words whose counts are sent to the tasks.
 SENT_WORDS = 500_000
-#: Rounds of exchange.
-ROUNDS = 8
+#: Rounds of exchange one by one, and of all words at once.
+ROUNDS, JOINT_ROUNDS = 8, 4
+#: Gain in log likelihood a word under which the joint rounds end.
+LEAST_GAIN = 0.005
+#: Adjacent words that a task counts at once.
+PAIR_TOKENS = 1 << 22
 #: Taken from each rare word's count and given to unseen words.
 DISCOUNT = 0.5
 #: Weight of the plain class frequencies in each transition.
@@ -151,124 +159,257 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
     return member
 
 
-@dataclass
-class ClassModel:
-    """What tasks need to score texts."""
+def clustered() -> Column:
+    """Whether a counted word is a unit of its own; the end of a text always is."""
+    return (F.col("n") >= LEAST_COUNT) | (F.col("word") == int(END_WORD))
 
-    words: np.ndarray  # the most frequent ones, sorted by falling count
-    counts: np.ndarray
-    frequent: int  # of them clustered one by one
-    total: int
-    distinct: int
-    ending_counts: np.ndarray
-    step: np.ndarray | None = None  # logarithm of each transition between units
 
-    def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the frequent ones or -1, and its unit."""
-        if not hasattr(self, "index"):
-            self.index = segments.HashIndex(self.words)
-        at = self.index.find(words)
-        return at, np.where((at >= 0) & (at < self.frequent), at, self.frequent + endings)
+def ending_unit(ending):
+    """The unit of rare words with this ending; other units are not negative or are hashes."""
+    return -1 - ending
 
-    @property
-    def units(self) -> int:
-        return self.frequent + ENDINGS
 
+def count_pairs(docs: DataFrame, counts: DataFrame, lowest: float) -> tuple[DataFrame, DataFrame]:
+    """Stored ``a, b, n``, how often unit ``b`` follows unit ``a``, and all units.
 
-def count_pairs(docs: DataFrame, model: ClassModel) -> np.ndarray:
-    """How often each unit follows each other one; the table's size is fixed."""
-    units = model.units
+    A pair may have several rows. Words with a count of ``lowest`` or more are
+    sent to the tasks and numbered, which keeps the stored pairs small; the unit
+    of any other word is its hash.
+    """
+    spark = counts.sparkSession
+    here = (F.col("n") >= lowest) | (F.col("word") == int(END_WORD))
+    sent = counts.where(here & clustered()).select(
+        "word", "ending", F.col("n").alias("size")).toArrow()
+    own, all_sent = sent.column("word").to_numpy().view(np.uint64), lowest <= LEAST_COUNT
+    kind = "int" if all_sent else "long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(units * units, np.int64)
+        index, held = segments.HashIndex(own), []
+
+        def rows() -> pa.RecordBatch:
+            units, place = np.unique(np.concatenate(held), return_inverse=True)
+            held.clear()
+            # The last word is an end, as before the first.
+            pair, n = np.unique(np.roll(place, 1) << 32 | place, return_counts=True)
+            units = units.astype(np.int32 if all_sent else np.int64)
+            return pa.RecordBatch.from_pydict({"a": units[pair >> 32], "b": units[pair & 0xFFFFFFFF],
+                                               "n": n.astype(np.int32)})
+
         for batch in batches:
             for block in tasks.text_blocks(batch):
                 words, endings, _ = tokens(tasks.texts_of(block))
-                _, unit = model.find(words, endings)
-                # The last word of the block is an end, as before its first.
-                np.add.at(table, np.roll(unit, 1) * units + unit, 1)
-        pair = np.flatnonzero(table)
-        yield pa.RecordBatch.from_pydict({"pair": pair, "n": table[pair]})
+                at = index.find(words)
+                held.append(np.where(at >= 0, at, ending_unit(endings) if all_sent
+                                     else words.view(np.int64)))
+                if sum(map(len, held)) >= PAIR_TOKENS:
+                    yield rows()
+        if held:
+            yield rows()
+
+    pairs = docs.select(F.col("text").cast("string")).mapInArrow(
+        count, f"a {kind}, b {kind}, n int")
+    units = spark.createDataFrame(
+        [(ending_unit(i), None, i, 0) for i in range(ENDINGS)],
+        "unit long, word long, ending long, size long")
+    rare = counts.where(~clustered())
+    sizes = rare.groupBy(ending_unit(F.col("ending")).alias("unit")).agg(F.sum("n").alias("held"))
+    units = units.join(sizes, "unit", "left").select(
+        "unit", "word", "ending", F.coalesce("held", "size").alias("size"))
+    if len(own):
+        units = units.union(spark.createDataFrame(
+            sent.append_column("unit", pa.array(np.arange(len(own)))).select(
+                ["unit", "word", "ending", "size"])))
+    if not all_sent:
+        units = units.union(counts.where(clustered() & ~here).select("word", "word", "ending", "n"))
+        rare = rare.select("word", ending_unit(F.col("ending")).alias("unit"))
+        for side in "ab":
+            pairs = pairs.join(rare.withColumnRenamed("word", side), side, "left").withColumn(
+                side, F.coalesce("unit", side)).drop("unit")
+    return durable_checkpoint(pairs, "word-pairs"), durable_checkpoint(units, "word-units")
+
+
+def group_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the group of each side, from ``groups(unit, group)``."""
+    numbered = dict(pairs.dtypes)["a"] == "int"  # then the units are few enough for every task
+    for side in "ab":
+        own = groups.select(F.col("unit").cast(dict(pairs.dtypes)[side]).alias(side),
+                            F.col("group").alias(f"group_{side}"))
+        pairs = pairs.join(F.broadcast(own) if numbered else own, side)
+    return pairs
+
+
+def group_table(pairs: DataFrame, groups: DataFrame, size: int) -> np.ndarray:
+    """How often each group follows each other one."""
+    found = group_pairs(pairs, groups).groupBy("group_a", "group_b").agg(
+        F.sum("n").alias("n")).toArrow()
+    table = np.zeros((size, size))
+    table[found.column("group_a").to_numpy(), found.column("group_b").to_numpy()] = (
+        found.column("n").to_numpy())
+    return table
+
+
+def likelihood(table: np.ndarray) -> float:
+    """The part of the training text's log likelihood that depends on the classes."""
+    def total(x: np.ndarray) -> float:
+        return float((x * np.log(np.maximum(x, 1))).sum())
+
+    return total(table) - total(table.sum(axis=0)) - total(table.sum(axis=1))
+
+
+def choose_classes(pairs: DataFrame, groups: DataFrame, table: np.ndarray) -> DataFrame:
+    """``groups`` after each unit moved to the class that suits its neighbours' classes best."""
+    after = np.log(table + 1) - np.log(table.sum(axis=1, keepdims=True) + CLASSES)
+    before = np.log(table + 1) - np.log(table.sum(axis=0) + CLASSES)
+    gains = np.vstack((after.T, before))  # by class of the next and of the previous word
+
+    @F.arrow_udf("int")
+    def best(near: pa.Array) -> pa.Array:
+        each, rows = near.flatten(), np.repeat(np.arange(len(near)), near.value_lengths())
+        spots = rows * len(gains) + each.field("near").to_numpy()
+        held = np.bincount(spots, each.field("n").to_numpy(), len(near) * len(gains))
+        return pa.array((held.reshape(-1, len(gains)) @ gains).argmax(axis=1), pa.int32())
+
+    sides = F.explode(F.array(
+        F.struct(F.col("a").alias("unit"), F.col("group_b").alias("near"), "n"),
+        F.struct(F.col("b").alias("unit"), (F.col("group_a") + CLASSES).alias("near"), "n")))
+    near = group_pairs(pairs, groups).select(sides.alias("s")).select("s.*").groupBy(
+        "unit", "near").agg(F.sum("n").alias("n"))
+    chosen = near.groupBy("unit").agg(F.collect_list(F.struct("near", "n")).alias("near")).select(
+        "unit", best("near").alias("chosen"))
+    return durable_checkpoint(groups.join(chosen, "unit", "left").select(
+        "unit", "word", "size", F.coalesce("chosen", "group").alias("group")), "word-classes")
+
+
+def cluster(pairs: DataFrame, units: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``units`` with the class of each as ``group``, and the table of class transitions."""
+    spark = units.sparkSession
+    top = units.where("word is not null").orderBy(F.desc("size"), "word").limit(FREQUENT).collect()
+    top = spark.createDataFrame([(r.unit, i) for i, r in enumerate(top)], "unit long, seed int")
+    # Until they choose, all other words go by their endings.
+    seeds = units.join(F.broadcast(top), "unit", "left").withColumn(
+        "group", F.coalesce("seed", F.col("ending") + FREQUENT).cast("int"))
+    member = exchange(group_table(pairs, seeds, FREQUENT + ENDINGS))
+    start = spark.createDataFrame(list(enumerate(member.tolist())), "group int, start int")
+    groups = durable_checkpoint(seeds.join(F.broadcast(start), "group").select(
+        "unit", "word", "size", F.col("start").alias("group")), "word-classes")
+    table = group_table(pairs, groups, CLASSES)
+    for _ in range(JOINT_ROUNDS):
+        moved = choose_classes(pairs, groups, table)
+        new = group_table(pairs, moved, CLASSES)
+        gain = likelihood(new) - likelihood(table)
+        if gain <= 0:
+            break
+        groups, table = moved, new
+        if gain < LEAST_GAIN * table.sum():
+            break
+    return groups, table
+
 
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "pair long, n long")
-    found = rows.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(units * units)
-    table[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    return table.reshape(units, units)
+@dataclass
+class ClassModel:
+    """What tasks need to score texts."""
+
+    words: np.ndarray  # the most frequent ones
+    counts: np.ndarray
+    classes: np.ndarray  # of these words, or -1 where the ending decides
+    ending_classes: np.ndarray
+    total: int
+    distinct: int
+    step: np.ndarray  # logarithm of each class transition over the size of the class
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Each word's place among the frequent ones or -1."""
+        if not hasattr(self, "index"):
+            self.index = segments.HashIndex(self.words)
+        return self.index.find(words)
 
 
 def learn(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Model and word counts from all texts of ``docs``; a null text reads as empty."""
+    """Model, and ``word, n, class`` of all words of ``docs``; a null text reads as empty.
+
+    The class is null for words that take the one of their ending.
+    """
     tasks.ship_package(docs.sparkSession)
     counts = count_words(docs)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = counts.where(F.col("n") >= _at_least(counts, SENT_WORDS)).toArrow()
-    words, n = sent.column("word").to_numpy().view(np.uint64), sent.column("n").to_numpy()
-    order = np.lexsort((words, -n))
-    words, n = words[order], n[order]
-    frequent = min(FREQUENT, len(words))
-    kept = np.flatnonzero(words == END_WORD)
-    if len(kept) and kept[0] >= frequent:  # the end is always a unit of its own
-        words[[frequent - 1, kept[0]]], n[[frequent - 1, kept[0]]] = (
-            words[[kept[0], frequent - 1]], n[[kept[0], frequent - 1]])
-    endings = np.zeros((ENDINGS, 2), np.int64)
-    for ending, size, kinds in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        endings[ending] = size, kinds
-    model = ClassModel(words, n, frequent, total, distinct, endings[:, 0])
-    pairs = count_pairs(docs, model)
-    model.ending_counts = pairs.sum(axis=0)[frequent:]
-    member = exchange(pairs)
-
-    onehot = np.eye(CLASSES)[member]
-    table = onehot.T @ pairs @ onehot
-    size = pairs.sum(axis=0) + DISCOUNT
+    lowest = _at_least(counts, SENT_WORDS)
+    groups, table = cluster(*count_pairs(docs, counts, lowest))
+
+    sizes = np.zeros(CLASSES)
+    for group, size in groups.groupBy("group").agg(F.sum(F.col("size") + DISCOUNT)).collect():
+        sizes[group] = size
     plain = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     follow = (table + SMOOTHING * plain) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
-    share = size / np.bincount(member, size, CLASSES)[member]
-    model.step = np.log10(follow)[member][:, member] + np.log10(share)
-    return model, counts
-
-
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+    step = np.log10(follow) - np.log10(np.maximum(sizes, DISCOUNT))
+    endings = dict(groups.where("word is null").select("unit", "group").collect())
+    known = counts.join(groups.where("word is not null").select(
+        "word", F.col("group").alias("class")), "word", "left").select("word", "n", "class")
+    sent = known.where((F.col("n") >= lowest) | (F.col("word") == int(END_WORD))).select(
+        "word", "n", F.coalesce("class", F.lit(-1)).alias("class")).toArrow()
+    words, n, classes = (sent.column(name).to_numpy() for name in ("word", "n", "class"))
+    return ClassModel(words.view(np.uint64), n, classes,
+                      np.array([endings[ending_unit(i)] for i in range(ENDINGS)]),
+                      total, distinct, step), known
+
+
+def score_texts(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
     """Scores of each row of ``docs``, which keeps its ``doc_id``.
 
     ``n_tokens`` and ``n_known`` (seen in training), ``base_score`` of single words
     with one added to each count, ``score`` of the class model, both as base-10
     logarithms, and ``perplexity`` by token. A null or empty text is just its end.
     """
-    frequent, room = model.frequent, np.log10(model.ending_counts + DISCOUNT)
+    step = model.step
 
     def kernel(texts: list[str | None]) -> pa.Array:
         words, endings, bounds = tokens([text or "" for text in texts])
-        at, unit = model.find(words, endings)
-        before = np.roll(unit, 1)
-        seen = np.where(at >= 0, model.counts[at] if len(model.counts) else 0, 0)
-        base = np.where(at >= 0, np.log10(seen + 1), 0)
-        score = model.step[before, unit]
-        by_ending = unit >= frequent
-        score[by_ending] -= room[unit[by_ending] - frequent]
-        known = by_ending & (at >= 0)
-        score[known] += np.log10(seen[known] - DISCOUNT)
-        rare = np.flatnonzero(at < 0)
-        where = np.searchsorted(rare, bounds)
+        at = model.find(words)
+        found = at >= 0
+        seen, kind = np.zeros(len(words)), np.full(len(words), -1)
+        seen[found], kind[found] = model.counts[at[found]], model.classes[at[found]]
+        room = np.log10(np.where(kind >= 0, seen + DISCOUNT, np.maximum(seen - DISCOUNT, DISCOUNT)))
+        kind = np.where(kind >= 0, kind, model.ending_classes[endings])
+        # Words that were not sent are looked up later, with the steps to and from them.
+        later = ~found & (words != END_WORD)
+        before, after_later = np.roll(kind, 1), np.roll(later, 1)
+        score = np.where(later, 0, room) + np.where(later | after_later, 0, step[before, kind])
+        rare = np.flatnonzero(later)
+        rest = tasks.fields(
+            place=pa.array(rare), word=pa.array(words[rare].view(np.int64)),
+            by_ending=pa.array(kind[rare], pa.int32()),
+            before=pa.array(before[rare], pa.int32(), mask=after_later[rare]),
+            after=pa.array(np.roll(kind, -1)[rare], pa.int32(), mask=np.roll(later, -1)[rare]))
         return tasks.fields(
-            n_tokens=pa.array(np.diff(bounds)), known=pa.array(segments.sums_of(at >= 0, bounds)),
-            base=pa.array(segments.sums_of(base, bounds).astype(float)),
+            n_tokens=pa.array(np.diff(bounds)), known=pa.array(segments.sums_of(found, bounds)),
+            base=pa.array(segments.sums_of(np.log10(seen + 1), bounds).astype(float)),
             score=pa.array(segments.sums_of(score, bounds).astype(float)),
-            rare=pa.ListArray.from_arrays(pa.array(where, pa.int32()),
-                                          pa.array(words[rare].view(np.int64))))
+            rare=pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(rare, bounds), pa.int32()), rest))
+
+    @F.arrow_udf("double")
+    def steps(before: pa.Array, kind: pa.Array, after: pa.Array) -> pa.Array:
+        first, own, last = (x.fill_null(-1).to_numpy(zero_copy_only=False)
+                            for x in (before, kind, after))
+        return pa.array(step[first, own] + np.where(last >= 0, step[own, last], 0))
 
     score = tasks.text_function(
-        "n_tokens long, known long, base double, score double, rare array<long>", kernel)
+        "n_tokens long, known long, base double, score double, rare array<struct<place: long, "
+        "word: long, by_ending: int, before: int, after: int>>", kernel)
     part = durable_checkpoint(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                     score(F.col("text").cast("string")).alias("s")).select("row", "doc_id", "s.*"),
         "text-scores")
     n = F.coalesce("n", F.lit(0))
-    rare = (part.select("row", F.explode("rare").alias("word"))
-            .join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
+    kind = F.coalesce("class", "by_ending")
+    room = F.log10(F.when(F.col("class").isNotNull(), n + DISCOUNT).otherwise(
+        F.greatest(n - DISCOUNT, F.lit(DISCOUNT))))
+    previous = F.lag("kind").over(Window.partitionBy("row").orderBy("place"))
+    rare = (part.select("row", F.explode("rare").alias("r")).select("row", "r.*")
+            .join(known, "word", "left").withColumn("kind", kind)
+            .withColumn("before", F.coalesce("before", previous))
+            .withColumn("steps", steps("before", "kind", "after")).groupBy("row").agg(
                 F.count("n").alias("more_known"), F.sum(F.log10(n + 1)).alias("more_base"),
-                F.sum(F.log10(F.greatest(n - DISCOUNT, F.lit(DISCOUNT)))).alias("more_score")))
+                F.sum(room + F.col("steps")).alias("more_score")))
     zero = F.lit(0)
     return part.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", zero)).alias("n_known"),

@@ -183,3 +183,30 @@ def test_scores_of_single_words_and_the_class_model(documents):
         assert math.isclose(row.base_score, base, abs_tol=1e-6)
     held_out = sorted(rows)[60:80]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_every_repeated_word_is_clustered_by_its_neighbours(documents, monkeypatch):
+    rng = random.Random(10)
+    # Two kinds of words take turns; all 3,000 have the same ending.
+    halves = [f"{i}ab" for i in range(0, 3000, 2)], [f"{i}ab" for i in range(1, 3000, 2)]
+    texts = [" ".join(rng.choice(halves[i % 2]) for i in range(200)) for _ in range(300)]
+    docs = documents([*texts, "1ab new 2ab newer newest 3ab", None])
+
+    def scores():
+        return sorted(class_language_model.score_texts(
+            docs, *class_language_model.learn(documents(texts[:250]))).collect())
+
+    rows = scores()
+    gain = sum(r.score - r.base_score for r in rows[250:300]) / sum(r.n_tokens for r in rows[250:300])
+    assert gain > 0.25  # knowing the kind of each word is worth log10(2) = 0.3
+    # The result does not depend on how many words the tasks hold.
+    monkeypatch.setattr(class_language_model, "SENT_WORDS", 700)
+    for row, other in zip(rows, scores(), strict=True):
+        assert row[:4] == other[:4]
+        assert np.allclose(row[4:], other[4:], rtol=1e-6)
+
+
+def test_scores_without_training_texts(documents):
+    docs = documents(["a b", None])
+    rows = class_language_model.score_texts(docs, *class_language_model.learn(docs.limit(0))).collect()
+    assert [(r.n_known, r.score < 0) for r in rows] == [(0, True)] * 2
