@@ -54,7 +54,7 @@ def pattern_votes(texts: list[str]) -> np.ndarray:
     def share(text: str, count: int) -> float:
         return count / (len(text) or 1)
 
-    return np.array([(share(t, sum(map(str.isupper, t[::7])) * 7) > 0.3,
+    return np.array([(share(t, sum(map(str.isupper, t))) > 0.3,
                       share(t, t.count("!")) > 0.02,
                       "!!!" in t or "?!" in t) for t in texts], bool).reshape(len(texts), PATTERNS)
 

@@ -167,6 +167,11 @@ def test_toxic_texts_are_told_apart_on_new_rows(documents, spark):
     assert toxicity.drop_toxic(docs, calm).count() == docs.count()
 
 
+def test_shouting_is_the_share_of_capitals_in_the_whole_text():
+    texts = ["Hello there", "hELLO THERE", "aaaaaaaAaaaaaaA", "aAAAAAAaAAAAAA", ""]
+    assert toxicity.pattern_votes(texts)[:, 0].tolist() == [False, True, False, True, False]
+
+
 def test_scores_of_single_words_and_the_class_model(documents):
     rng = random.Random(9)
     halves = WORDS[::2], WORDS[1::2]  # words of one kind follow each other
