@@ -27,17 +27,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import FEE_TYPE, SALES_TYPE, percent_of
 from ..functions.names import is_true, match_key
 from ..sources.tables import durable_checkpoint
 
+EXCLUDED_STATUS = "not activated"
+RATE_TYPE = "decimal(5,2)"
+
+
 def zero_fee() -> Column:
     return F.lit(0).cast(FEE_TYPE)
 
-EXCLUDED_STATUS = "not activated"
+
+def fee_at(sales: Column, rate: Column) -> Column:
+    """``rate`` percent of the sales; a rate of 0 pays 0 on missing sales too."""
+    return F.when(rate == 0, zero_fee()).otherwise(percent_of(sales, rate))
+
+
+def adhoc_fee(pooled_quantity: Column) -> Column:
+    """Fee of a pool's ``total_value`` if ``pooled_quantity`` reaches the rule's threshold."""
+    return F.when(is_true("adhoc_based") & (pooled_quantity >= F.col("quantity_to_qualify")),
+                  percent_of(F.col("total_value"), F.col("data_fee"))).otherwise(zero_fee())
 
 
 @dataclass(frozen=True)
@@ -69,6 +82,9 @@ class FeeInputs:
     # An already eligible purchase summary (buyer_key, product_key, quantity,
     # value), as the streaming form maintains it; replaces the ledger scan.
     summary: DataFrame | None = None
+    # Such a summary already relabelled with the customers it counts for
+    # (customer_key, customer_name in place of buyer_key).
+    attributed: DataFrame | None = None
 
     def active_accounts(self) -> DataFrame:
         return active_customers(self.accounts) if self.active is None else self.active
@@ -141,6 +157,57 @@ def keep_eligible(lines: DataFrame, wholesalers: DataFrame) -> DataFrame:
     return lines.filter(~match_key("supplier").isin(excluded_suppliers(wholesalers)))
 
 
+def in_period(lines: DataFrame, start=None, end=None) -> DataFrame:
+    """Lines dated from ``start`` to ``end``, both inclusive; None leaves a side open."""
+    if start is not None:
+        lines = lines.filter(F.col("transaction_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        lines = lines.filter(F.col("transaction_date") <= F.lit(end).cast("date"))
+    return lines
+
+
+def sum_purchases(lines: DataFrame, by: list[Column], rules: DataFrame | None = None,
+                  every_product: bool = False) -> DataFrame:
+    """Lines summed by ``by``, buyer key and product key.
+
+    Products that no rule names pay nothing of their own; they share the NULL
+    key, which keeps the sums few. With ``every_product`` each product keeps its
+    key, and its lowest and highest unit price are added.
+    """
+    prices = []
+    if every_product:
+        lines = lines.withColumn("product_key", match_key("product"))
+        prices = [F.min("sep").alias("lowest_price"), F.max("sep").alias("highest_price")]
+    elif rules is None:
+        lines = lines.withColumn("product_key", F.lit(None).cast("string"))
+    else:
+        named = rules.select(match_key("product").alias("product_key")).where(
+            "product_key is not null").distinct()
+        lines = lines.join(named, match_key("product") == named.product_key, "left")
+    return lines.groupBy(*by, match_key("customer_name").alias("buyer_key"), "product_key").agg(
+        F.sum("delivered_qty").alias("quantity"), F.sum("line_total").alias("value"), *prices)
+
+
+def with_tier_percentage(sales: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Add ``highest_tier_percentage``: the largest of the tiers that ``total_sales`` reaches.
+
+    The tiers become one ladder of minimums with the best percentage up to
+    each; halving steps find the last minimum that the sales reach. NULL below all of them.
+    """
+    # One row for each percentage, of which DECIMAL(5,2) has under 200,000.
+    steps = tiers.where("minimum_purchase is not null and tier_percentage is not null").groupBy(
+        "tier_percentage").agg(F.min("minimum_purchase").alias("minimum"))
+    best = F.max("tier_percentage").over(Window.orderBy("minimum"))
+    ladder = steps.select(F.struct("minimum", best.alias("rate")).alias("step")).agg(
+        F.array_sort(F.collect_list("step"))).scalar()
+    reached = F.aggregate(
+        F.array(*[F.lit(1 << bit) for bit in range(17, -1, -1)]), F.lit(0),
+        lambda at, step: F.when(F.get("_ladder", at + step - 1)["minimum"] <= F.col("total_sales"),
+                                at + step).otherwise(at))
+    return sales.withColumn("_ladder", ladder).withColumn(
+        "highest_tier_percentage", F.get("_ladder", reached - 1)["rate"]).drop("_ladder")
+
+
 # --------------------------------------------------------------------------
 # Line-level views
 
@@ -182,7 +249,7 @@ def _dedupe(inputs: FeeInputs) -> FeeInputs:
         tiers=inputs.tiers,
         rules=None if inputs.rules is None else
         inputs.rules.select("product", "quantity_to_qualify", "data_fee").distinct(),
-        summary=inputs.summary,
+        summary=inputs.summary, attributed=inputs.attributed,
     )
 
 
@@ -192,21 +259,24 @@ class FeeModel:
     ``period_columns`` are extra grouping columns computed from each ledger line
     (for example a month); every fee is then computed separately per value.
     ``start`` and ``end`` restrict the lines to an inclusive date range.
+    ``every_product`` keeps products apart that no rule names, with their prices.
     """
 
     def __init__(self, inputs: FeeInputs, options: FeeOptions = FeeOptions(),
-                 start=None, end=None, period_columns: dict[str, Column] | None = None):
+                 start=None, end=None, period_columns: dict[str, Column] | None = None,
+                 every_product: bool = False):
         self.options = options
         self.inputs = _dedupe(inputs) if options.dedupe_rules else inputs
         self.start = start
         self.end = end
+        self.every_product = every_product
         self.period_columns = dict(period_columns or {})
         self.period = list(self.period_columns)
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, name: str, build) -> DataFrame:
         """Build a shared sub-plan once per model, so that every fee reuses the same
-        plan (Spark then reuses its exchanges) and size checks run once."""
+        plan and Spark can reuse its exchanges."""
         if name not in self._memo:
             self._memo[name] = build()
         return self._memo[name]
@@ -220,8 +290,6 @@ class FeeModel:
     def purchase_summary(self) -> DataFrame:
         """Eligible ledger lines summed by (period, buyer key, product key).
 
-        Products that no rule names pay nothing of their own; they share the
-        NULL key, which keeps the summary small.
         Computed once and stored in the checkpoint folder: every fee reads the
         stored summary, so the ledger is scanned exactly once however many fees
         use it.
@@ -233,28 +301,18 @@ class FeeModel:
         return self._once("summary", build)
 
     def _purchase_summary(self) -> DataFrame:
-        ledger = self.inputs.ledger
-        if self.start is not None:
-            ledger = ledger.filter(F.col("transaction_date") >= F.lit(self.start).cast("date"))
-        if self.end is not None:
-            ledger = ledger.filter(F.col("transaction_date") <= F.lit(self.end).cast("date"))
-        ledger = keep_eligible(ledger, self.inputs.wholesalers)
-        keys = [c.alias(n) for n, c in self.period_columns.items()]
-        if self.inputs.rules is None:
-            ledger = ledger.withColumn("product_key", F.lit(None).cast("string"))
-        else:
-            named = self.inputs.rules.select(match_key("product").alias("product_key")).where(
-                "product_key is not null").distinct()
-            ledger = ledger.join(named, match_key("product") == named.product_key, "left")
-        return ledger.groupBy(
-            *keys, match_key("customer_name").alias("buyer_key"), "product_key",
-        ).agg(F.sum("delivered_qty").alias("quantity"), F.sum("line_total").alias("value"))
+        lines = keep_eligible(in_period(self.inputs.ledger, self.start, self.end),
+                              self.inputs.wholesalers)
+        return sum_purchases(lines, [c.alias(n) for n, c in self.period_columns.items()],
+                             self.inputs.rules, self.every_product)
 
     def attributed_summary(self) -> DataFrame:
         """The summary relabelled with each customer it counts for."""
         return self._once("attributed", self._attributed_summary)
 
     def _attributed_summary(self) -> DataFrame:
+        if self.inputs.attributed is not None:
+            return self.inputs.attributed
         amap = durable_checkpoint(
             attribution_map(self.inputs.accounts, self.inputs.links,
                             self.inputs.active_accounts())
@@ -278,30 +336,30 @@ class FeeModel:
                  .join(targets, "customer_key", "left"))
         grouped = pairs.groupBy(*self.period, "customer_key", "customer_name", "target_based",
                                 "target", "data_fee").agg(
-            F.sum("total_sales").cast(SALES_TYPE).alias("total_sales"))
-        fee = F.when(is_true("target_based") & (F.col("total_sales") >= F.col("target")),
-                     percent_of(F.col("total_sales"), F.col("data_fee"))).otherwise(zero_fee())
-        return grouped.withColumn("target_fee", fee.cast(FEE_TYPE))
+            F.sum("total_sales").cast(SALES_TYPE).alias("total_sales"),
+            F.count("*").alias("sales_times"))
+        rate = F.when(is_true("target_based") & (F.col("total_sales") >= F.col("target")),
+                      F.col("data_fee")).otherwise(0)
+        return grouped.withColumn("target_rate", rate.cast(RATE_TYPE)).withColumn(
+            "target_fee", fee_at(F.col("total_sales"), F.col("target_rate")))
 
     def tier_fees(self) -> DataFrame:
-        sales = self.customer_sales()
         flags = self._active().select("customer_key", "tier_based").distinct()
-        # One row for each percentage, of which DECIMAL(5,2) has under 200,000.
-        ladder = F.broadcast(self.inputs.tiers.groupBy("tier_percentage").agg(
-            F.min("minimum_purchase").alias("minimum_purchase")))
-        per_flag = sales.join(flags, "customer_key")
-        reached = per_flag.join(ladder, per_flag.total_sales >= ladder.minimum_purchase, "left")
-        best = reached.groupBy(*self.period, "customer_key", "customer_name", "tier_based",
-                               "total_sales").agg(
-            F.max("tier_percentage").alias("highest_tier_percentage"))
-        fee = F.when(is_true("tier_based"),
-                     percent_of(F.col("total_sales"), F.col("highest_tier_percentage"))
-                     ).otherwise(zero_fee())
-        return best.withColumn("tier_fee", fee.cast(FEE_TYPE))
+        best = with_tier_percentage(self.customer_sales().join(flags, "customer_key"),
+                                    self.inputs.tiers)
+        rate = F.when(is_true("tier_based"), F.col("highest_tier_percentage")).otherwise(0)
+        return best.withColumn("tier_rate", rate.cast(RATE_TYPE)).withColumn(
+            "tier_fee", fee_at(F.col("total_sales"), F.col("tier_rate")))
 
-    def adhoc_fee_pools(self) -> DataFrame:
+    def pooled_purchases(self, detail: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+        """Purchases summed by ad-hoc pool, and the columns that make a pool.
+
+        ``detail`` names further columns of the summary that split the sums.
+        """
+        detail = detail or []
         per_product = (self.attributed_summary()
-                       .groupBy(*self.period, "customer_key", "customer_name", "product_key")
+                       .groupBy(*self.period, "customer_key", "customer_name", "product_key",
+                                *detail)
                        .agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value")))
         rules = self.inputs.rules.select(
             match_key("product").alias("rule_product_key"), "quantity_to_qualify", "data_fee")
@@ -309,17 +367,17 @@ class FeeModel:
         matched = (per_product.join(rules, per_product.product_key == rules.rule_product_key,
                                     "left")
                    .join(active, "customer_key"))
-        keys = [*self.period, "customer_key", "customer_name", "adhoc_based",
+        pool = [*self.period, "customer_key", "customer_name", "adhoc_based",
                 "quantity_to_qualify", "data_fee"]
         if self.options.adhoc_per_product:
-            keys.append("rule_product_key")
-        pools = matched.groupBy(*keys).agg(
+            pool.append("rule_product_key")
+        return matched.groupBy(*pool, *detail).agg(
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.sum("value").cast(SALES_TYPE).alias("total_value"))
-        fee = F.when(is_true("adhoc_based")
-                     & (F.col("total_quantity") >= F.col("quantity_to_qualify")),
-                     percent_of(F.col("total_value"), F.col("data_fee"))).otherwise(zero_fee())
-        return pools.withColumn("adhoc_fee", fee.cast(FEE_TYPE))
+            F.sum("value").cast(SALES_TYPE).alias("total_value")), pool
+
+    def adhoc_fee_pools(self) -> DataFrame:
+        pools, _ = self.pooled_purchases()
+        return pools.withColumn("adhoc_fee", adhoc_fee(F.col("total_quantity")))
 
     def adhoc_fees(self) -> DataFrame:
         return (self.adhoc_fee_pools().groupBy(*self.period, "customer_key", "customer_name")
@@ -328,16 +386,20 @@ class FeeModel:
     # -- totals ---------------------------------------------------------
 
     def fee_rows(self) -> DataFrame:
-        """Every fee row before the final filter, with ``total_fees`` possibly NULL."""
+        """Every fee row before the final filter, with ``total_fees`` possibly NULL.
+
+        ``target_rate`` and ``tier_rate`` are the percentages paid. ``sales_times`` is how
+        often the row counts the customer's sales, as repeated accounts and targets multiply.
+        """
         keys = [*self.period, "customer_key"]
-        target = self.target_fees().select(*keys, "customer_name", "total_sales", "target_fee")
-        tier = self.tier_fees().select(*keys, "tier_fee")
+        target = self.target_fees().select(*keys, "customer_name", "total_sales", "target_fee",
+                                           "sales_times", "target_rate")
+        tier = self.tier_fees().select(*keys, "tier_fee", "tier_rate")
         adhoc = self.adhoc_fees().select(*keys, "adhoc_fee")
         rows = target.join(tier, keys, "left").join(adhoc, keys, "left")
         if self.options.null_fee_as_zero:
-            rows = rows.select(*keys, "customer_name", "total_sales",
-                               *[F.coalesce(c, zero_fee()).alias(c)
-                                 for c in ("target_fee", "tier_fee", "adhoc_fee")])
+            rows = rows.withColumns({c: F.coalesce(c, zero_fee())
+                                     for c in ("target_fee", "tier_fee", "adhoc_fee")})
         total = F.col("target_fee") + F.col("tier_fee") + F.col("adhoc_fee")
         return rows.withColumn("total_fees", total.cast(FEE_TYPE))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import FEE_TYPE, SALES_TYPE
+from ..operators import buyers, fee_breakdowns
 from ..operators import fees as fee_ops
 from ..operators import invoices as inv_ops
 from ..operators.fees import FEE_COLUMNS, FeeInputs, FeeModel, FeeOptions
@@ -171,3 +172,19 @@ def rep_fee_summary(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("month", "rep_name")
             .agg(F.count_distinct("customer_key").alias("customers"),
                  F.sum("total_fees").cast(FEE_TYPE).alias("total_fees")))
+
+# -- breakdowns ----------------------------------------------------------
+
+def supplier_exclusion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer loses in sales and fees to each wholesaler that is not activated."""
+    return fee_breakdowns.exclusion_impact(load_fee_inputs(spark, root))
+
+def fee_totals_by_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's fees split by catalogue basket."""
+    return fee_breakdowns.fees_by_basket(load_fee_inputs(spark, root),
+                                         Tables(spark, root).catalogue)
+
+def unmatched_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers that no customer or member store is named after, with the nearest known name."""
+    t = Tables(spark, root)
+    return buyers.unmatched_buyers(t.delivery_ledger, t.accounts, t.store_links)

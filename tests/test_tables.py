@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from rebatekit.sources.tables import SCHEMAS, read_table_columns
+from rebatekit.sources.tables import SCHEMAS, read_table_columns, table_path
 
 
 def test_missing_table_is_created_empty(spark, scratch_dir):
@@ -13,7 +13,7 @@ def test_missing_table_is_created_empty(spark, scratch_dir):
     columns = ["request_id", "customer_name", "created_at"]
     df = read_table_columns(spark, root, "fund_requests", columns)
     assert df.columns == columns and df.count() == 0
-    stored = spark.read.parquet(os.path.join(root, "fund_requests"))
+    stored = spark.read.parquet(table_path(spark, root, "fund_requests"))
     assert stored.schema.fieldNames() == SCHEMAS["fund_requests"].fieldNames()
 
 
