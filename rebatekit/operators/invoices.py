@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import FEE_TYPE, VAT_RATE, money_text, round_cents
+from ..functions.money import FEE_TYPE, SALES_TYPE, VAT_RATE, money_text, round_cents
 from ..functions.names import match_key
 from ..functions.text import html_escape, html_text
 
@@ -50,8 +50,7 @@ def with_company(fees: DataFrame, companies: DataFrame, company_id: int | None =
 
     With ``company_id`` the company is looked up as a scalar subquery (NULL
     fields when absent, so no fee row is lost). With ``None`` every fee row is
-    paired with every stored company (an unrestricted company join); the company
-    table is small and is broadcast behind a size check.
+    paired with every stored company, of which there are a few.
     """
     if company_id is not None:
         one = companies.filter(F.col("company_id") == F.lit(company_id))
@@ -121,16 +120,48 @@ def invoice_candidates(fees: DataFrame, accounts: DataFrame,
                                    F.col("customer_id")).alias("acct"))
                      .select("customer_key", F.col("acct.customer_id").alias("customer_id"),
                              F.col("acct.rep_name").alias("rep_name")))
-    millis = epoch_millis(as_of)
-    stamp = as_of.replace(tzinfo=None) if as_of.tzinfo is None else \
-        as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    invoices = (single.join(first_account, "customer_key", "left")
-                .withColumn("invoice_number",
-                            F.concat(F.lit("INV-"), F.col("customer_id").cast("string"),
-                                     F.lit(f"-{millis}")))
-                .withColumn("invoice_date", F.lit(stamp).cast("timestamp_ntz"))
-                .withColumn("total_amount", round_cents(F.col("total_fees"))))
-    return invoices, rejected
+    invoices = with_invoice_number(single.join(first_account, "customer_key", "left"), as_of)
+    return invoices, rejected.withColumn("invoice_date", invoice_date(as_of))
+
+
+def invoice_date(as_of: dt.datetime) -> Column:
+    """The run time in UTC, without zone."""
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(as_of).cast("timestamp_ntz")
+
+
+def with_invoice_number(fees: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Add the invoice's number, date and amount to one fee row for each ``customer_id``."""
+    number = F.concat(F.lit("INV-"), F.col("customer_id").cast("string"),
+                      F.lit(f"-{epoch_millis(as_of)}"))
+    return fees.withColumns({"invoice_number": number, "invoice_date": invoice_date(as_of),
+                             "total_amount": round_cents(F.col("total_fees"))})
+
+
+def reconciliation_rows(purchases: DataFrame, invoices: DataFrame, keys: list[str]) -> DataFrame:
+    """The products behind each invoice, one row for each product.
+
+    ``purchases`` is the attributed purchase summary with every product kept
+    apart; ``keys`` are the columns by which it belongs to an invoice.
+    """
+    return (purchases.join(invoices.select(*keys, "invoice_number"), keys)
+            .groupBy("invoice_number", F.col("product_key").alias("product"))
+            .agg(F.sum("quantity").cast("bigint").alias("delivered_qty"),
+                 F.min("lowest_price").alias("lowest_price"),
+                 F.max("highest_price").alias("highest_price"),
+                 F.sum("value").cast(SALES_TYPE).alias("sales")))
+
+
+def reconciliation_pages(rows: DataFrame) -> DataFrame:
+    """``invoice_number, page``: the reconciliation rows of each invoice as HTML table rows."""
+    amounts = [html_text(F.col("delivered_qty")),
+               *[money_text(F.col(c)) for c in ("lowest_price", "highest_price", "sales")]]
+    row = F.format_string("<tr><td>%s</td>" + "<td>%s</td>" * 4 + "</tr>",
+                          html_text(F.col("product")), *amounts)
+    return rows.groupBy("invoice_number").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("product", row.alias("html")))),
+        lambda r: r["html"]), "").alias("page"))
 
 
 INVOICE_TEMPLATE = (
@@ -150,7 +181,9 @@ INVOICE_TEMPLATE = (
     "<section class=\"banking\"><h2>Banking details</h2><p>Bank: %s</p><p>Branch: %s</p>"
     "<p>Branch code: %s</p><p>Account: %s</p></section>"
     "<section class=\"reconciliation\" style=\"page-break-before: always\">"
-    "<h2>Reconciliation</h2><p>Invoice %s</p></section>"
+    "<h2>Reconciliation</h2><p>Invoice %s</p>"
+    "<table class=\"products\"><tr><th>Product</th><th>Quantity</th><th>Lowest price</th>"
+    "<th>Highest price</th><th>Sales</th></tr>%s</table></section>"
     "</body></html>"
 )
 
@@ -161,7 +194,8 @@ def render_invoice_html(invoices: DataFrame, bank_fields: dict[str, str] | None
 
     ``invoices`` carries the invoice, party and VAT columns (see
     :func:`attach_parties` and :func:`add_vat`). Missing fields print ``N/A``;
-    bank fields print blank unless ``bank_fields`` maps them to columns.
+    bank fields print blank unless ``bank_fields`` maps them to columns. A column
+    ``page``, if there is one, holds the rows of the reconciliation page.
     """
     bank = bank_fields or {}
 
@@ -180,7 +214,7 @@ def render_invoice_html(invoices: DataFrame, bank_fields: dict[str, str] | None
         money_text(F.col("net")), money_text(F.col("vat")), money_text(F.col("gross")),
         bank_col("bank_name"), bank_col("branch_name"), bank_col("branch_code"),
         bank_col("bank_account"),
-        number,
+        number, F.coalesce(F.col("page"), F.lit("")) if "page" in invoices.columns else F.lit(""),
     )
     return invoices.withColumn("html", html)
 

@@ -20,7 +20,10 @@ from ..sources.archives import UNKNOWN_REP
 from ..sources.tables import Tables
 
 def load_fee_inputs(spark: SparkSession, root: str) -> FeeInputs:
-    t = Tables(spark, root)
+    return fee_inputs(Tables(spark, root))
+
+def fee_inputs(t: Tables) -> FeeInputs:
+    """What the fee calculation reads of the tables."""
     return FeeInputs(ledger=t.delivery_ledger, accounts=t.accounts, links=t.store_links,
                      wholesalers=t.wholesalers, targets=t.fee_targets, tiers=t.fee_tiers,
                      rules=t.adhoc_rules)
