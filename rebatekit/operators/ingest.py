@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions import cells
 from ..functions.text import strip_edges
 from ..sources.numbering import next_id, number_rows
-from ..sources.sheets import ROW_ORDER, SHEET_ROW, field
+from ..sources.sheets import DELIVERY, ROW_ORDER, field
 from ..sources.tables import CUSTOMER_TEXT_FIELDS, LEDGER_COLUMNS
 
 ROW_ID = ["file_path", "received_at", "row_no"]
@@ -204,6 +204,14 @@ def clean_adhoc_rules(rows: DataFrame, rules: DataFrame, as_of: dt.datetime,
     return _with_new_ids(shaped, rules, "id", with_ids)
 
 
+def empty_deliveries(deliveries: DataFrame, upload_cells: DataFrame) -> DataFrame:
+    """One 'empty file' row, without row number, for each delivery that brought no cells."""
+    return deliveries.select(*DELIVERY).distinct().join(
+        upload_cells.select(*DELIVERY).distinct(), DELIVERY, "left_anti").select(
+        "file_path", "received_at", F.lit(None).cast("int").alias("row_no"),
+        F.lit("empty file").alias("reason"))
+
+
 def clean_targets(rows: DataFrame, targets: DataFrame, with_ids: bool = True) -> DataFrame:
     """Target sheet rows, all kept if the file is readable; unconvertible numbers become NULL."""
     name = field("Customer_Name")
@@ -269,9 +277,3 @@ def earliest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.min(F.struct(*ROW_ORDER)).alias("_first"))
 
-
-def rows_of(rows: DataFrame, feed: str) -> DataFrame:
-    return rows.filter(F.col("feed") == feed)
-
-
-SHEET_KEY = SHEET_ROW

@@ -38,6 +38,26 @@ def _finish(spark: SparkSession, result: DataFrame, name: str, accepted_columns:
     return stored
 
 
+# The table that each feed's accepted rows join.
+FEED_TABLES = {"sales": "delivery_ledger", "customers": "accounts", "group_members": "store_links",
+               "wholesalers": "wholesalers", "adhoc_rules": "adhoc_rules", "targets": "fee_targets",
+               "products": "catalogue"}
+
+
+def clean_feed(feed: str, rows: DataFrame, t: Tables, as_of: dt.datetime,
+               with_ids: bool = True) -> DataFrame:
+    """The sheet rows of one feed as rows of its table, with a ``reason`` where rejected."""
+    if feed == "sales":
+        return ingest.clean_sales(rows)
+    if feed == "group_members":
+        return ingest.clean_group_members(rows)
+    if feed == "adhoc_rules":
+        return ingest.clean_adhoc_rules(rows, t.adhoc_rules, as_of, with_ids=with_ids)
+    clean = {"customers": ingest.clean_customers, "wholesalers": ingest.clean_wholesalers,
+             "targets": ingest.clean_targets, "products": ingest.clean_products}[feed]
+    return clean(rows, getattr(t, FEED_TABLES[feed]), with_ids=with_ids)
+
+
 def sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded sheet row as a header-to-cell map."""
     return read_sheet_rows(Tables(spark, root).upload_cells)
@@ -101,10 +121,16 @@ def load_wholesaler_workbooks(spark: SparkSession, root: str,
 def load_adhoc_rule_workbooks(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                               rules_path: str | None = None,
                               quarantine_path: str | None = None) -> DataFrame:
-    """Load ad-hoc rule rows; reject rows missing product, quantity or fee."""
+    """Load ad-hoc rule rows; reject rows missing product, quantity or fee.
+
+    A delivery that brought no cells gives one row with the reason 'empty file'.
+    """
     t = Tables(spark, root)
     result = ingest.clean_adhoc_rules(read_sheet_rows(t.upload_cells, "adhoc_rules"),
                                       t.adhoc_rules, _run_time(as_of))
+    own = F.col("feed") == "adhoc_rules"
+    result = result.unionByName(ingest.empty_deliveries(
+        t.upload_deliveries.where(own), t.upload_cells.where(own)), allowMissingColumns=True)
     stored = _finish(spark, result, "adhoc_rules", t.adhoc_rules.columns, rules_path,
                      quarantine_path)
     return stored.select("file_path", "received_at", "row_no", "reason", "id", "product",
@@ -159,25 +185,11 @@ def ingest_reject_summary(spark: SparkSession, root: str, as_of: dt.datetime | N
                           ) -> DataFrame:
     """Accepted and rejected sheet rows per feed, delivery and reason, over all uploads."""
     t = Tables(spark, root)
-    rows = read_sheet_rows(t.upload_cells)
-    outcomes = [
-        ("sales", ingest.clean_sales(ingest.rows_of(rows, "sales"))),
-        ("customers", ingest.clean_customers(ingest.rows_of(rows, "customers"), t.accounts,
-                                             with_ids=False)),
-        ("group_members", ingest.clean_group_members(ingest.rows_of(rows, "group_members"))),
-        ("wholesalers", ingest.clean_wholesalers(ingest.rows_of(rows, "wholesalers"),
-                                                 t.wholesalers, with_ids=False)),
-        ("adhoc_rules", ingest.clean_adhoc_rules(ingest.rows_of(rows, "adhoc_rules"),
-                                                 t.adhoc_rules, _run_time(as_of),
-                                                 with_ids=False)),
-        ("targets", ingest.clean_targets(ingest.rows_of(rows, "targets"), t.fee_targets,
-                                         with_ids=False)),
-        ("products", ingest.clean_products(ingest.rows_of(rows, "products"), t.catalogue,
-                                           with_ids=False)),
-    ]
     combined = None
-    for feed, df in outcomes:
-        part = df.select(F.lit(feed).alias("feed"), "file_path", "received_at", "reason")
+    for feed in FEED_TABLES:
+        rows = read_sheet_rows(t.upload_cells, feed)
+        part = clean_feed(feed, rows, t, _run_time(as_of), with_ids=False).select(
+            F.lit(feed).alias("feed"), "file_path", "received_at", "reason")
         combined = part if combined is None else combined.unionByName(part)
     return combined.groupBy("feed", "file_path", "received_at", "reason").agg(
         F.count(F.lit(1)).alias("rows"))

@@ -48,6 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("row_no", _I), ("col_no", _I), ("header", _S), ("kind", _S), ("text_value", _S),
         ("number_value", T.DoubleType()), ("bool_value", _B),
     ),
+    "upload_deliveries": _schema(
+        ("file_path", _S), ("received_at", _TS), ("feed", _S), ("row_count", _I),
+    ),
     "workbook_files": _schema(
         ("file_path", _S), ("received_at", _TS), ("content", T.BinaryType()),
     ),
