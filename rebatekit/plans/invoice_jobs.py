@@ -46,9 +46,8 @@ def issue_invoices(candidates: DataFrame, purchases: DataFrame, keys: list[str],
     ledger = read_ledger(spark, ledger_path)
     fresh = candidates.join(ledger.select("invoice_number"), "invoice_number", "left_anti")
     # Numbered before rendering, so that sorting moves no documents.
-    numbered = durable_checkpoint(
-        number_rows(fresh, [F.col("customer_id").asc_nulls_last()], name="invoice_id",
-                    start=next_id(ledger, "invoice_id")), "invoices-numbered")
+    numbered = number_rows(fresh, [F.col("customer_id").asc_nulls_last()], name="invoice_id",
+                           start=next_id(ledger, "invoice_id"))
     products = durable_checkpoint(inv.reconciliation_rows(purchases, numbered, keys),
                                   "invoice-products")
     billed = inv.with_company(numbered, tables.company_profiles, company_id).join(
@@ -85,7 +84,6 @@ def generate_invoices(spark: SparkSession, root: str, ledger_path: str, start, e
                                                   as_of)
     added = issue_invoices(candidates, model.attributed_summary(), ["customer_key"], t,
                            ledger_path, company_id)
-    rejected = durable_checkpoint(rejected, "invoices-rejected")
     append_new_rows(rejected, rejected_path(ledger_path), ["customer_key", "invoice_date"])
     return added, rejected
 

@@ -192,9 +192,10 @@ def append_rows(df: DataFrame, path: str) -> None:
 def append_new_rows(df: DataFrame, path: str, key: list[str]) -> None:
     """Append the rows whose ``key`` the table at ``path`` lacks, so that a repeated run adds none."""
     spark = df.sparkSession
-    ensure_table(spark, path, df.schema)
-    stored = spark.read.schema(df.schema).parquet(path).select(*key).distinct()
-    append_rows(df.join(stored, key, "left_anti").select(*df.columns), path)
+    if table_exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path).select(*key).distinct()
+        df = df.join(stored, key, "left_anti").select(*df.columns)
+    append_rows(df, path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
