@@ -64,7 +64,9 @@ def start_fee_totals(spark: SparkSession, ledger_source: str, tables: FeeInputs,
                                          compact_every)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = summary_state.record(batch, batch_id)
+        # From here on the stored copy is used, so that the stream's sums are computed once.
+        batch = summary_state.record(batch, batch_id)
+        current = summary_state.current(batch_id)
         earlier = state.read_snapshot(spark, totals_path, before=batch_id)
         if earlier is None:
             state.write_batch(totals_for(current), totals_path, batch_id)
@@ -109,42 +111,71 @@ def start_sales_loader(spark: SparkSession, cells_stream: DataFrame, checkpoint:
     """Load a stream of sales cell records into the ledger; returns the stream writer.
 
     Deliveries arrive in received_at order. A file path is taken once, at its
-    earliest delivery; the taken paths are a snapshot per batch (``taken_path``),
-    so restarts remember them. A taken delivery's cells may come in several
-    batches: they are kept beside the outcomes, and a sheet row that gains cells is
-    cleaned again. Its newest outcome counts (:func:`current_outcomes`).
+    earliest delivery. ``taken_path`` keeps an index: each taken delivery and the
+    batches that hold its cells. A sheet row whose cells come in several batches is
+    cleaned again from exactly those batches. Its newest outcome then replaces the
+    earlier one in the ledger and the quarantine, which hold every sheet row once.
     """
     stream = cells_stream.filter(F.col("feed") == "sales")
-    taken_path = taken_path or outcomes_path.rstrip("/") + "-taken"
     cells_path = outcomes_path.rstrip("/") + "-cells"
+    index = state.CompactedState(spark, taken_path or outcomes_path.rstrip("/") + "-taken",
+                                 ["file_path"])
 
     def load(arrived: DataFrame, batch_id: int) -> None:
         # Stored first, so that the source is read and decoded once.
         state.write_batch(arrived, cells_path, batch_id)
         batch = spark.read.schema(arrived.schema).parquet(state.batch_folder(cells_path, batch_id))
-        deliveries = batch.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
-        before = state.read_snapshot(spark, taken_path, before=batch_id)
-        if before is not None:
-            deliveries = deliveries.join(before.select("file_path"), "file_path", "left_anti")
-            deliveries = before.unionByName(deliveries.select(*before.columns))
-        state.write_batch(deliveries, taken_path, batch_id)
-        deliveries = state.read_snapshot(spark, taken_path, before=batch_id + 1)
-        taken = batch.join(deliveries, DELIVERY, "left_semi")
-        earlier = state.read_batches(spark, cells_path, before=batch_id)
-        if earlier is not None:
-            rows = taken.select(*SHEET_ROW).distinct()
-            taken = taken.unionByName(
-                earlier.join(rows, SHEET_ROW, "left_semi").select(*taken.columns))
-        outcome = ingest.clean_sales(read_sheet_rows(taken))
-        state.write_batch(outcome, outcomes_path, batch_id)
-        stored = spark.read.parquet(state.batch_folder(outcomes_path, batch_id))
-        state.write_batch(stored.filter("accepted").select(*LEDGER_COLUMNS), ledger_path,
-                          batch_id)
-        state.write_batch(stored.filter(~F.col("accepted")), quarantine_path, batch_id)
+        files = batch.groupBy("file_path").agg(F.min("received_at").alias("first_at"),
+                                               F.collect_set("received_at").alias("arrivals"))
+        before = index.current(batch_id - 1)
+        if before is None:
+            before = spark.createDataFrame(
+                [], "file_path string, received_at timestamp_ntz, batches array<bigint>")
+        taken = index.record(
+            files.join(before, "file_path", "left")
+            .withColumn("received_at", F.coalesce("received_at", "first_at"))
+            .where(F.array_contains("arrivals", F.col("received_at")))
+            .select("file_path", "received_at", F.array_append(
+                F.coalesce("batches", F.array().cast("array<bigint>")),
+                F.lit(batch_id).cast("bigint")).alias("batches")), batch_id)
+        cells = batch.join(taken, DELIVERY, "left_semi")
+        earlier = _batches(taken, F.col("batches") < batch_id)
+        if earlier:
+            rows = cells.select(*SHEET_ROW).distinct()
+            cells = cells.unionByName(state.read_chosen(spark, cells_path, earlier).join(
+                rows, SHEET_ROW, "left_semi").select(*cells.columns))
+        state.write_batch(ingest.clean_sales(read_sheet_rows(cells)), outcomes_path, batch_id)
+        replaced = []
+        if earlier:
+            newest = state.read_chosen(spark, outcomes_path, [batch_id]).select(*SHEET_ROW)
+            replaced = [row[0] for row in state.read_chosen(spark, outcomes_path, earlier).join(
+                newest, SHEET_ROW, "left_semi").select(state.BATCH).distinct().collect()]
+        # Replaced rows go first, so that no reader finds a sale twice.
+        for changed in [*replaced, batch_id]:
+            publish(changed, batch_id)
+
+    def publish(changed: int, upto: int) -> None:
+        """Write a batch's ledger and quarantine rows, without those cleaned again up to ``upto``."""
+        rows = state.read_chosen(spark, outcomes_path, [changed]).drop(state.BATCH)
+        later = []
+        if changed < upto:
+            later = _batches(index.current(upto).join(rows, DELIVERY, "left_semi"),
+                             F.col("batches") > changed)
+        if later:
+            again = state.read_chosen(spark, outcomes_path, later).select(*SHEET_ROW)
+            rows = rows.join(again, SHEET_ROW, "left_anti").select(*rows.columns)
+        state.write_batch(rows.filter("accepted").select(*LEDGER_COLUMNS), ledger_path, changed)
+        state.write_batch(rows.filter(~F.col("accepted")), quarantine_path, changed)
 
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
 
 
+def _batches(deliveries: DataFrame, wanted) -> list[int]:
+    """The distinct ids of the wanted batches that hold cells of the deliveries."""
+    return [row[0] for row in deliveries.select(F.explode("batches").alias("batches")).where(
+        wanted).distinct().collect()]
+
+
 def start_sales_uploads(spark: SparkSession, cells_source: str, checkpoint: str,
                         outcomes_path: str, ledger_path: str, quarantine_path: str):
     """Load sales cells arriving in a stored cell-record table (``upload_cells`` layout)."""
@@ -193,10 +224,10 @@ def start_approval_state(spark: SparkSession, decisions_source: str, checkpoint:
     stream = spark.readStream.schema(SCHEMAS["approval_decisions"]).parquet(decisions_source)
     latest = approvals.latest_statuses(stream)
 
+    statuses = state.CompactedState(spark, state_log, ["request_id"])
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read_snapshot(spark, state_log, before=batch_id)
-        state.write_batch(state.merge_snapshot(previous, batch, ["request_id"]), state_log,
-                          batch_id)
+        statuses.record(batch, batch_id)
 
     return (latest.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint))
@@ -205,7 +236,7 @@ def start_approval_state(spark: SparkSession, decisions_source: str, checkpoint:
 def current_approval_state(spark: SparkSession, requests: DataFrame, state_log: str
                            ) -> DataFrame:
     """Every request with its statuses as of the latest batch."""
-    latest = state.read_snapshot(spark, state_log)
+    latest = state.CompactedState(spark, state_log, ["request_id"]).current()
     if latest is None:
         return requests.select("request_id", *STATUS_COLUMNS)
     return approvals.apply_statuses(requests, latest).select("request_id", *STATUS_COLUMNS)

@@ -76,6 +76,11 @@ def read_snapshot(spark: SparkSession, path: str, before: int | None = None
     return spark.read.parquet(batch_folder(path, ids[-1]))
 
 
+def read_chosen(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+    """The batches ``ids`` under ``path``, with their ``batch_id``."""
+    return spark.read.option("basePath", path).parquet(*[batch_folder(path, i) for i in ids])
+
+
 def merge_snapshot(previous: DataFrame | None, changed: DataFrame, key: list[str]
                    ) -> DataFrame:
     """The previous snapshot with every changed key replaced by its new row.
@@ -119,24 +124,24 @@ class CompactedState:
         self.compact_every = compact_every
 
     def record(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Store batch ``batch_id``'s changed rows and return the current state."""
+        """Store batch ``batch_id``'s changed rows and return the stored copy."""
         write_batch(changed, self.deltas, batch_id)
-        current = self.current(batch_id)
         if batch_id % self.compact_every == 0:
-            write_batch(current, self.snapshots, batch_id)
-            current = self.spark.read.parquet(batch_folder(self.snapshots, batch_id))
-        return current
-
-    def current(self, upto: int) -> DataFrame:
-        """The state after batch ``upto``."""
-        base_ids = [i for i in batch_ids(self.spark, self.snapshots) if i < upto]
-        since = base_ids[-1] if base_ids else -1
-        deltas = [i for i in batch_ids(self.spark, self.deltas) if since < i <= upto]
-        log = (self.spark.read.option("basePath", self.deltas)
-               .parquet(*[batch_folder(self.deltas, i) for i in deltas]))
-        changes = latest_by_key(log, self.key)
-        base = (self.spark.read.parquet(batch_folder(self.snapshots, since))
-                if base_ids else None)
+            write_batch(self.current(batch_id), self.snapshots, batch_id)
+        return self.spark.read.schema(changed.schema).parquet(batch_folder(self.deltas, batch_id))
+
+    def current(self, upto: int | None = None) -> DataFrame | None:
+        """The state after batch ``upto`` (the last one by default); None before the first."""
+        deltas = [i for i in batch_ids(self.spark, self.deltas) if upto is None or i <= upto]
+        if not deltas:
+            return None
+        # A snapshot may be missing or half written if its batch broke off, so the
+        # last batch never rests on its own.
+        bases = [i for i in batch_ids(self.spark, self.snapshots) if i < deltas[-1]]
+        since = bases[-1] if bases else -1
+        changes = latest_by_key(read_chosen(self.spark, self.deltas, [i for i in deltas if i > since]),
+                                self.key)
+        base = self.spark.read.parquet(batch_folder(self.snapshots, since)) if bases else None
         return merge_snapshot(base, changes, self.key)
 
 

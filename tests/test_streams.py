@@ -92,3 +92,30 @@ def test_delivery_split_over_batches_loses_no_row(spark, scratch_dir):
     streamed = jobs.current_outcomes(spark, base + "/outcomes")
     batch = ingest.clean_sales(read_sheet_rows(_cells(spark, "up/a.xlsx", received, rows)))
     assert_same_rows(spark_rows(streamed), spark_rows(batch, streamed.columns), "uploads")
+
+
+def test_a_row_cleaned_again_is_in_the_ledger_once(spark, scratch_dir, monkeypatch):
+    received = dt.datetime(2024, 3, 1, 8, 0)
+    rows = [(2, 1, "Transaction_Date", "2024-02-28"), (2, 2, "Customer_Name", "Alpha"),
+            (3, 1, "Transaction_Date", "2024-02-27"), (3, 2, "Customer_Name", "Bravo"),
+            (3, 3, "Product", "P1"), (4, 2, "Customer_Name", "Carl"),
+            (4, 1, "Transaction_Date", "2024-02-26")]
+    other = [(2, 1, "Transaction_Date", "2024-01-01")]
+    # Row 3 comes in three batches, row 4 is rejected until its date arrives.
+    batches = [("a", rows[:3]), ("other", other), ("a", rows[3:4]), ("a", rows[5:6]), ("a", rows[4:5] + rows[6:])]
+    source, base = os.path.join(scratch_dir, "cells"), os.path.join(scratch_dir, "run")
+    read, original = [], state.read_chosen
+    monkeypatch.setattr(state, "read_chosen", lambda spark, path, ids: (
+        read.extend(ids if path.endswith("-cells") else []), original(spark, path, ids))[1])
+    for i, (name, part) in enumerate(batches):
+        _cells(spark, f"up/{name}.xlsx", received, part).write.parquet(f"{source}/{i}")
+        state.run_until_caught_up(jobs.start_sales_uploads(
+            spark, source + "/*", base + "/cp", base + "/outcomes", base + "/ledger",
+            base + "/quarantine"))
+        if i == 3:
+            assert state.read_batches(spark, base + "/quarantine").count() == 1
+    ledger = state.read_batches(spark, base + "/ledger").collect()
+    assert sorted((r.customer_name, r.product) for r in ledger) == [
+        ("", ""), ("Alpha", ""), ("Bravo", "P1"), ("Carl", "")]
+    assert state.read_batches(spark, base + "/quarantine").count() == 0
+    assert 1 not in read and {0, 2, 3} == set(read)
