@@ -32,6 +32,7 @@ def _decoder():
     value: it refers only to the standard library."""
     import datetime as dt
     import io
+    import posixpath
     import re
     import xml.etree.ElementTree as ET
     import zipfile
@@ -55,9 +56,19 @@ def _decoder():
         """The text of all formatted runs, without reading aids."""
         return "".join(plain(t.text) for t in (*node.findall("{*}t"), *node.findall("{*}r/{*}t")))
 
-    def part(z: zipfile.ZipFile, target: str) -> ET.Element:
-        name = target.lstrip("/")
-        return ET.fromstring(z.read(name if name.startswith("xl/") else f"xl/{name}"))
+    def links_of(z: zipfile.ZipFile, name: str) -> list[tuple[str, str, str]]:
+        """Id, kind and part name of each part that the part ``name`` ('' for the file) refers to."""
+        folder, own = posixpath.split(name)
+        listed = posixpath.join(folder, "_rels", f"{own}.rels")
+        if listed not in z.namelist():
+            return []
+        return [(link.get("Id"), link.get("Type", "").rpartition("/")[2],
+                 posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/"))
+                for link in ET.fromstring(z.read(listed)).findall("{*}Relationship")]
+
+    def linked(links: list[tuple[str, str, str]], kind: str, usual: str) -> str:
+        """Name of the part of a kind; files may omit the kind if the name is the usual one."""
+        return next((target for _, own, target in links if own == kind), usual)
 
     def value_of(cell, shared: list[str]):
         """The cell's text, number or truth value; None if it is blank."""
@@ -80,13 +91,15 @@ def _decoder():
 
     def read(content: bytes) -> list[tuple]:
         z = zipfile.ZipFile(io.BytesIO(content))
-        links = part(z, "_rels/workbook.xml.rels").findall("{*}Relationship")
-        sheet = part(z, "workbook.xml").find("{*}sheets/{*}sheet")
-        link = next(value for name, value in sheet.items() if name.endswith("}id"))
-        rows = part(z, next(r.get("Target") for r in links if r.get("Id") == link)).findall(
-            "{*}sheetData/{*}row")
-        shared = ([text_of(s) for s in part(z, "sharedStrings.xml").findall("{*}si")]
-                  if "xl/sharedStrings.xml" in z.namelist() else [])
+        book = linked(links_of(z, ""), "officeDocument", "xl/workbook.xml")
+        links = links_of(z, book)
+        sheet = ET.fromstring(z.read(book)).find("{*}sheets/{*}sheet")
+        chosen = next(value for name, value in sheet.items() if name.endswith("}id"))
+        rows = ET.fromstring(z.read(next(target for own, _, target in links if own == chosen))
+                             ).findall("{*}sheetData/{*}row")
+        texts = linked(links, "sharedStrings", "xl/sharedStrings.xml")
+        shared = ([text_of(s) for s in ET.fromstring(z.read(texts)).findall("{*}si")]
+                  if texts in z.namelist() else [])
         headers, found, row_no = {}, [], 0
         for row in rows:
             # References are optional: without one, a row or cell follows the one before it.

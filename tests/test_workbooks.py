@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zipfile
 from decimal import Decimal
 
 from rebatekit.operators import ingest
@@ -144,3 +145,27 @@ def test_unreadable_files_do_not_stop_others(spark, scratch_dir):
         assert set(bad[5:]) == {None}
     assert lines["bare", 2][3:] == lines["whole", 2][3:] and lines["bare", 2].accepted
     assert spark.read.parquet(ledger).count() == 4
+
+
+def test_parts_are_found_by_their_links(spark, scratch_dir):
+    plain, renamed = (os.path.join(scratch_dir, name) for name in ("plain.xlsx", "renamed.xlsx"))
+    write_xlsx(plain, [["Product", "SEP"], ["P1 & more", 2.5], ["P2", None]])
+    kind = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/"
+    names = {"xl/workbook.xml": "book/main.xml", "xl/sharedStrings.xml": "texts/t.xml",
+             "xl/worksheets/sheet2.xml": "book/first.xml", "xl/worksheets/sheet1.xml": "book/second.xml"}
+    links = '<?xml version="1.0"?><Relationships>%s</Relationships>'
+    with zipfile.ZipFile(plain) as old, zipfile.ZipFile(renamed, "w") as new:
+        for name, other in names.items():
+            new.writestr(other, old.read(name))
+        new.writestr("_rels/.rels", links % (
+            f'<Relationship Id="r1" Type="{kind}officeDocument" Target="book/main.xml"/>'))
+        new.writestr("book/_rels/main.xml.rels", links % (
+            f'<Relationship Id="rId7" Type="{kind}worksheet" Target="first.xml"/>'
+            f'<Relationship Id="rId8" Type="{kind}worksheet" Target="/book/second.xml"/>'
+            f'<Relationship Id="rId9" Type="{kind}sharedStrings" Target="../texts/t.xml"/>'))
+    cells = {}
+    for r in read_workbooks(spark, scratch_dir, "sales").collect():
+        cells.setdefault(os.path.basename(r.file_path), set()).add(
+            (r.row_no, r.header, r.text_value, r.number_value))
+    assert cells["plain.xlsx"] == cells["renamed.xlsx"] == {
+        (2, "Product", "P1 & more", None), (2, "SEP", None, 2.5), (3, "Product", "P2", None)}
