@@ -213,6 +213,8 @@ def render_requests(requests: DataFrame, companies: DataFrame) -> DataFrame:
 def fetch_documents(table: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     """One row per distinct requested id: found, and the stored document (NULL when absent)."""
     requested = ids.select(id_column).distinct()
-    stored = table.select(id_column, "document", F.lit(True).alias("found"))
+    # Only requested documents move, whichever way the joins are run.
+    stored = table.join(requested, id_column, "left_semi").select(
+        id_column, "document", F.lit(True).alias("found"))
     return (requested.join(stored, id_column, "left")
             .select(id_column, F.coalesce("found", F.lit(False)).alias("found"), "document"))

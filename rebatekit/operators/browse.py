@@ -33,15 +33,60 @@ def page_number(page) -> int:
     return value if value >= 1 else 1
 
 
+#: Pages that begin beyond so many lines are found by counting first.
+DEEP = 10_000
+#: Ranges of transaction numbers counted at once, and the numbers there are; a missing one comes first.
+RANGES = 4096
+NUMBERS = -(1 << 31) - 1, (1 << 31) - 1
+
+
+def lines_around(ledger: DataFrame, skip: int, size: int) -> tuple[DataFrame, int]:
+    """The lines of a narrow range of transaction numbers that holds a page, and those before it.
+
+    Counts the lines of ever narrower ranges until the page's first and last line
+    are in neighbouring ones, or few lines are left. Each count reads one column.
+    """
+    low, high = NUMBERS
+    number = F.coalesce(F.col("transaction_number").cast("bigint"), F.lit(low))
+    before = 0
+    while True:
+        within = F.col("transaction_number").between(low, high)
+        part = ledger.where(within | F.col("transaction_number").isNull() if low == NUMBERS[0]
+                            else within)
+        step = -(-(high - low + 1) // RANGES)
+        counts = part.groupBy(((number - low) / step).cast("bigint").alias("range")).count()
+        first = last = None
+        passed, wanted = before, 0
+        for at, count in sorted(map(tuple, counts.collect())):
+            if first is None and passed + count <= skip:
+                before += count
+            elif first is None or passed < skip + size:
+                first, last = at if first is None else first, at
+                wanted += count
+            passed += count
+        if first is None:  # the page lies beyond the last line
+            return part.limit(0), skip
+        low, high = low + first * step, min(low + (last + 1) * step - 1, high)
+        if step == 1 or wanted <= DEEP or last - first > RANGES // 2:
+            kept = F.col("transaction_number").between(low, high)
+            return part.where(kept | F.col("transaction_number").isNull() if low == NUMBERS[0]
+                              else kept), before
+
+
 def sales_page(ledger: DataFrame, page=1, size: int = 20) -> DataFrame:
     """One page of ledger lines with their 1-based position.
 
-    Sorting plus offset and limit is planned as a top-k: each partition keeps
-    at most ``page x size`` rows, so no full sort of the ledger happens.
+    Sorting plus offset and limit is planned as a top-k, so no full sort of the
+    ledger happens. A task keeps the rows from the first one sorted up to the page's
+    last. For a deep page, counting finds the transaction numbers around it first, so
+    those are the lines of a few transactions, not all earlier pages.
     """
     page = page_number(page)
     skip = (page - 1) * size
-    top = ledger.select(*LEDGER_COLUMNS).orderBy(*ledger_order()).offset(skip).limit(size)
+    before = 0
+    if skip > DEEP:
+        ledger, before = lines_around(ledger, skip, size)
+    top = ledger.select(*LEDGER_COLUMNS).orderBy(*ledger_order()).offset(skip - before).limit(size)
     return top.withColumn(
         "position", (F.row_number().over(Window.orderBy(*ledger_order())) + skip)
         .cast("bigint")).select("position", *LEDGER_COLUMNS)

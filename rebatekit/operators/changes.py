@@ -1,8 +1,7 @@
 """Master-data changes as table-to-table operators.
 
 A change is a batch (a DataFrame) applied to a whole table, and the result is
-a new table;
-write it to a new location, never over its own input. All changes of a batch
+a new table; write it to a new location, never over its own input. All changes of a batch
 match against the old table, so chained renames need separate batches.
 
 Four shapes cover every operator:
@@ -13,8 +12,8 @@ Four shapes cover every operator:
 * insert - new ids above the current maximum, rising in a given order;
 * upsert - update, plus insert of keys not stored yet.
 
-Change batches are small next to the tables, so the latest-change table is
-broadcast behind a size check and the big side is never shuffled for it.
+Change batches are small next to the tables, so Spark usually broadcasts them and
+leaves the table where it is.
 """
 
 from __future__ import annotations

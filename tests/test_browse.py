@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 from decimal import Decimal
 
@@ -95,3 +96,21 @@ def test_customer_and_target_searches(spark):
     targets = spark.createDataFrame([(1, "KIEPVALE x"), (2, None), (3, "kiep vale")],
                                     "id bigint, customer_name string")
     assert [r.id for r in browse.search_targets(targets, " Kiepvale ").collect()] == [1]
+
+
+def test_deep_pages_are_found_by_counting(spark, monkeypatch):
+    rng = random.Random(3)
+    numbers = [None] * 30 + [7] * 60 + [rng.choice([-2**31, 2**31 - 1, 5, 6]) for _ in range(40)] + [
+        rng.randrange(-2**31, 2**31) for _ in range(300)]
+    rng.shuffle(numbers)
+    rows = [(n, i) + (None,) * 9 for i, n in enumerate(numbers)]
+    ledger = spark.createDataFrame(rows, SCHEMAS["delivery_ledger"])
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    monkeypatch.setattr(browse, "DEEP", 25)
+    monkeypatch.setattr(browse, "RANGES", 64)
+    for page in (1, 3, 4, 9, 20, 43, 44, 400):
+        got = browse.sales_page(ledger, page, 10).collect()
+        assert [tuple(r) for r in got] == [
+            (i + 1, *ordered[i]) for i in range(10 * page - 10, min(10 * page, len(rows)))]
+    part, before = browse.lines_around(ledger, 300, 10)
+    assert part.count() <= 25 and before <= 300
