@@ -8,9 +8,11 @@ so the clustered vocabulary grows with the training text; a rarer word takes the
 class of its last two characters.
 
 The most frequent words are exchanged one by one, which gives the classes their
-start. Then all words choose at once, again and again, from stored counts of
-adjacent words. Counts and classes of frequent words travel to every task; all
-others, however many there are, are joined by Spark.
+start. Then many words choose at once, and at last all of them. A word chooses by
+the classes of its neighbours. Those come from a table of bounded size that every
+task holds: a frequent neighbour counts by its own class, any other by its
+ending's. So only the choosing word itself, of which there may be any number, moves
+between tasks, once for each pass over the texts.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebatekit.sources.tables import durable_checkpoint
@@ -31,13 +33,13 @@ from . import segments, tasks
 LEAST_COUNT = 5
 #: Words exchanged one by one for the start, endings for rare words, and classes.
 FREQUENT, ENDINGS, CLASSES = 1024, 256, 48
-#: Words whose counts are sent to the tasks.
+#: Words whose own classes tell their neighbours' classes.
+CONTEXT_WORDS = 500_000
+#: Words whose counts are sent to the tasks that score texts.
 SENT_WORDS = 500_000
-#: Rounds of exchange one by one, and of all words at once.
-ROUNDS, JOINT_ROUNDS = 8, 4
-#: Gain in log likelihood a word under which the joint rounds end.
-LEAST_GAIN = 0.005
-#: Adjacent words that a task counts at once.
+#: Rounds of exchange one by one, and of all context words at once.
+ROUNDS, CONTEXT_ROUNDS = 8, 1
+#: Words whose neighbours a task counts at once.
 PAIR_TOKENS = 1 << 22
 #: Taken from each rare word's count and given to unseen words.
 DISCOUNT = 0.5
@@ -47,6 +49,8 @@ FOLDS, HELD_OUT = 7, 2
 
 #: Stands for the end of a text, which also precedes its first word.
 END_WORD = np.uint64(1)
+#: The words from here on, one for each ending, stand for words that are not told apart.
+OTHERS = 2
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,105 +163,104 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
     return member
 
 
-def clustered() -> Column:
-    """Whether a counted word is a unit of its own; the end of a text always is."""
-    return (F.col("n") >= LEAST_COUNT) | (F.col("word") == int(END_WORD))
+@dataclass
+class Classes:
+    """The class of each frequent word, and of each ending for all others."""
 
+    words: np.ndarray
+    own: np.ndarray
+    endings: np.ndarray
 
-def ending_unit(ending):
-    """The unit of rare words with this ending; other units are not negative or are hashes."""
-    return -1 - ending
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Each word's place among the frequent ones or -1."""
+        if not hasattr(self, "index"):
+            self.index = segments.HashIndex(self.words)
+        return self.index.find(words)
 
+    def of(self, places: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        return np.where(places >= 0, np.append(self.own, 0)[places], self.endings[endings])
 
-def count_pairs(docs: DataFrame, counts: DataFrame, lowest: float) -> tuple[DataFrame, DataFrame]:
-    """Stored ``a, b, n``, how often unit ``b`` follows unit ``a``, and all units.
 
-    A pair may have several rows. Words with a count of ``lowest`` or more are
-    sent to the tasks and numbered, which keeps the stored pairs small; the unit
-    of any other word is its hash.
+def count_transitions(docs: DataFrame, classes: Classes, size: int) -> np.ndarray:
+    """How often each of ``size`` classes follows each other one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for block in tasks.text_blocks(batch):
+                words, endings, _ = tokens(tasks.texts_of(block))
+                own = classes.of(classes.places(words), endings)
+                # The last word is an end, as before the first.
+                pair, n = np.unique(np.roll(own, 1) * size + own, return_counts=True)
+                table[pair] += n
+        held = np.flatnonzero(table)
+        yield pa.RecordBatch.from_pydict({"pair": held, "n": table[held]})
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(count, "pair long, n long").groupBy(
+        "pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
+    table[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    return table.reshape(size, size)
+
+
+def count_neighbours(docs: DataFrame, classes: Classes, frequent_only: bool) -> DataFrame:
+    """``word, ending, own, size, near``: how often each word has a neighbour of each class.
+
+    ``own`` is the word's class so far.    ``near`` holds a number and its count: the class of the next word, or ``CLASSES``
+    and the class of the previous one. ``frequent_only`` keeps the words of ``classes``
+    apart; of the others, those with one ending count together as the word ``OTHERS`` + ending.
     """
-    spark = counts.sparkSession
-    here = (F.col("n") >= lowest) | (F.col("word") == int(END_WORD))
-    sent = counts.where(here & clustered()).select(
-        "word", "ending", F.col("n").alias("size")).toArrow()
-    own, all_sent = sent.column("word").to_numpy().view(np.uint64), lowest <= LEAST_COUNT
-    kind = "int" if all_sent else "long"
+    sides = 2 * CLASSES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, held = segments.HashIndex(own), []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def rows() -> pa.RecordBatch:
-            units, place = np.unique(np.concatenate(held), return_inverse=True)
+            words, codes, after, before = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            # The last word is an end, as before the first.
-            pair, n = np.unique(np.roll(place, 1) << 32 | place, return_counts=True)
-            units = units.astype(np.int32 if all_sent else np.int64)
-            return pa.RecordBatch.from_pydict({"a": units[pair >> 32], "b": units[pair & 0xFFFFFFFF],
-                                               "n": n.astype(np.int32)})
+            found, first, place = np.unique(words, return_index=True, return_inverse=True)
+            keys, n = np.unique(np.concatenate((place * sides + after,
+                                                place * sides + CLASSES + before)),
+                                return_counts=True)
+            place, near = np.divmod(keys, sides)
+            return pa.RecordBatch.from_pydict({
+                "word": found[place].view(np.int64),
+                "spot": (codes[first][place] * sides + near).astype(np.int32),
+                "n": n.astype(np.int32)})
 
         for batch in batches:
             for block in tasks.text_blocks(batch):
                 words, endings, _ = tokens(tasks.texts_of(block))
-                at = index.find(words)
-                held.append(np.where(at >= 0, at, ending_unit(endings) if all_sent
-                                     else words.view(np.int64)))
-                if sum(map(len, held)) >= PAIR_TOKENS:
+                places = classes.places(words)
+                own = classes.of(places, endings)
+                if frequent_only:
+                    words = np.where(places >= 0, words, endings.astype(np.uint64) + np.uint64(OTHERS))
+                held.append((words, endings * CLASSES + own, np.roll(own, -1), np.roll(own, 1)))
+                if sum(len(x[0]) for x in held) >= PAIR_TOKENS:
                     yield rows()
         if held:
             yield rows()
 
-    pairs = docs.select(F.col("text").cast("string")).mapInArrow(
-        count, f"a {kind}, b {kind}, n int")
-    units = spark.createDataFrame(
-        [(ending_unit(i), None, i, 0) for i in range(ENDINGS)],
-        "unit long, word long, ending long, size long")
-    rare = counts.where(~clustered())
-    sizes = rare.groupBy(ending_unit(F.col("ending")).alias("unit")).agg(F.sum("n").alias("held"))
-    units = units.join(sizes, "unit", "left").select(
-        "unit", "word", "ending", F.coalesce("held", "size").alias("size"))
-    if len(own):
-        units = units.union(spark.createDataFrame(
-            sent.append_column("unit", pa.array(np.arange(len(own)))).select(
-                ["unit", "word", "ending", "size"])))
-    if not all_sent:
-        units = units.union(counts.where(clustered() & ~here).select("word", "word", "ending", "n"))
-        rare = rare.select("word", ending_unit(F.col("ending")).alias("unit"))
-        for side in "ab":
-            pairs = pairs.join(rare.withColumnRenamed("word", side), side, "left").withColumn(
-                side, F.coalesce("unit", side)).drop("unit")
-    return durable_checkpoint(pairs, "word-pairs"), durable_checkpoint(units, "word-units")
-
-
-def group_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``pairs`` with the group of each side, from ``groups(unit, group)``."""
-    numbered = dict(pairs.dtypes)["a"] == "int"  # then the units are few enough for every task
-    for side in "ab":
-        own = groups.select(F.col("unit").cast(dict(pairs.dtypes)[side]).alias(side),
-                            F.col("group").alias(f"group_{side}"))
-        pairs = pairs.join(F.broadcast(own) if numbered else own, side)
-    return pairs
-
-
-def group_table(pairs: DataFrame, groups: DataFrame, size: int) -> np.ndarray:
-    """How often each group follows each other one."""
-    found = group_pairs(pairs, groups).groupBy("group_a", "group_b").agg(
-        F.sum("n").alias("n")).toArrow()
-    table = np.zeros((size, size))
-    table[found.column("group_a").to_numpy(), found.column("group_b").to_numpy()] = (
-        found.column("n").to_numpy())
-    return table
-
-
-def likelihood(table: np.ndarray) -> float:
-    """The part of the training text's log likelihood that depends on the classes."""
-    def total(x: np.ndarray) -> float:
-        return float((x * np.log(np.maximum(x, 1))).sum())
-
-    return total(table) - total(table.sum(axis=0)) - total(table.sum(axis=1))
-
-
-def choose_classes(pairs: DataFrame, groups: DataFrame, table: np.ndarray) -> DataFrame:
-    """``groups`` after each unit moved to the class that suits its neighbours' classes best."""
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(
+        count, "word long, spot int, n int").repartition("word")
+    near = F.struct((F.col("spot") % sides).alias("near"), F.col("n").cast("int").alias("n"))
+    code = F.expr(f"first(spot div {sides})").cast("int")
+    return durable_checkpoint(
+        counted.groupBy("word", "spot").agg(F.sum("n").alias("n")).groupBy("word").agg(
+            F.floor(code / CLASSES).cast("int").alias("ending"), (code % CLASSES).alias("own"),
+            F.sum(F.when(F.col("spot") % sides < CLASSES, F.col("n"))).alias("size"),
+            F.collect_list(near).alias("near")), "word-neighbours")
+
+
+def choose_classes(words: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``word, ending, size, class``: the class that suits each word's neighbours best.
+
+    It is null for rare words. Also the class of each ending, which rare words choose together.
+    """
+    table = np.zeros((CLASSES, CLASSES))
+    for row in words.select("own", F.explode("near").alias("near")).groupBy("own", "near.near").agg(
+            F.sum("near.n").alias("n")).collect():
+        at = (row.own, row.near) if row.near < CLASSES else (row.near - CLASSES, row.own)
+        table[at] += row.n / 2  # each transition is seen from both sides
     after = np.log(table + 1) - np.log(table.sum(axis=1, keepdims=True) + CLASSES)
     before = np.log(table + 1) - np.log(table.sum(axis=0) + CLASSES)
     gains = np.vstack((after.T, before))  # by class of the next and of the previous word
@@ -269,40 +272,44 @@ def choose_classes(pairs: DataFrame, groups: DataFrame, table: np.ndarray) -> Da
         held = np.bincount(spots, each.field("n").to_numpy(), len(near) * len(gains))
         return pa.array((held.reshape(-1, len(gains)) @ gains).argmax(axis=1), pa.int32())
 
-    sides = F.explode(F.array(
-        F.struct(F.col("a").alias("unit"), F.col("group_b").alias("near"), "n"),
-        F.struct(F.col("b").alias("unit"), (F.col("group_a") + CLASSES).alias("near"), "n")))
-    near = group_pairs(pairs, groups).select(sides.alias("s")).select("s.*").groupBy(
-        "unit", "near").agg(F.sum("n").alias("n"))
-    chosen = near.groupBy("unit").agg(F.collect_list(F.struct("near", "n")).alias("near")).select(
-        "unit", best("near").alias("chosen"))
-    return durable_checkpoint(groups.join(chosen, "unit", "left").select(
-        "unit", "word", "size", F.coalesce("chosen", "group").alias("group")), "word-classes")
-
-
-def cluster(pairs: DataFrame, units: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``units`` with the class of each as ``group``, and the table of class transitions."""
-    spark = units.sparkSession
-    top = units.where("word is not null").orderBy(F.desc("size"), "word").limit(FREQUENT).collect()
-    top = spark.createDataFrame([(r.unit, i) for i, r in enumerate(top)], "unit long, seed int")
-    # Until they choose, all other words go by their endings.
-    seeds = units.join(F.broadcast(top), "unit", "left").withColumn(
-        "group", F.coalesce("seed", F.col("ending") + FREQUENT).cast("int"))
-    member = exchange(group_table(pairs, seeds, FREQUENT + ENDINGS))
-    start = spark.createDataFrame(list(enumerate(member.tolist())), "group int, start int")
-    groups = durable_checkpoint(seeds.join(F.broadcast(start), "group").select(
-        "unit", "word", "size", F.col("start").alias("group")), "word-classes")
-    table = group_table(pairs, groups, CLASSES)
-    for _ in range(JOINT_ROUNDS):
-        moved = choose_classes(pairs, groups, table)
-        new = group_table(pairs, moved, CLASSES)
-        gain = likelihood(new) - likelihood(table)
-        if gain <= 0:
-            break
-        groups, table = moved, new
-        if gain < LEAST_GAIN * table.sum():
-            break
-    return groups, table
+    # The end of a text is a word of its own, however rare.
+    clustered = (F.col("word") == int(END_WORD)) | (F.col("size") >= LEAST_COUNT) & ~F.col(
+        "word").between(OTHERS, OTHERS + ENDINGS - 1)
+    near_endings = np.zeros((ENDINGS, len(gains)))
+    for row in words.where(~clustered).select("ending", F.explode("near").alias("near")).groupBy(
+            "ending", "near.near").agg(F.sum("near.n").alias("n")).collect():
+        near_endings[row.ending, row.near] = row.n
+    near_endings[near_endings.sum(axis=1) == 0] = near_endings.sum(axis=0)
+    return durable_checkpoint(words.withColumn("class", best("near")).select(
+        "word", "ending", "size", F.when(clustered, F.col("class")).alias("class")),
+        "word-classes"), (near_endings @ gains).argmax(axis=1)
+
+
+def cluster(docs: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """``word, ending, size, class`` of all words, each ending's class, and class transitions."""
+    lowest = max(LEAST_COUNT, _at_least(counts, CONTEXT_WORDS))
+    frequent = counts.where((F.col("n") >= lowest) | (F.col("word") == int(END_WORD))).orderBy(
+        F.desc("n"), "word").select("word", "ending").toArrow()
+    context = frequent.column("word").to_numpy().view(np.uint64)
+    # Until they choose, all but the most frequent words go by their endings.
+    top = np.arange(min(FREQUENT, len(context)))
+    units = Classes(context[:FREQUENT], top, FREQUENT + np.arange(ENDINGS))
+    member = exchange(count_transitions(docs, units, FREQUENT + ENDINGS))
+    own = member[FREQUENT + frequent.column("ending").to_numpy()]
+    own[top] = member[top]
+    classes = Classes(context, own, member[FREQUENT:])
+
+    def context_of(words: DataFrame, endings: np.ndarray) -> Classes:
+        sent = words.where("class is not null").where(
+            (F.col("size") >= lowest) | (F.col("word") == int(END_WORD))).select(
+            "word", "class").toArrow()
+        return Classes(sent.column("word").to_numpy().view(np.uint64),
+                       sent.column("class").to_numpy(), endings)
+
+    for _ in range(CONTEXT_ROUNDS):
+        classes = context_of(*choose_classes(count_neighbours(docs, classes, frequent_only=True)))
+    words, endings = choose_classes(count_neighbours(docs, classes, frequent_only=False))
+    return words, endings, count_transitions(docs, context_of(words, endings), CLASSES)
 
 
 @dataclass
@@ -332,24 +339,24 @@ def learn(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     tasks.ship_package(docs.sparkSession)
     counts = count_words(docs)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    lowest = _at_least(counts, SENT_WORDS)
-    groups, table = cluster(*count_pairs(docs, counts, lowest))
+    words, endings, table = cluster(docs, counts)
 
     sizes = np.zeros(CLASSES)
-    for group, size in groups.groupBy("group").agg(F.sum(F.col("size") + DISCOUNT)).collect():
-        sizes[group] = size
+    for group, size in words.where("class is not null").groupBy("class").agg(
+            F.sum(F.col("size") + DISCOUNT)).collect():
+        sizes[group] += size
+    for ending, size in words.where("class is null").groupBy("ending").agg(F.sum("size")).collect():
+        sizes[endings[ending]] += size
+    sizes += DISCOUNT * np.bincount(endings, minlength=CLASSES)  # for unseen words
     plain = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     follow = (table + SMOOTHING * plain) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
     step = np.log10(follow) - np.log10(np.maximum(sizes, DISCOUNT))
-    endings = dict(groups.where("word is null").select("unit", "group").collect())
-    known = counts.join(groups.where("word is not null").select(
-        "word", F.col("group").alias("class")), "word", "left").select("word", "n", "class")
-    sent = known.where((F.col("n") >= lowest) | (F.col("word") == int(END_WORD))).select(
+    known = words.select("word", F.col("size").alias("n"), "class")
+    sent = known.where((F.col("n") >= _at_least(counts, SENT_WORDS))
+                       | (F.col("word") == int(END_WORD))).select(
         "word", "n", F.coalesce("class", F.lit(-1)).alias("class")).toArrow()
-    words, n, classes = (sent.column(name).to_numpy() for name in ("word", "n", "class"))
-    return ClassModel(words.view(np.uint64), n, classes,
-                      np.array([endings[ending_unit(i)] for i in range(ENDINGS)]),
-                      total, distinct, step), known
+    found, n, classes = (sent.column(name).to_numpy() for name in ("word", "n", "class"))
+    return ClassModel(found.view(np.uint64), n, classes, endings, total, distinct, step), known
 
 
 def score_texts(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
