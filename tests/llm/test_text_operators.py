@@ -95,6 +95,40 @@ def test_benchmark_passages_with_edits(documents, spark):
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).collect() == []
 
 
+def nearest_stretch(item: list[str], text: list[str]) -> int:
+    """The fewest word edits that turn the item into some stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        before, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (word != other))
+    return min(row)
+
+
+def test_passages_of_any_length_equal_an_exhaustive_search(documents, spark):
+    rng = random.Random(12)
+    sizes = [*range(1, 12), 48, 49, 97, 150, 300, 600] * 2
+    chinese = [chr(0x4E00 + i) for i in range(900)]
+    items = [rng.choices(chinese, k=n) if i % 3 == 2 else prose(rng, n) for i, n in enumerate(sizes)]
+    glue = ["" if i % 3 == 2 else " " for i in range(len(sizes))]
+    texts = []
+    for item, words in enumerate(items):
+        allowed = int(decontamination.allowed_edits(np.array([len(words)]))[0])
+        for edits in (allowed, allowed, allowed + 2):
+            other = rng.choices(chinese, k=30) if item % 3 == 2 else prose(rng, 30)
+            texts.append((item, other + edited(rng, words, edits) + other))
+    docs = documents([glue[item].join(words) for item, words in texts])
+    benchmark = spark.createDataFrame([(i, glue[i].join(words)) for i, words in enumerate(items)],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in
+             decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    for doc, (own, words) in enumerate(texts):
+        for item in {own} | {i for i in range(len(items)) if len(items[i]) < 12}:
+            allowed = int(decontamination.allowed_edits(np.array([len(items[item])]))[0])
+            near = (glue[own] == glue[item]) and nearest_stretch(items[item], words) <= allowed
+            assert ((doc, item) in found) == near, (doc, item, len(items[item]))
+
+
 def plain_reference(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *m.span()) for m in re.finditer(
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
