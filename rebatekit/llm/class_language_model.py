@@ -40,7 +40,7 @@ SENT_WORDS = 500_000
 #: Rounds of exchange one by one, and of all context words at once.
 ROUNDS, CONTEXT_ROUNDS = 8, 1
 #: Words whose neighbours a task counts at once.
-PAIR_TOKENS = 1 << 22
+PAIR_TOKENS = 1 << 21
 #: Taken from each rare word's count and given to unseen words.
 DISCOUNT = 0.5
 #: Weight of the plain class frequencies in each transition.
@@ -218,8 +218,8 @@ def count_neighbours(docs: DataFrame, classes: Classes, frequent_only: bool) ->
             words, codes, after, before = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
             found, first, place = np.unique(words, return_index=True, return_inverse=True)
-            keys, n = np.unique(np.concatenate((place * sides + after,
-                                                place * sides + CLASSES + before)),
+            place *= sides
+            keys, n = np.unique(np.concatenate((place + after, place + CLASSES + before)),
                                 return_counts=True)
             place, near = np.divmod(keys, sides)
             return pa.RecordBatch.from_pydict({
@@ -234,7 +234,9 @@ def count_neighbours(docs: DataFrame, classes: Classes, frequent_only: bool) ->
                 own = classes.of(places, endings)
                 if frequent_only:
                     words = np.where(places >= 0, words, endings.astype(np.uint64) + np.uint64(OTHERS))
-                held.append((words, endings * CLASSES + own, np.roll(own, -1), np.roll(own, 1)))
+                small = own.astype(np.int16)
+                held.append((words, (endings * CLASSES + own).astype(np.int32),
+                             np.roll(small, -1), np.roll(small, 1)))
                 if sum(len(x[0]) for x in held) >= PAIR_TOKENS:
                     yield rows()
         if held:
