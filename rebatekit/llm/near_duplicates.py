@@ -186,7 +186,7 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _pairs_between_groups(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_between_groups(shared: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
     """Likely pairs of texts that share a band but are in different groups so far."""
     placed = shared.join(groups.toDF("content", "group"), "content", "left").withColumn(
         "group", F.coalesce("group", "content"))
@@ -201,7 +201,12 @@ def _pairs_between_groups(shared: DataFrame, nodes: DataFrame, groups: DataFrame
              .select("key", "content", "group", F.least("part", "other").alias("x"),
                      F.greatest("part", "other").alias("y"),
                      (F.col("part") > F.col("other")).cast("int").alias("side")))
-    cells = dealt.join(nodes, "content").groupBy("key", "x", "y").agg(
+    # Only the texts that meet others need their signatures; stored, their number is known.
+    met = durable_checkpoint(dealt.select("content").distinct(), "texts-to-compare")
+    signatures_met = signed.select("content", "bands", "codes").join(
+        met, "content", "left_semi").groupBy("content").agg(
+        F.first(F.struct("bands", "codes")).alias("s")).select("content", "s.*")
+    cells = dealt.join(signatures_met, "content").groupBy("key", "x", "y").agg(
         F.collect_list(F.struct("content", "group", "side", "codes", "bands")).alias("members"))
     return cells.select("key", "members").mapInArrow(_likely_pairs, "a long, b long").distinct()
 
@@ -221,7 +226,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
         .select("doc", "s.*"), "signatures")
     nodes = durable_checkpoint(
         signed.where(F.size("bands") > 0).groupBy("content").agg(
-            F.first(F.struct("bands", "codes")).alias("s")).select("content", "s.*"), "nodes")
+            F.first("bands").alias("bands")), "nodes")
     keyed = nodes.select("content", F.explode("bands").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = durable_checkpoint(keyed.join(sizes, "key"), "shared-bands")
@@ -243,7 +248,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     groups = durable_checkpoint(connected_components(links), "groups")
 
     between = durable_checkpoint(
-        _pairs_between_groups(shared, nodes, groups).join(star, ["a", "b"], "left_anti"),
+        _pairs_between_groups(shared, signed, groups).join(star, ["a", "b"], "left_anti"),
         "candidates")
     more = _verified(between, texts)
     groups = durable_checkpoint(connected_components(links.union(more)), "groups")
