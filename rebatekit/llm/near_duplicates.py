@@ -190,14 +190,22 @@ def _pairs_between_groups(shared: DataFrame, signed: DataFrame, groups: DataFram
     """Likely pairs of texts that share a band but are in different groups so far."""
     placed = shared.join(groups.toDF("content", "group"), "content", "left").withColumn(
         "group", F.coalesce("group", "content"))
-    mixed = placed.groupBy("key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"),
-        F.ceil(F.count("*") / CELL_TEXTS).cast("int").alias("parts")).where("low <> high")
-    # A large band is cut into parts, and every two parts meet in a cell of their own.
-    part = F.pmod(F.xxhash64("content"), F.col("parts")).cast("int")
-    cell = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = (placed.join(mixed, "key").select("key", "content", "group", part.alias("part"), "parts")
-             .select("*", cell)
+    mixed = placed.groupBy("key", "group").agg(F.count("*").alias("texts")).groupBy("key").agg(
+        F.max(F.struct("texts", "group")).alias("main"), F.sum("texts").alias("all"),
+        F.count("*").alias("groups")).where("groups > 1").select(
+        "key", F.col("main.group").alias("main"),
+        F.ceil(F.col("main.texts") / CELL_TEXTS).cast("int").alias("main_parts"),
+        F.ceil((F.col("all") - F.col("main.texts")) / CELL_TEXTS).cast("int").alias("parts"))
+    # A band's texts are cut into parts, and parts meet two by two in a cell of their own. Those
+    # of the largest group come last and meet only the others, so a huge group costs little.
+    in_main = F.col("group") == F.col("main")
+    number = F.xxhash64("content")
+    part = F.when(in_main, F.col("parts") + F.pmod(number, F.col("main_parts"))).otherwise(
+        F.pmod(number, F.col("parts"))).cast("int")
+    last = F.when(in_main, F.col("parts")).otherwise(F.col("parts") + F.col("main_parts")) - 1
+    dealt = (placed.join(mixed, "key")
+             .select("key", "content", "group", part.alias("part"),
+                     F.explode(F.sequence(F.lit(0), last)).alias("other"))
              .select("key", "content", "group", F.least("part", "other").alias("x"),
                      F.greatest("part", "other").alias("y"),
                      (F.col("part") > F.col("other")).cast("int").alias("side")))

@@ -249,3 +249,16 @@ def test_scores_without_training_texts(documents):
     docs = documents(["a b", None])
     rows = class_language_model.score_texts(docs, *class_language_model.learn(docs.limit(0))).collect()
     assert [(r.n_known, r.score < 0) for r in rows] == [(0, True)] * 2
+
+
+def test_a_huge_group_meets_only_the_texts_of_others(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_TEXTS", 10)
+    shared = spark.createDataFrame([(5, i) for i in range(2000)] + [(6, i) for i in range(50)],
+                                   "key long, content long")
+    groups = spark.createDataFrame([(i, 0) for i in range(1, 1997)], "content long, component long")
+    codes = bytes(near_duplicates.SLOTS)
+    signed = spark.createDataFrame([(i, [5] * near_duplicates.BANDS, codes) for i in range(2000)],
+                                   "content long, bands array<long>, codes binary")
+    pairs = near_duplicates._pairs_between_groups(shared, signed, groups).collect()
+    # Three texts are alone; each pairs with all others, which are alike here.
+    assert len(pairs) == len(set(pairs)) == 3 * 1997 + 3
