@@ -156,6 +156,38 @@ def test_name_index_is_dealt_out_and_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_only_names_that_may_be_near_reach_the_index(spark, monkeypatch):
+    indexed = []
+    spread = buyers._spread
+    monkeypatch.setattr(buyers, "_spread", lambda names: indexed.append(names) or spread(names))
+    known = spark.createDataFrame([(f"{i:x} pharmacy {i * i} of town {i}",) for i in range(900, 1400)] +
+                                  [("north street pharmacy",)], "name string")
+    names = spark.createDataFrame([(f"clinic {i}",) for i in range(500)] +
+                                  [("nort street pharmaci",)], "name string")
+    rows = buyers.nearest_names(names, known).collect()
+    assert [tuple(row) for row in rows] == [("nort street pharmaci", "north street pharmacy", 2)]
+    assert [row.name for side in indexed[-2:] for row in side.collect()] == [
+        "nort street pharmaci", "north street pharmacy"]
+    assert buyers.nearest_names(names.where("name like 'clinic%'"), known).count() == 0
+    assert buyers.nearest_names(names.limit(0), known.limit(0)).count() == 0
+
+
+def test_name_rests_meet_for_every_two_edits(spark):
+    """Names of all short lengths, each with every kind of edit at every pair of places."""
+    def edited(name):
+        return {name[:i] + new + name[i + cut:] for i in range(len(name) + 1)
+                for new, cut in (("", 1), ("é", 0), ("é", 1))}
+
+    pairs = {(name, other) for size in (0, 1, 2, 5, 6, 7, 13)
+             for name in ["abcdefghijklm"[:size]] for one in edited(name) for other in edited(one)}
+    table = spark.createDataFrame(sorted(pairs), "known string, name string")
+    for parts in (3, 6):
+        met = F.arrays_overlap(buyers._rests(F.col("known"), parts),
+                               buyers._rests(F.col("name"), parts, buyers.MOST_EDITS))
+        assert table.where(~met).count() == 0
+    assert len(pairs) > 1000
+
+
 def test_unmatched_buyers(spark):
     ledger = table(spark, "delivery_ledger", "customer_name", "line_total", rows=[
         ("Alpha ", Decimal(1)), (" Alpha", Decimal(2)), ("Alfa", None), ("ALFA  ", Decimal(3)),
