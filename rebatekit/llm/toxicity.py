@@ -150,9 +150,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
     sample = labels.where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003) + 1)
+    # The sample keeps its size however many labels there are, so the texts need no shuffle.
     rows = durable_checkpoint(
         docs.select("doc_id", F.col("text").cast("string")).where("text is not null")
-        .join(sample.select("doc_id", F.col("toxic").cast("int")), "doc_id"), "labelled-texts")
+        .join(F.broadcast(sample.select("doc_id", F.col("toxic").cast("int"))), "doc_id"),
+        "labelled-texts")
 
     def count(batches):
         for batch in batches:

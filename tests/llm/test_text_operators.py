@@ -201,6 +201,24 @@ def test_toxic_texts_are_told_apart_on_new_rows(documents, spark):
     assert toxicity.drop_toxic(docs, calm).count() == docs.count()
 
 
+def test_labelled_texts_are_found_without_a_shuffle(documents, spark, monkeypatch):
+    """Labels of large tables look too big to broadcast until they are sampled."""
+    stored, store = [], toxicity.durable_checkpoint
+    monkeypatch.setattr(toxicity, "durable_checkpoint",
+                        lambda rows, name: stored.append(rows) or store(rows, name))
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 0), (2, None), (3, 0), (None, 1), (9, 1)],
+                                   "doc_id long, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity.learn(documents(["one", "two", "three", None, "five"]), labels)
+        plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(map(tuple, stored[0].collect())) == [(0, "one", 1), (1, "two", 0), (1, "two", 0)]
+
+
 def test_shouting_is_the_share_of_capitals_in_the_whole_text():
     texts = ["Hello there", "hELLO THERE", "aaaaaaaAaaaaaaA", "aAAAAAAaAAAAAA", ""]
     assert toxicity.pattern_votes(texts)[:, 0].tolist() == [False, True, False, True, False]
